@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulse.functions.sqltext import with_ctes
+from pulse.operators.activity import POST_FRESHNESS_CTES, POST_FRESHNESS_PIVOT_CTE
+from pulse.operators.comparisons import REPORT_CTES
+from pulse.operators.labels import CURRENT_REPORT_LABELS_SQL
+from pulse.operators.lifecycle import FEED_LIFECYCLE_CTES, LIFECYCLE_PIVOT_CTE, MESSAGE_LIFECYCLE_CTES
+
 #: Series whose label a panel shows for a series without a label of its own.
 DEFAULT_SERIES = {
     "dau_by_app": "message",
@@ -135,3 +141,74 @@ def activity_chart_series(
         )
     )
     return label_points(points, labels)
+
+
+# Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.
+
+
+def _label_sql(points: str) -> str:
+    return f"""
+SELECT p.panel, p.kind, p.x, p.series, coalesce(o.label, d.label) AS label, p.y
+FROM {points} AS p
+LEFT JOIN current_labels AS o ON o.panel = p.panel AND o.series = p.series
+LEFT JOIN current_labels AS d ON d.panel = p.panel AND d.series = p.default_series
+"""
+
+
+CURRENT_LABELS_CTE = f"current_labels AS ({CURRENT_REPORT_LABELS_SQL})"
+
+AUDIENCE_POINTS_CTE = """
+audience_points AS (
+    SELECT 'dau_by_app' AS panel, 'line' AS kind, date AS x, app AS series,
+           CAST(users AS DOUBLE) AS y, 'message' AS default_series
+    FROM daily_active_users
+    UNION ALL
+    SELECT 'new_users_by_source', 'line', reg_date, source, CAST(new_users AS DOUBLE), 'organic'
+    FROM new_users
+    UNION ALL
+    SELECT CASE app WHEN 'feed' THEN 'feed_lifecycle' ELSE 'messenger_lifecycle' END,
+           'stacked_bar', CAST(current_week AS DATE), s.series,
+           CAST(CASE s.series WHEN 'gone' THEN gone WHEN 'new' THEN new ELSE retained END
+                AS DOUBLE),
+           'retained'
+    FROM lifecycle_pivot CROSS JOIN (VALUES ('gone'), ('new'), ('retained')) AS s(series)
+    WHERE app IN ('feed', 'message')
+)"""
+
+ACTIVITY_POINTS_CTE = """
+activity_points AS (
+    SELECT 'actions_by_type' AS panel, 'line' AS kind, date AS x, action AS series,
+           CAST(total_actions AS DOUBLE) AS y, 'view' AS default_series
+    FROM daily_actions
+    UNION ALL
+    SELECT 'actions_per_user', 'line', date, s.series,
+           CASE s.series WHEN 'likes_per_user' THEN likes_per_user
+                         WHEN 'views_per_user' THEN views_per_user ELSE messages_per_user END,
+           'messages_per_user'
+    FROM actions_per_user
+    CROSS JOIN (VALUES ('likes_per_user'), ('views_per_user'), ('messages_per_user')) AS s(series)
+    UNION ALL
+    SELECT 'posts_by_freshness', 'stacked_bar', CAST(date AS DATE), s.series,
+           CAST(CASE s.series WHEN 'new' THEN new ELSE old END AS DOUBLE), 'old'
+    FROM post_freshness_pivot CROSS JOIN (VALUES ('new'), ('old')) AS s(series)
+)"""
+
+#: The four audience panels' points with labels.
+AUDIENCE_CHART_SERIES_SQL = with_ctes(
+    *REPORT_CTES,
+    *FEED_LIFECYCLE_CTES,
+    *MESSAGE_LIFECYCLE_CTES,
+    LIFECYCLE_PIVOT_CTE,
+    CURRENT_LABELS_CTE,
+    AUDIENCE_POINTS_CTE,
+    select=_label_sql("audience_points"),
+)
+#: The three activity panels' points with labels.
+ACTIVITY_CHART_SERIES_SQL = with_ctes(
+    *REPORT_CTES,
+    *POST_FRESHNESS_CTES,
+    POST_FRESHNESS_PIVOT_CTE,
+    CURRENT_LABELS_CTE,
+    ACTIVITY_POINTS_CTE,
+    select=_label_sql("activity_points"),
+)

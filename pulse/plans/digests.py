@@ -12,7 +12,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulse.functions.sqltext import with_ctes
 from pulse.functions.text import MISSING, count_text, day_text, figure_text
+from pulse.operators.comparisons import REPORT_CTES
 
 #: Lines of the audience digest; ``{name}`` marks a figure.
 AUDIENCE_LINES = (
@@ -136,3 +138,88 @@ def activity_digest(actions_wow: DataFrame) -> DataFrame:
         },
     )
     return _fill(figures, ACTIVITY_LINES)
+
+
+# Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.
+
+
+def _figure_sql(value: str, places: int) -> str:
+    shortest = (
+        f"regexp_replace(regexp_replace(printf('%.{places}f', {value} + 0.0), '0+$', ''),"
+        " '\\.$', '.0')"
+    )
+    return f"CASE WHEN {value} IS NULL THEN 'n/a' ELSE replace({shortest}, '-0.0', '0.0') END"
+
+
+def _day_sql(value: str) -> str:
+    return f"coalesce(strftime({value}, '%d-%m-%Y'), 'n/a')"
+
+
+def _count_sql(value: str) -> str:
+    return f"coalesce(CAST({value} AS VARCHAR), 'n/a')"
+
+
+def _fill_sql(lines: tuple[str, ...], figures: str) -> str:
+    selects = []
+    for number, template in enumerate(lines, start=1):
+        parts, position = [], 0
+        for match in _FIGURE.finditer(template):
+            parts.append("'" + template[position : match.start()].replace("'", "''") + "'")
+            parts.append(
+                f"coalesce((SELECT text FROM {figures} WHERE name = '{match.group(1)}'), 'n/a')"
+            )
+            position = match.end()
+        parts.append("'" + template[position:].replace("'", "''") + "'")
+        selects.append(f"SELECT {number} AS line_no, {' || '.join(parts)} AS text")
+    return "\nUNION ALL\n".join(selects)
+
+
+AUDIENCE_FIGURES_CTE = f"""
+audience_figures AS (
+    SELECT app || '.d1' AS name, {_day_sql("last_day")} AS text FROM dau_week_over_week
+    UNION ALL SELECT app || '.d0', {_day_sql("week_ago")} FROM dau_week_over_week
+    UNION ALL SELECT app || '.u1', {_count_sql("users")} FROM dau_week_over_week
+    UNION ALL SELECT app || '.u0', {_count_sql("users_week_ago")} FROM dau_week_over_week
+    UNION ALL SELECT app || '.c', {_figure_sql("change_pct", 1)} FROM dau_week_over_week
+    UNION ALL SELECT 'new.f1', {_day_sql("current_from")} FROM new_users_week_over_week
+    UNION ALL SELECT 'new.t1', {_day_sql("current_to")} FROM new_users_week_over_week
+    UNION ALL SELECT 'new.n1', {_count_sql("new_users")} FROM new_users_week_over_week
+    UNION ALL SELECT 'new.f0', {_day_sql("previous_from")} FROM new_users_week_over_week
+    UNION ALL SELECT 'new.t0', {_day_sql("previous_to")} FROM new_users_week_over_week
+    UNION ALL SELECT 'new.n0', {_count_sql("new_users_previous")} FROM new_users_week_over_week
+    UNION ALL SELECT 'new.c', {_figure_sql("change_pct", 2)} FROM new_users_week_over_week
+    UNION ALL SELECT 'retention.' || CAST(day AS VARCHAR), {_figure_sql("retention_pct", 1)}
+        FROM retention_checkpoints
+)"""
+
+AUDIENCE_DIGEST_CTE = f"""
+audience_digest AS (
+{_fill_sql(AUDIENCE_LINES, "audience_figures")}
+)"""
+
+ACTIVITY_FIGURES_CTE = f"""
+activity_figures AS (
+    SELECT action || '.d1' AS name, {_day_sql("last_day")} AS text FROM actions_week_over_week
+    UNION ALL SELECT action || '.d0', {_day_sql("week_ago")} FROM actions_week_over_week
+    UNION ALL SELECT action || '.t1', {_count_sql("total")} FROM actions_week_over_week
+    UNION ALL SELECT action || '.t0', {_count_sql("total_week_ago")} FROM actions_week_over_week
+    UNION ALL SELECT action || '.p1', {_figure_sql("per_user", 1)} FROM actions_week_over_week
+    UNION ALL SELECT action || '.p0', {_figure_sql("per_user_week_ago", 1)}
+        FROM actions_week_over_week
+    UNION ALL SELECT action || '.c', {_figure_sql("change_pct", 1)} FROM actions_week_over_week
+)"""
+
+ACTIVITY_DIGEST_CTE = f"""
+activity_digest AS (
+{_fill_sql(ACTIVITY_LINES, "activity_figures")}
+)"""
+
+
+#: The audience digest lines of the run date.
+AUDIENCE_DIGEST_SQL = with_ctes(
+    *REPORT_CTES, AUDIENCE_FIGURES_CTE, AUDIENCE_DIGEST_CTE, select="SELECT * FROM audience_digest"
+)
+#: The activity digest lines of the run date.
+ACTIVITY_DIGEST_SQL = with_ctes(
+    *REPORT_CTES, ACTIVITY_FIGURES_CTE, ACTIVITY_DIGEST_CTE, select="SELECT * FROM activity_digest"
+)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulse.functions.dates import as_date
+from pulse.functions.sqltext import with_ctes
+from pulse.operators.comparisons import REPORT_CTES
 
 
 def partition_path(root: str, name: str, as_of: dt.date) -> str:
@@ -60,3 +62,17 @@ def write_report(tables: Mapping[str, DataFrame], root: str, as_of: dt.date) ->
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+#: Reference SQL (DuckDB dialect) of the rows the tables publish for ``{as_of}``.
+WRITE_REPORT_SQL = with_ctes(
+    *REPORT_CTES,
+    select="""
+SELECT 'daily_active_users' AS "table", DATE '{as_of}' AS as_of,
+       CAST(count(*) AS BIGINT) AS rows FROM daily_active_users
+UNION ALL
+SELECT 'daily_actions', DATE '{as_of}', CAST(count(*) AS BIGINT) FROM daily_actions
+UNION ALL
+SELECT 'actions_per_user', DATE '{as_of}', CAST(count(*) AS BIGINT) FROM actions_per_user
+""",
+)

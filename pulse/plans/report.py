@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulse.functions.dates import COHORT_DAYS, WINDOW_DAYS, as_date, report_window
+from pulse.functions.sqltext import render_latest, with_ctes
 from pulse.functions.storage import materialize
 from pulse.operators import activity, audience, comparisons, lifecycle, retention
 from pulse.operators.events import bounded, user_daily_activity, user_profiles
+from pulse.operators.comparisons import REPORT_CTES
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
 from pulse.plans.publish import read_report, write_report
@@ -267,3 +269,61 @@ def report_catch_up(
         for day in dates:
             daily_report(inputs, day, root)
     return pending
+
+
+# Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.
+
+#: Both digests of the run date, tagged.
+DAILY_REPORT_SQL = with_ctes(
+    *REPORT_CTES,
+    digests.AUDIENCE_FIGURES_CTE,
+    digests.AUDIENCE_DIGEST_CTE,
+    digests.ACTIVITY_FIGURES_CTE,
+    digests.ACTIVITY_DIGEST_CTE,
+    select="""
+SELECT 'audience' AS digest, line_no, text FROM audience_digest
+UNION ALL
+SELECT 'activity' AS digest, line_no, text FROM activity_digest
+""",
+)
+#: What the audience half returns: its digest.
+AUDIENCE_REPORT_SQL = digests.AUDIENCE_DIGEST_SQL
+#: What the activity half returns: its digest.
+ACTIVITY_REPORT_SQL = digests.ACTIVITY_DIGEST_SQL
+
+
+def backfill_sql(days_back: range) -> str:
+    """KPI rows of the default run date and the given earlier ones, as one statement."""
+    parts = [
+        f"SELECT * FROM ({render_latest(comparisons.REPORT_KPIS_SQL, back)}) AS k{back}"
+        for back in days_back
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def backfill_sql_latest_week() -> str:
+    """KPI rows of the week of run dates ending on the default run date."""
+    return backfill_sql(range(0, 7))
+
+
+#: Run dates between the first and the last scheduled one whose last attempt did not succeed.
+REPORT_CATCH_UP_SQL = """
+WITH bounds AS (
+    SELECT min(as_of) AS lo, max(as_of) AS hi FROM report_runs
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+                                       INTERVAL 1 DAY)) AS DATE) AS as_of
+    FROM bounds
+),
+outcomes AS (
+    SELECT as_of, state FROM (
+        SELECT as_of, state,
+               row_number() OVER (PARTITION BY as_of ORDER BY attempt DESC, run_id DESC) AS rn
+        FROM report_runs WHERE as_of IS NOT NULL
+    ) AS t WHERE rn = 1
+)
+SELECT c.as_of, coalesce(o.state, 'missing') AS reason
+FROM calendar AS c LEFT JOIN outcomes AS o ON o.as_of = c.as_of
+WHERE coalesce(o.state, 'missing') IS DISTINCT FROM 'success'
+"""

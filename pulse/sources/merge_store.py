@@ -1,0 +1,163 @@
+"""Keyed Parquet tables kept current by merging batches into them.
+
+A store at ``root`` holds its rows in ``root/data``, partitioned by a
+column ``part`` (the event day for day-keyed tables, a hash bucket of the
+key otherwise).  Merging a batch rewrites only the partitions the batch
+touches:
+
+1. If the ledger ``root/batches`` already records the batch id, stop: a
+   replayed batch is a no-op.
+2. Combine the stored rows of the touched partitions with the batch rows by
+   key and write the result to ``root/staging/batch_id=N/attempt=...``.
+3. Overwrite the touched partitions of ``root/data`` from that staging copy
+   (dynamic partition overwrite: untouched partitions stay as they are).
+4. Record the batch id in the ledger.
+
+A job that dies in step 2 leaves an incomplete attempt that is never read;
+one that dies in step 3 or before step 4 leaves a complete staging copy, and
+the rerun of the same batch id repeats step 3 from it instead of combining
+the batch a second time.  Staging copies are kept for audit and are not
+removed by the store.
+
+Combining functions that are idempotent (``min``, ``max``, set union or
+plain de-duplication) may also merge without batch ids, in which case any
+replay is harmless by construction.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PART = "part"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, hadoop_path = _fs_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [str(s.getPath()) for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+
+
+def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
+    """A stable bucket number in ``[0, buckets)`` for partitioning by key."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+class MergeStore:
+    """A Parquet table of ``schema`` keyed by ``key`` and merged batch by batch.
+
+    ``combine`` maps each value column to the aggregate that merges its
+    stored and incoming values, for example ``{"total": F.sum}``;
+    ``partition`` computes the ``part`` column from a row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: Sequence[str],
+        combine: Mapping[str, Callable[[Column], Column]],
+        partition: Callable[[], Column],
+    ) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+        self.combine = dict(combine)
+        self.partition = partition
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    def _ledger_entry(self, batch_id: int) -> str:
+        return f"{self.root}/batches/batch_id={int(batch_id)}"
+
+    def applied(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self._ledger_entry(batch_id)}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        """The current rows, without the partition column."""
+        if not path_exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])
+
+    def _complete_staging(self, batch_id: int) -> str | None:
+        base = f"{self.root}/staging/batch_id={int(batch_id)}"
+        for attempt in sorted(child_dirs(self.spark, base)):
+            if path_exists(self.spark, f"{attempt}/_SUCCESS"):
+                return attempt
+        return None
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Merge ``rows`` (the schema's columns) into the store.
+
+        With a ``batch_id`` the merge happens at most once per id, even if
+        it is retried after a failure.
+        """
+        if batch_id is not None and self.applied(batch_id):
+            return
+        staged = self._complete_staging(batch_id) if batch_id is not None else None
+        if staged is None:
+            staged = self._stage(rows, batch_id)
+        if staged is not None:
+            (
+                self.spark.read.parquet(staged)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PART)
+                .parquet(self.data_path)
+            )
+        if batch_id is not None:
+            self.spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode(
+                "overwrite"
+            ).parquet(self._ledger_entry(batch_id))
+
+    def _stage(self, rows: DataFrame, batch_id: int | None) -> str | None:
+        incoming = rows.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        ).withColumn(PART, self.partition().cast("string"))
+        # One value per touched partition: days or buckets, bounded by the calendar
+        # or the bucket count, never by the data volume.
+        parts = [r[PART] for r in incoming.select(PART).distinct().collect()]
+        if not parts:
+            return None
+        combined = incoming
+        if path_exists(self.spark, self.data_path):
+            stored = (
+                self.spark.read.schema(self._stored_schema())
+                .parquet(self.data_path)
+                .where(F.col(PART).isin(parts))
+            )
+            combined = stored.unionByName(incoming)
+        aggregates = [fn(F.col(c)).alias(c) for c, fn in self.combine.items()]
+        if aggregates:
+            merged = combined.groupBy(*self.key, PART).agg(*aggregates)
+        else:
+            merged = combined.select(*self.key, PART).distinct()
+        tag = f"batch_id={int(batch_id)}" if batch_id is not None else "unnumbered"
+        target = f"{self.root}/staging/{tag}/attempt={uuid.uuid4().hex}"
+        merged.select(*[f.name for f in self.schema.fields], PART).write.parquet(target)
+        return target
