@@ -30,7 +30,7 @@ from pulse.operators.events import bounded, user_daily_activity, user_profiles
 from pulse.operators.comparisons import REPORT_CTES
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
-from pulse.plans.publish import read_report, write_report
+from pulse.plans.publish import publish_table, read_report
 
 #: Tables the audience half publishes.
 AUDIENCE_TABLES = (
@@ -91,59 +91,93 @@ def prepare(
     return ReportInputs(facts, posts, materialize(current_report_labels(labels)), last_as_of)
 
 
+class Publisher:
+    """Publishes report tables of one run date and hands back the stored copies.
+
+    Reading a table back from where it was published cuts its lineage, so
+    the tables derived from it (comparisons, digests, charts) read a few
+    stored rows instead of recomputing it.  With ``root=None`` nothing is
+    published and results are checkpointed instead.
+    """
+
+    def __init__(self, root: str | None, as_of: dt.date, names: tuple[str, ...]):
+        self.root = root
+        self.as_of = as_date(as_of)
+        self.names = set(names)
+        self.published: dict[str, DataFrame] = {}
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if self.root is None or name not in self.names:
+            return materialize(df) if self.root is None else df
+        publish_table(df, self.root, name, self.as_of)
+        stored = read_report(df.sparkSession, self.root, name, self.as_of).select(*df.columns)
+        self.published[name] = stored
+        return stored
+
+
 def audience_tables(
     inputs: ReportInputs,
     as_of: dt.date,
+    keep: Publisher,
     days: int = WINDOW_DAYS,
     cohort_days: int = COHORT_DAYS,
 ) -> dict[str, DataFrame]:
-    """The audience metrics of ``as_of``, each small result checkpointed."""
+    """The audience metrics of ``as_of``; ``keep`` publishes or checkpoints each."""
     as_of = as_date(as_of)
     facts = bounded(inputs.facts, None, as_of)
     profiles = materialize(user_profiles(facts, as_of, cohort_days))
-    dau = materialize(audience.daily_active_users_from_activity(facts, as_of, days))
-    new = materialize(audience.new_users_from_profiles(profiles, as_of, days))
-    cohorts = materialize(retention.cohort_retention_from_profiles(profiles, as_of, cohort_days))
-    curve = materialize(retention.retention_curve(cohorts))
+    dau = keep("daily_active_users", audience.daily_active_users_from_activity(facts, as_of, days))
+    new = keep("new_users", audience.new_users_from_profiles(profiles, as_of, days))
+    cohorts = keep(
+        "cohort_retention", retention.cohort_retention_from_profiles(profiles, as_of, cohort_days)
+    )
+    curve = keep("retention_curve", retention.retention_curve(cohorts))
     feed_weeks = lifecycle.weekly_lifecycle_from_weeks(profiles, as_of, "feed_weeks")
     message_weeks = lifecycle.weekly_lifecycle_from_weeks(profiles, as_of, "message_weeks")
-    pivot = materialize(lifecycle.weekly_lifecycle_pivot(feed_weeks, message_weeks))
-    checkpoints = materialize(retention.retention_checkpoints(curve))
-    return {
+    pivot = keep("weekly_lifecycle_pivot", lifecycle.weekly_lifecycle_pivot(feed_weeks, message_weeks))
+    tables = {
         "daily_active_users": dau,
         "new_users": new,
         "cohort_retention": cohorts,
         "retention_curve": curve,
         "weekly_lifecycle_pivot": pivot,
-        "dau_week_over_week": materialize(comparisons.dau_week_over_week(dau)),
-        "new_users_week_over_week": materialize(comparisons.new_users_week_over_week(new, dau)),
-        "retention_checkpoints": checkpoints,
+        "dau_week_over_week": comparisons.dau_week_over_week(dau),
+        "new_users_week_over_week": comparisons.new_users_week_over_week(new, dau),
+        "retention_checkpoints": retention.retention_checkpoints(curve),
         "audience_chart_series": charts.audience_chart_series(dau, new, pivot, inputs.labels),
     }
+    for name in ("dau_week_over_week", "new_users_week_over_week", "retention_checkpoints"):
+        tables[name] = keep(name, tables[name])
+    tables["audience_chart_series"] = keep("audience_chart_series", tables["audience_chart_series"])
+    return tables
 
 
 def activity_tables(
-    inputs: ReportInputs, as_of: dt.date, days: int = WINDOW_DAYS
+    inputs: ReportInputs, as_of: dt.date, keep: Publisher, days: int = WINDOW_DAYS
 ) -> dict[str, DataFrame]:
-    """The activity metrics of ``as_of``, each small result checkpointed."""
+    """The activity metrics of ``as_of``; ``keep`` publishes or checkpoints each."""
     as_of = as_date(as_of)
     first, last = report_window(as_of, days)
     facts = bounded(inputs.facts, first, last)
-    actions = materialize(activity.daily_actions_from_activity(facts, as_of, days))
-    per_user = materialize(activity.actions_per_user_from_activity(facts, as_of, days))
+    actions = keep("daily_actions", activity.daily_actions_from_activity(facts, as_of, days))
+    per_user = keep("actions_per_user", activity.actions_per_user_from_activity(facts, as_of, days))
     posts = bounded(inputs.post_days, None, last)
-    freshness = materialize(activity.post_freshness_from_days(posts, first, last))
-    pivot = materialize(activity.post_freshness_pivot(freshness))
-    return {
+    freshness = keep("post_freshness", activity.post_freshness_from_days(posts, first, last))
+    pivot = keep("post_freshness_pivot", activity.post_freshness_pivot(freshness))
+    tables = {
         "daily_actions": actions,
         "actions_per_user": per_user,
         "post_freshness": freshness,
         "post_freshness_pivot": pivot,
-        "actions_week_over_week": materialize(comparisons.actions_week_over_week(actions, per_user)),
-        "activity_chart_series": charts.activity_chart_series(
-            actions, per_user, pivot, inputs.labels
+        "actions_week_over_week": keep(
+            "actions_week_over_week", comparisons.actions_week_over_week(actions, per_user)
         ),
     }
+    tables["activity_chart_series"] = keep(
+        "activity_chart_series",
+        charts.activity_chart_series(actions, per_user, pivot, inputs.labels),
+    )
+    return tables
 
 
 def _tagged(digest: str, lines: DataFrame) -> DataFrame:
@@ -152,39 +186,46 @@ def _tagged(digest: str, lines: DataFrame) -> DataFrame:
 
 def audience_report(inputs: ReportInputs, as_of: dt.date, root: str) -> DataFrame:
     """Publish the audience tables of ``as_of`` under ``root``; return its digest."""
-    tables = audience_tables(inputs, as_of)
-    write_report(tables, root, as_of)
-    return digests.audience_digest(
-        tables["dau_week_over_week"],
-        tables["new_users_week_over_week"],
-        tables["retention_checkpoints"],
+    keep = Publisher(root, as_of, AUDIENCE_TABLES + ("audience_digest",))
+    tables = audience_tables(inputs, as_of, keep)
+    return keep(
+        "audience_digest",
+        digests.audience_digest(
+            tables["dau_week_over_week"],
+            tables["new_users_week_over_week"],
+            tables["retention_checkpoints"],
+        ),
     )
 
 
 def activity_report(inputs: ReportInputs, as_of: dt.date, root: str) -> DataFrame:
     """Publish the activity tables of ``as_of`` under ``root``; return its digest."""
-    tables = activity_tables(inputs, as_of)
-    write_report(tables, root, as_of)
-    return digests.activity_digest(tables["actions_week_over_week"])
+    keep = Publisher(root, as_of, ACTIVITY_TABLES + ("activity_digest",))
+    tables = activity_tables(inputs, as_of, keep)
+    return keep("activity_digest", digests.activity_digest(tables["actions_week_over_week"]))
 
 
 def daily_report(inputs: ReportInputs, as_of: dt.date, root: str) -> DataFrame:
     """Publish every report table of ``as_of`` under ``root``; return both digests.
 
     Returns ``(digest, line_no, text)`` with the ``audience`` and
-    ``activity`` digests.  The KPI table and the digests are published too.
+    ``activity`` digests, which are published too, as ``digests``.
     """
     as_of = as_date(as_of)
     if as_of > inputs.last_as_of:
         raise ValueError(f"inputs are rolled up to {inputs.last_as_of}, not {as_of}")
-    aud = audience_tables(inputs, as_of)
-    act = activity_tables(inputs, as_of)
-    kpis = comparisons.report_kpis(
-        aud["dau_week_over_week"],
-        aud["new_users_week_over_week"],
-        aud["retention_checkpoints"],
-        act["actions_week_over_week"],
-        as_of,
+    keep = Publisher(root, as_of, DAILY_TABLES + ("digests",))
+    aud = audience_tables(inputs, as_of, keep)
+    act = activity_tables(inputs, as_of, keep)
+    keep(
+        "report_kpis",
+        comparisons.report_kpis(
+            aud["dau_week_over_week"],
+            aud["new_users_week_over_week"],
+            aud["retention_checkpoints"],
+            act["actions_week_over_week"],
+            as_of,
+        ),
     )
     lines = _tagged(
         "audience",
@@ -192,10 +233,7 @@ def daily_report(inputs: ReportInputs, as_of: dt.date, root: str) -> DataFrame:
             aud["dau_week_over_week"], aud["new_users_week_over_week"], aud["retention_checkpoints"]
         ),
     ).unionByName(_tagged("activity", digests.activity_digest(act["actions_week_over_week"])))
-    published = {name: {**aud, **act, "report_kpis": kpis}[name] for name in DAILY_TABLES}
-    published["digests"] = lines
-    write_report(published, root, as_of)
-    return read_report(lines.sparkSession, root, "digests", as_of).select("digest", "line_no", "text")
+    return keep("digests", lines)
 
 
 def run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
