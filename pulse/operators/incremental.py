@@ -185,3 +185,55 @@ def merge_user_active_weeks(
 
 def user_active_weeks_table(spark: SparkSession, root: str) -> DataFrame:
     return active_weeks_store(spark, root).read()
+
+
+def activity_facts_store(spark: SparkSession, root: str) -> MergeStore:
+    """Daily activity facts per app, user, source and action, partitioned by day."""
+    schema = T.StructType(
+        [
+            T.StructField("app", T.StringType()),
+            T.StructField("date", T.DateType()),
+            T.StructField("user_id", T.LongType()),
+            T.StructField("source", T.StringType()),
+            T.StructField("action", T.StringType()),
+            T.StructField("events", T.LongType()),
+        ]
+    )
+    return MergeStore(
+        spark,
+        root,
+        schema,
+        ["app", "date", "user_id", "source", "action"],
+        {"events": F.sum},
+        lambda: F.col("date"),
+    )
+
+
+def merge_activity_facts(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+    """Add a batch's events to the stored daily facts; late rows update their own day."""
+    facts = (
+        events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("app", "date", "user_id", "source", "action")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    activity_facts_store(spark, root).merge(facts, batch_id)
+
+
+def post_days_store(spark: SparkSession, root: str) -> MergeStore:
+    """Distinct ``(post_id, date)`` feed rows, partitioned by day."""
+    schema = T.StructType(
+        [T.StructField("post_id", T.LongType()), T.StructField("date", T.DateType())]
+    )
+    return MergeStore(spark, root, schema, ["post_id", "date"], {}, lambda: F.col("date"))
+
+
+def merge_post_days(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+    """Add a batch's distinct post days of the feed to the store."""
+    rows = (
+        events.where(
+            (F.col("app") == F.lit(FEED)) & F.col("time").isNotNull() & F.col("post_id").isNotNull()
+        )
+        .select("post_id", "date")
+        .distinct()
+    )
+    post_days_store(spark, root).merge(rows, batch_id)

@@ -145,11 +145,11 @@ def retention_checkpoints(curve: DataFrame, days: Sequence[int] = CHECKPOINT_DAY
 # Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.
 
 
-def _cohort_ctes(prefix: str, distinct_users: bool) -> list[str]:
+def _cohort_ctes(distinct_users: bool) -> list[str]:
     days = "date, user_id, source" if distinct_users else "app, date, user_id, source"
     return [
         f"""
-{prefix}cohort_counts AS (
+cohort_counts AS (
     SELECT r.reg_date, d.source, d.date, count(*) AS active_users
     FROM (SELECT DISTINCT {days} FROM user_events) AS d
     JOIN reg_dates AS r ON r.user_id = d.user_id
@@ -157,26 +157,26 @@ def _cohort_ctes(prefix: str, distinct_users: bool) -> list[str]:
     GROUP BY r.reg_date, d.source, d.date
 )""",
         f"""
-{prefix}cohorts AS (
+cohorts AS (
     SELECT reg_date, source, date, CAST(date - reg_date AS INTEGER) AS day,
            CAST(active_users AS BIGINT) AS active_users,
            CAST(max(active_users) OVER (PARTITION BY reg_date, source) AS BIGINT) AS max_users,
            round_even(CAST(active_users AS DOUBLE) * 10000
                       / max(active_users) OVER (PARTITION BY reg_date, source), 0) AS bp
-    FROM {prefix}cohort_counts
+    FROM cohort_counts
 )""",
         f"""
-{prefix}curve AS (
+curve AS (
     SELECT day, source, round_even(CAST(sum(bp) AS DOUBLE) / count(*), 0) AS curve_bp
-    FROM {prefix}cohorts GROUP BY day, source
+    FROM cohorts GROUP BY day, source
 )""",
     ]
 
 
 #: Cohorts of the last 21 days, their retention curve; a user of both apps counts twice.
-COHORT_CTES = [USER_EVENTS_SQL, REG_DATES_CTE, *_cohort_ctes("", False)]
+COHORT_CTES = [USER_EVENTS_SQL, REG_DATES_CTE, *_cohort_ctes(False)]
 #: The same with a user of both apps on a day counted once.
-COHORT_DISTINCT_USERS_CTES = [USER_EVENTS_SQL, REG_DATES_CTE, *_cohort_ctes("", True)]
+COHORT_DISTINCT_USERS_CTES = [USER_EVENTS_SQL, REG_DATES_CTE, *_cohort_ctes(True)]
 
 _COHORT_SELECT = """
 SELECT reg_date, source, date, day, active_users, max_users, bp / 10000 AS cohort_retention

@@ -19,13 +19,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulse.functions.dates import COHORT_DAYS, WINDOW_DAYS, as_date, report_window
 from pulse.functions.sqltext import render_latest, with_ctes
 from pulse.functions.storage import materialize
-from pulse.operators import activity, audience, comparisons, lifecycle, retention
+from pulse.operators import activity, audience, comparisons, incremental, lifecycle, retention
 from pulse.operators.events import bounded, user_daily_activity, user_profiles
 from pulse.operators.comparisons import REPORT_CTES
 from pulse.operators.labels import current_report_labels
@@ -115,6 +115,30 @@ class Publisher:
         return stored
 
 
+def prepare_from_stores(
+    spark: SparkSession,
+    facts_root: str,
+    post_days_root: str,
+    labels: DataFrame,
+    last_as_of: dt.date,
+) -> ReportInputs:
+    """Report inputs read from stores that merge each day's new events.
+
+    At volume this replaces the daily re-scan of all history in
+    :func:`prepare`: the stores of :mod:`pulse.operators.incremental` are
+    kept current by merging only new batches, and the report reads the
+    day partitions up to the run date, pruned at the scan.
+    """
+    last_as_of = as_date(last_as_of)
+    facts = incremental.activity_facts_store(spark, facts_root).read_parts(
+        last=last_as_of.isoformat()
+    )
+    posts = incremental.post_days_store(spark, post_days_root).read_parts(
+        last=(last_as_of - dt.timedelta(days=1)).isoformat()
+    )
+    return ReportInputs(facts, posts, materialize(current_report_labels(labels)), last_as_of)
+
+
 def audience_tables(
     inputs: ReportInputs,
     as_of: dt.date,

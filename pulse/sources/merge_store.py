@@ -101,6 +101,21 @@ class MergeStore:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
         return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
+    def read_parts(self, first: str | None = None, last: str | None = None) -> DataFrame:
+        """Rows of the partitions whose ``part`` text lies in ``[first, last]``.
+
+        For day-partitioned stores the bounds are ISO dates, which sort as
+        text, so the filter prunes whole partitions at the scan.
+        """
+        if not path_exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        if first is not None:
+            stored = stored.where(F.col(PART) >= F.lit(first))
+        if last is not None:
+            stored = stored.where(F.col(PART) <= F.lit(last))
+        return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def _stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])
 

@@ -55,25 +55,6 @@ def merge_activity_days(spark: SparkSession, root: str, events: DataFrame, batch
     activity_days_store(spark, root).merge(rows, batch_id)
 
 
-def post_days_store(spark: SparkSession, root: str) -> MergeStore:
-    """Distinct ``(post_id, date)`` feed rows, by day."""
-    schema = T.StructType(
-        [T.StructField("post_id", T.LongType()), T.StructField("date", T.DateType())]
-    )
-    return MergeStore(spark, root, schema, ["post_id", "date"], {}, lambda: F.col("date"))
-
-
-def merge_post_days(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
-    rows = (
-        events.where(
-            (F.col("app") == F.lit(FEED)) & F.col("time").isNotNull() & F.col("post_id").isNotNull()
-        )
-        .select("post_id", "date")
-        .distinct()
-    )
-    post_days_store(spark, root).merge(rows, batch_id)
-
-
 def user_sources_store(spark: SparkSession, root: str) -> MergeStore:
     """Distinct ``(user_id, source)`` pairs, by user bucket."""
     schema = T.StructType(
@@ -191,12 +172,12 @@ def new_users_result(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-POST_FRESHNESS_STORES = {"post_days": merge_post_days}
+POST_FRESHNESS_STORES = {"post_days": incremental.merge_post_days}
 
 
 def post_freshness_result(spark: SparkSession, root: str) -> DataFrame:
     """New and old posts per day over every day merged so far."""
-    days_seen = _store(spark, root, "post_days", post_days_store)
+    days_seen = _store(spark, root, "post_days", incremental.post_days_store)
     return post_freshness_from_days(days_seen, None, None)
 
 
