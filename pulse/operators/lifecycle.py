@@ -15,18 +15,9 @@ from pulse.operators.events import FEED, MESSAGE, user_events, user_profiles
 STATUSES = ("gone", "new", "retained")
 
 
-def weekly_lifecycle_from_weeks(user_weeks: DataFrame, as_of: dt.date, weeks: str) -> DataFrame:
-    """Lifecycle counts from one row per user with an array column of active Mondays.
-
-    For an active week ``w``: ``retained`` if ``w - 7`` is also active, else
-    ``new`` (so returning users are new); for a week ``w - 7`` active but
-    ``w`` not: ``gone`` at ``w``, counted negative.  The ``gone`` row of
-    the week after the run date's week is dropped; the unfinished current
-    week is kept.  Each user's array is bounded by the number of weeks.
-    """
-    dropped = monday(as_date(as_of)) + dt.timedelta(days=7)
-    active = F.col(weeks)
-    statuses = F.concat(
+def _statuses(active, dropped: dt.date):
+    """``(week, status)`` entries of one user's set of active Mondays."""
+    return F.concat(
         F.transform(
             active,
             lambda w: F.struct(
@@ -44,17 +35,54 @@ def weekly_lifecycle_from_weeks(user_weeks: DataFrame, as_of: dt.date, weeks: st
             lambda nxt: F.struct(nxt.alias("week"), F.lit("gone").alias("status")),
         ),
     )
+
+
+def _signed(counted: DataFrame) -> DataFrame:
+    return counted.withColumn(
+        "users", F.when(F.col("status") == F.lit("gone"), -F.col("n")).otherwise(F.col("n"))
+    ).withColumn("previous_week", F.date_sub("current_week", 7))
+
+
+def weekly_lifecycle_by_app(
+    user_weeks: DataFrame, as_of: dt.date, weeks: dict[str, str]
+) -> DataFrame:
+    """Lifecycle counts of several apps from one row per user.
+
+    ``weeks`` maps each app to the array column of the user's active
+    Mondays in it.  For an active week ``w``: ``retained`` if ``w - 7`` is
+    also active, else ``new`` (so returning users are new); for a week
+    ``w - 7`` active but ``w`` not: ``gone`` at ``w``, counted negative.
+    The ``gone`` row of the week after the run date's week is dropped; the
+    unfinished current week is kept.  Every app is counted in the same
+    pass, and each user's arrays are bounded by the number of weeks.
+    """
+    dropped = monday(as_date(as_of)) + dt.timedelta(days=7)
+
+    def tagged(app: str, column: str):
+        def tag(s):
+            return F.struct(
+                F.lit(app).alias("app"), s["week"].alias("week"), s["status"].alias("status")
+            )
+
+        return F.transform(_statuses(F.col(column), dropped), tag)
+
+    entries = F.concat(*[tagged(app, column) for app, column in weeks.items()])
     counted = (
-        user_weeks.where(F.size(active) > 0)
-        .select(F.explode(statuses).alias("s"))
-        .groupBy(F.col("s.week").alias("current_week"), F.col("s.status").alias("status"))
+        user_weeks.select(F.explode(entries).alias("s"))
+        .groupBy(
+            F.col("s.app").alias("app"),
+            F.col("s.week").alias("current_week"),
+            F.col("s.status").alias("status"),
+        )
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return counted.select(
-        "current_week",
-        F.date_sub("current_week", 7).alias("previous_week"),
-        "status",
-        F.when(F.col("status") == F.lit("gone"), -F.col("n")).otherwise(F.col("n")).alias("users"),
+    return _signed(counted).select("app", "current_week", "previous_week", "status", "users")
+
+
+def weekly_lifecycle_from_weeks(user_weeks: DataFrame, as_of: dt.date, weeks: str) -> DataFrame:
+    """Lifecycle counts of one app from one row per user with an array of active Mondays."""
+    return weekly_lifecycle_by_app(user_weeks, as_of, {"app": weeks}).select(
+        "current_week", "previous_week", "status", "users"
     )
 
 
@@ -81,29 +109,29 @@ def weekly_lifecycle_messages(messages: DataFrame, as_of: dt.date) -> DataFrame:
     return weekly_lifecycle(messages, as_of, MESSAGE)
 
 
-def weekly_lifecycle_pivot(feed_lifecycle: DataFrame, message_lifecycle: DataFrame) -> DataFrame:
-    """One row per app and week with the three statuses side by side, 0 if missing.
+def pivot_lifecycles(lifecycles: DataFrame) -> DataFrame:
+    """Per-app lifecycle rows as one row per app and week, 0 for missing statuses.
 
     The week is the Monday as ``yyyy-MM-dd`` text.  The status values are
     passed to ``pivot``, so the columns are fixed and no extra job runs to
     discover them.
     """
-    tagged = feed_lifecycle.select(F.lit(FEED).alias("app"), "*").unionByName(
-        message_lifecycle.select(F.lit(MESSAGE).alias("app"), "*")
-    )
     return (
-        tagged.groupBy("app", iso_day_text(F.col("current_week")).alias("current_week"))
+        lifecycles.groupBy("app", iso_day_text(F.col("current_week")).alias("current_week"))
         .pivot("status", list(STATUSES))
         .agg(F.sum("users"))
         .fillna(0, subset=list(STATUSES))
-        .select(
-            "app",
-            "current_week",
-            *[F.col(s).cast("long").alias(s) for s in STATUSES],
-        )
+        .select("app", "current_week", *[F.col(s).cast("long").alias(s) for s in STATUSES])
     )
 
 
+def weekly_lifecycle_pivot(feed_lifecycle: DataFrame, message_lifecycle: DataFrame) -> DataFrame:
+    """The feed and message lifecycles side by side, one row per app and week."""
+    tagged = feed_lifecycle.select(F.lit(FEED).alias("app"), "*").unionByName(
+        message_lifecycle.select(F.lit(MESSAGE).alias("app"), "*")
+    )
+    return pivot_lifecycles(tagged)
+
 
 # Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.
 

@@ -27,7 +27,8 @@ from pulse.operators import (
     lifecycle,
     retention,
 )
-from pulse.plans import charts, digests, report
+from pulse.operators.events import user_profiles
+from pulse.plans import digests, report
 from pulse.plans.publish import write_report
 from pulse.sources import tables
 
@@ -143,9 +144,13 @@ def weekly_lifecycle_messages(spark: SparkSession, location: str, as_of=None) ->
 
 
 def weekly_lifecycle_pivot(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    """Both apps' lifecycles from one per-user aggregation over both tables."""
     feed, messages, day = _setup(spark, location, as_of)
-    return lifecycle.weekly_lifecycle_pivot(
-        lifecycle.weekly_lifecycle_feed(feed, day), lifecycle.weekly_lifecycle_messages(messages, day)
+    profiles = user_profiles(events.user_events(feed, messages, last=day), day, 0)
+    return lifecycle.pivot_lifecycles(
+        lifecycle.weekly_lifecycle_by_app(
+            profiles, day, {"feed": "feed_weeks", "message": "message_weeks"}
+        )
     )
 
 
@@ -197,56 +202,48 @@ def actions_week_over_week(spark: SparkSession, location: str, as_of=None) -> Da
     )
 
 
-def _audience_figures(feed, messages, day):
-    dau = audience.daily_active_users(feed, messages, day)
-    new = audience.new_users(feed, messages, day)
-    curve = retention.retention_curve(retention.cohort_retention(feed, messages, day))
-    return (
-        comparisons.dau_week_over_week(dau),
-        comparisons.new_users_week_over_week(new, dau),
-        retention.retention_checkpoints(curve),
-    )
+def _report_tables(spark: SparkSession, location: str, as_of, halves=("audience", "activity")):
+    """Report tables of the run date from one shared roll-up, without publishing."""
+    inputs, day = _inputs(spark, location, as_of)
+    keep = report.Publisher(None, day, ())
+    tables: dict[str, DataFrame] = {}
+    if "audience" in halves:
+        tables.update(report.audience_tables(inputs, day, keep))
+    if "activity" in halves:
+        tables.update(report.activity_tables(inputs, day, keep))
+    return tables, day
 
 
 def report_kpis(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    feed, messages, day = _setup(spark, location, as_of)
-    dau_wow, new_wow, checkpoints = _audience_figures(feed, messages, day)
-    actions_wow = comparisons.actions_week_over_week(
-        activity.daily_actions(feed, messages, day), activity.actions_per_user(feed, messages, day)
+    """The KPI table; the events are rolled up once and every figure reads the roll-up."""
+    t, day = _report_tables(spark, location, as_of)
+    return comparisons.report_kpis(
+        t["dau_week_over_week"],
+        t["new_users_week_over_week"],
+        t["retention_checkpoints"],
+        t["actions_week_over_week"],
+        day,
     )
-    return comparisons.report_kpis(dau_wow, new_wow, checkpoints, actions_wow, day)
 
 
 def audience_digest(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    feed, messages, day = _setup(spark, location, as_of)
-    return digests.audience_digest(*_audience_figures(feed, messages, day))
+    t, _ = _report_tables(spark, location, as_of, ("audience",))
+    return digests.audience_digest(
+        t["dau_week_over_week"], t["new_users_week_over_week"], t["retention_checkpoints"]
+    )
 
 
 def activity_digest(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return digests.activity_digest(actions_week_over_week(spark, location, as_of))
+    t, _ = _report_tables(spark, location, as_of, ("activity",))
+    return digests.activity_digest(t["actions_week_over_week"])
 
 
 def audience_chart_series(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    feed, messages, day = _setup(spark, location, as_of)
-    pivot = lifecycle.weekly_lifecycle_pivot(
-        lifecycle.weekly_lifecycle_feed(feed, day), lifecycle.weekly_lifecycle_messages(messages, day)
-    )
-    return charts.audience_chart_series(
-        audience.daily_active_users(feed, messages, day),
-        audience.new_users(feed, messages, day),
-        pivot,
-        labels.current_report_labels(label_table(spark, location)),
-    )
+    return _report_tables(spark, location, as_of, ("audience",))[0]["audience_chart_series"]
 
 
 def activity_chart_series(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    feed, messages, day = _setup(spark, location, as_of)
-    return charts.activity_chart_series(
-        activity.daily_actions(feed, messages, day),
-        activity.actions_per_user(feed, messages, day),
-        activity.post_freshness_pivot(activity.post_freshness(feed, day)),
-        labels.current_report_labels(label_table(spark, location)),
-    )
+    return _report_tables(spark, location, as_of, ("activity",))[0]["activity_chart_series"]
 
 
 # Publishing jobs ---------------------------------------------------------

@@ -17,8 +17,6 @@ once for its last date and serve every earlier date from the same facts.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +67,36 @@ DAILY_TABLES = (
 )
 
 
-@dataclass(frozen=True)
 class ReportInputs:
-    """The rolled-up inputs of one or more run dates, valid up to ``last_as_of``."""
+    """The rolled-up inputs of one or more run dates, valid up to ``last_as_of``.
+
+    ``facts`` are daily activity facts, ``post_days`` distinct feed post
+    days and ``labels`` the current chart labels.  Each is computed and
+    checkpointed the first time a report table needs it.
+    """
+
+    def __init__(self, facts, post_days, labels, last_as_of: dt.date):
+        self._sources = {"facts": facts, "post_days": post_days, "labels": labels}
+        self._ready: dict[str, DataFrame] = {}
+        self.last_as_of = as_date(last_as_of)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._ready:
+            source = self._sources[name]
+            self._ready[name] = materialize(source() if callable(source) else source)
+        return self._ready[name]
+
+    @property
+    def facts(self) -> DataFrame:
+        return self._get("facts")
 
-    facts: DataFrame
-    post_days: DataFrame
-    labels: DataFrame
-    last_as_of: dt.date
+    @property
+    def post_days(self) -> DataFrame:
+        return self._get("post_days")
+
+    @property
+    def labels(self) -> DataFrame:
+        return self._get("labels")
 
 
 def prepare(
@@ -84,35 +104,12 @@ def prepare(
 ) -> ReportInputs:
     """Roll the events up once for every run date up to ``last_as_of``."""
     last_as_of = as_date(last_as_of)
-    facts = materialize(user_daily_activity(feed, messages, last_as_of))
-    posts = materialize(
-        activity.post_days(feed, last_as_of - dt.timedelta(days=1)).distinct()
+    return ReportInputs(
+        lambda: user_daily_activity(feed, messages, last_as_of),
+        lambda: activity.post_days(feed, last_as_of - dt.timedelta(days=1)).distinct(),
+        lambda: current_report_labels(labels),
+        last_as_of,
     )
-    return ReportInputs(facts, posts, materialize(current_report_labels(labels)), last_as_of)
-
-
-class Publisher:
-    """Publishes report tables of one run date and hands back the stored copies.
-
-    Reading a table back from where it was published cuts its lineage, so
-    the tables derived from it (comparisons, digests, charts) read a few
-    stored rows instead of recomputing it.  With ``root=None`` nothing is
-    published and results are checkpointed instead.
-    """
-
-    def __init__(self, root: str | None, as_of: dt.date, names: tuple[str, ...]):
-        self.root = root
-        self.as_of = as_date(as_of)
-        self.names = set(names)
-        self.published: dict[str, DataFrame] = {}
-
-    def __call__(self, name: str, df: DataFrame) -> DataFrame:
-        if self.root is None or name not in self.names:
-            return materialize(df) if self.root is None else df
-        publish_table(df, self.root, name, self.as_of)
-        stored = read_report(df.sparkSession, self.root, name, self.as_of).select(*df.columns)
-        self.published[name] = stored
-        return stored
 
 
 def prepare_from_stores(
@@ -130,13 +127,38 @@ def prepare_from_stores(
     day partitions up to the run date, pruned at the scan.
     """
     last_as_of = as_date(last_as_of)
-    facts = incremental.activity_facts_store(spark, facts_root).read_parts(
-        last=last_as_of.isoformat()
-    )
-    posts = incremental.post_days_store(spark, post_days_root).read_parts(
-        last=(last_as_of - dt.timedelta(days=1)).isoformat()
+    return ReportInputs(
+        lambda: incremental.activity_facts_store(spark, facts_root).read_parts(
+            last=last_as_of.isoformat()
+        ),
+        lambda: incremental.post_days_store(spark, post_days_root).read_parts(
+            last=(last_as_of - dt.timedelta(days=1)).isoformat()
+        ),
+        lambda: current_report_labels(labels),
+        last_as_of,
     )
-    return ReportInputs(facts, posts, materialize(current_report_labels(labels)), last_as_of)
+
+
+class Publisher:
+    """Publishes report tables of one run date and hands back the stored copies.
+
+    Reading a table back from where it was published cuts its lineage, so
+    the tables derived from it (comparisons, digests, charts) read a few
+    stored rows instead of recomputing it.  With ``root=None`` nothing is
+    published and every table stays a lazy plan over the checkpointed
+    inputs.
+    """
+
+    def __init__(self, root: str | None, as_of: dt.date, names: tuple[str, ...]):
+        self.root = root
+        self.as_of = as_date(as_of)
+        self.names = set(names)
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if self.root is None or name not in self.names:
+            return df
+        publish_table(df, self.root, name, self.as_of)
+        return read_report(df.sparkSession, self.root, name, self.as_of).select(*df.columns)
 
 
 def audience_tables(
@@ -156,9 +178,10 @@ def audience_tables(
         "cohort_retention", retention.cohort_retention_from_profiles(profiles, as_of, cohort_days)
     )
     curve = keep("retention_curve", retention.retention_curve(cohorts))
-    feed_weeks = lifecycle.weekly_lifecycle_from_weeks(profiles, as_of, "feed_weeks")
-    message_weeks = lifecycle.weekly_lifecycle_from_weeks(profiles, as_of, "message_weeks")
-    pivot = keep("weekly_lifecycle_pivot", lifecycle.weekly_lifecycle_pivot(feed_weeks, message_weeks))
+    lifecycles = lifecycle.weekly_lifecycle_by_app(
+        profiles, as_of, {"feed": "feed_weeks", "message": "message_weeks"}
+    )
+    pivot = keep("weekly_lifecycle_pivot", lifecycle.pivot_lifecycles(lifecycles))
     tables = {
         "daily_active_users": dau,
         "new_users": new,

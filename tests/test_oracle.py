@@ -9,7 +9,7 @@ import pytest
 
 from pulse.functions.sqltext import render, render_latest
 from pulse.operators import activity, audience, comparisons, events, labels, lifecycle, retention
-from pulse.plans import jobs
+from pulse.plans import charts, digests, jobs
 from pulse.sources import tables
 from tests.compare import assert_same, duck
 from tests.conftest import scale_dir
@@ -51,6 +51,10 @@ CASES = {
     ),
     "actions_week_over_week": (jobs.actions_week_over_week, comparisons.ACTIONS_WEEK_OVER_WEEK_SQL),
     "report_kpis": (jobs.report_kpis, comparisons.REPORT_KPIS_SQL),
+    "audience_digest": (jobs.audience_digest, digests.AUDIENCE_DIGEST_SQL),
+    "activity_digest": (jobs.activity_digest, digests.ACTIVITY_DIGEST_SQL),
+    "audience_chart_series": (jobs.audience_chart_series, charts.AUDIENCE_CHART_SERIES_SQL),
+    "activity_chart_series": (jobs.activity_chart_series, charts.ACTIVITY_CHART_SERIES_SQL),
 }
 
 #: Jobs that take no run date.
