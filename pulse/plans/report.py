@@ -5,9 +5,10 @@ activity facts per app, user, source and action, and the feed into distinct
 post days; both are checkpointed to the shared folder.  A per-user profile
 (first day, sources, recent days, active weeks) is built from the facts in
 one aggregation keyed by user and checkpointed too.  Every report table is
-then a small aggregation of those three, and the small results that several
-tables share are checkpointed as well, so nothing is recomputed from the
-raw events and an executor loss costs at most one stage.
+then a small aggregation of those three.  Each published table is read back
+from where it was written, so the tables built on it (comparisons, KPIs,
+digests, charts) read a few stored rows: nothing is recomputed from the raw
+events, and an executor loss costs at most one stage.
 
 Events dated after the run date never enter the facts, so a run date gives
 the same tables whenever it runs, and a backfill can roll the events up
@@ -17,6 +18,7 @@ once for its last date and serve every earlier date from the same facts.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ from pulse.functions.dates import COHORT_DAYS, WINDOW_DAYS, as_date, report_wind
 from pulse.functions.sqltext import render_latest, with_ctes
 from pulse.functions.storage import materialize
 from pulse.operators import activity, audience, comparisons, incremental, lifecycle, retention
-from pulse.operators.events import bounded, user_daily_activity, user_profiles
 from pulse.operators.comparisons import REPORT_CTES
+from pulse.operators.events import bounded, user_daily_activity, user_profiles
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
 from pulse.plans.publish import publish_table, read_report
@@ -71,19 +73,23 @@ class ReportInputs:
     """The rolled-up inputs of one or more run dates, valid up to ``last_as_of``.
 
     ``facts`` are daily activity facts, ``post_days`` distinct feed post
-    days and ``labels`` the current chart labels.  Each is computed and
-    checkpointed the first time a report table needs it.
+    days and ``labels`` the current chart labels.  Each is computed the
+    first time a report table needs it and checkpointed, unless it is named
+    in ``stored``: inputs read from a stored table already have a short,
+    durable lineage and are not copied again.
     """
 
-    def __init__(self, facts, post_days, labels, last_as_of: dt.date):
+    def __init__(self, facts, post_days, labels, last_as_of: dt.date, stored: tuple = ()):
         self._sources = {"facts": facts, "post_days": post_days, "labels": labels}
+        self._stored = set(stored)
         self._ready: dict[str, DataFrame] = {}
         self.last_as_of = as_date(last_as_of)
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._ready:
             source = self._sources[name]
-            self._ready[name] = materialize(source() if callable(source) else source)
+            df = source() if callable(source) else source
+            self._ready[name] = df if name in self._stored else materialize(df)
         return self._ready[name]
 
     @property
@@ -136,6 +142,7 @@ def prepare_from_stores(
         ),
         lambda: current_report_labels(labels),
         last_as_of,
+        stored=("facts", "post_days"),
     )
 
 
