@@ -116,6 +116,35 @@ def bounded(activity: DataFrame, first: dt.date | None, last: dt.date | None) ->
     return activity.where(cond)
 
 
+def recent_days(activity: DataFrame, as_of: dt.date, cohort_days: int) -> DataFrame:
+    """Per user, the distinct ``(app, date, source)`` days of the last ``cohort_days`` days."""
+    as_of = as_date(as_of)
+    rows = bounded(activity, as_of - dt.timedelta(days=cohort_days), as_of)
+    return rows.groupBy("user_id").agg(
+        F.collect_set(F.struct(F.col("app"), F.col("date"), F.col("source"))).alias("recent")
+    )
+
+
+def profiles_from_store(
+    stored: DataFrame, activity: DataFrame, as_of: dt.date, cohort_days: int
+) -> DataFrame:
+    """:func:`user_profiles` rows from a merged profile store and recent activity.
+
+    ``stored`` holds each user's first day, sources and weeks over all
+    history; only the recent days are read from the day-partitioned facts.
+    """
+    recent = recent_days(activity, as_of, cohort_days)
+    empty = F.array().cast("array<struct<app:string,date:date,source:string>>")
+    return stored.join(recent, "user_id", "left").select(
+        "user_id",
+        "reg_date",
+        "sources",
+        F.coalesce(F.col("recent"), empty).alias("recent"),
+        "feed_weeks",
+        "message_weeks",
+    )
+
+
 def user_profiles(activity: DataFrame, as_of: dt.date, cohort_days: int) -> DataFrame:
     """One row per user with everything the audience metrics need about them.
 

@@ -36,7 +36,7 @@ def daily_actions_store(spark: SparkSession, root: str) -> MergeStore:
         ]
     )
     return MergeStore(
-        spark, root, schema, ["date", "action"], {"total_actions": F.sum}, lambda: F.col("date")
+        spark, root, schema, ["date", "action"], {"total_actions": F.sum}, "date"
     )
 
 
@@ -62,7 +62,7 @@ def user_days_store(spark: SparkSession, root: str) -> MergeStore:
             T.StructField("user_id", T.LongType()),
         ]
     )
-    return MergeStore(spark, root, schema, ["app", "date", "user_id"], {}, lambda: F.col("date"))
+    return MergeStore(spark, root, schema, ["app", "date", "user_id"], {}, "date")
 
 
 def merge_daily_active_users(
@@ -205,7 +205,7 @@ def activity_facts_store(spark: SparkSession, root: str) -> MergeStore:
         schema,
         ["app", "date", "user_id", "source", "action"],
         {"events": F.sum},
-        lambda: F.col("date"),
+        "date",
     )
 
 
@@ -224,7 +224,7 @@ def post_days_store(spark: SparkSession, root: str) -> MergeStore:
     schema = T.StructType(
         [T.StructField("post_id", T.LongType()), T.StructField("date", T.DateType())]
     )
-    return MergeStore(spark, root, schema, ["post_id", "date"], {}, lambda: F.col("date"))
+    return MergeStore(spark, root, schema, ["post_id", "date"], {}, "date")
 
 
 def merge_post_days(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
@@ -237,3 +237,58 @@ def merge_post_days(spark: SparkSession, root: str, events: DataFrame, batch_id:
         .distinct()
     )
     post_days_store(spark, root).merge(rows, batch_id)
+
+
+def user_profile_store(spark: SparkSession, root: str) -> MergeStore:
+    """Per-user first day, sources and active weeks, merged with min and set union."""
+    schema = T.StructType(
+        [
+            T.StructField("user_id", T.LongType()),
+            T.StructField("reg_date", T.DateType()),
+            T.StructField(
+                "sources", T.ArrayType(T.StructType([T.StructField("source", T.StringType())]))
+            ),
+            T.StructField("feed_weeks", T.ArrayType(T.DateType())),
+            T.StructField("message_weeks", T.ArrayType(T.DateType())),
+            T.StructField("last_date", T.DateType()),
+        ]
+    )
+    return MergeStore(
+        spark,
+        root,
+        schema,
+        ["user_id"],
+        {
+            "reg_date": F.min,
+            "sources": lambda c: F.array_distinct(F.flatten(F.collect_list(c))),
+            "feed_weeks": _sorted_union,
+            "message_weeks": _sorted_union,
+            "last_date": F.max,
+        },
+        lambda: hash_bucket(["user_id"], KEY_BUCKETS),
+    )
+
+
+def merge_user_profiles(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+    """Fold a batch's events into each user's stored profile.
+
+    Every combined value is a minimum, maximum or set union, so the order
+    of batches does not matter and late rows land where they belong.
+    """
+    week = week_start(F.col("date"))
+    profiles = (
+        events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min("date").alias("reg_date"),
+            F.collect_set(F.struct(F.col("source").alias("source"))).alias("sources"),
+            F.array_sort(F.collect_set(F.when(F.col("app") == F.lit(FEED), week))).alias(
+                "feed_weeks"
+            ),
+            F.array_sort(F.collect_set(F.when(F.col("app") == F.lit(MESSAGE), week))).alias(
+                "message_weeks"
+            ),
+            F.max("date").alias("last_date"),
+        )
+    )
+    user_profile_store(spark, root).merge(profiles, batch_id, last_day="last_date")

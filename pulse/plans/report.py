@@ -27,7 +27,12 @@ from pulse.functions.sqltext import render_latest, with_ctes
 from pulse.functions.storage import materialize
 from pulse.operators import activity, audience, comparisons, incremental, lifecycle, retention
 from pulse.operators.comparisons import REPORT_CTES
-from pulse.operators.events import bounded, user_daily_activity, user_profiles
+from pulse.operators.events import (
+    bounded,
+    profiles_from_store,
+    user_daily_activity,
+    user_profiles,
+)
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
 from pulse.plans.publish import publish_table, read_report
@@ -79,11 +84,32 @@ class ReportInputs:
     durable lineage and are not copied again.
     """
 
-    def __init__(self, facts, post_days, labels, last_as_of: dt.date, stored: tuple = ()):
+    def __init__(
+        self,
+        facts,
+        post_days,
+        labels,
+        last_as_of: dt.date,
+        stored: tuple = (),
+        profile_store: DataFrame | None = None,
+    ):
         self._sources = {"facts": facts, "post_days": post_days, "labels": labels}
         self._stored = set(stored)
         self._ready: dict[str, DataFrame] = {}
         self.last_as_of = as_date(last_as_of)
+        self.profile_store = profile_store
+
+    def profiles(self, as_of: dt.date, cohort_days: int) -> DataFrame:
+        """Per-user profiles of ``as_of``, checkpointed.
+
+        From the profile store when there is one (it then holds exactly the
+        events up to ``as_of``), else aggregated from the facts.
+        """
+        if self.profile_store is not None:
+            rows = profiles_from_store(self.profile_store, self.facts, as_of, cohort_days)
+        else:
+            rows = user_profiles(bounded(self.facts, None, as_of), as_of, cohort_days)
+        return materialize(rows)
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._ready:
@@ -124,15 +150,29 @@ def prepare_from_stores(
     post_days_root: str,
     labels: DataFrame,
     last_as_of: dt.date,
+    profiles_root: str | None = None,
 ) -> ReportInputs:
     """Report inputs read from stores that merge each day's new events.
 
     At volume this replaces the daily re-scan of all history in
     :func:`prepare`: the stores of :mod:`pulse.operators.incremental` are
     kept current by merging only new batches, and the report reads the
-    day partitions up to the run date, pruned at the scan.
+    day partitions up to the run date, pruned at the scan.  With
+    ``profiles_root`` the per-user profiles come from the merged profile
+    store too, so a run reads only the users and the last weeks of facts;
+    the store must then hold no event after the run date, which is checked
+    against its ledger.
     """
     last_as_of = as_date(last_as_of)
+    profile_store = None
+    if profiles_root is not None:
+        store = incremental.user_profile_store(spark, profiles_root)
+        reach = store.merged_through()
+        if reach is not None and reach > last_as_of:
+            raise ValueError(
+                f"the profile store holds events up to {reach}, after the run date {last_as_of}"
+            )
+        profile_store = store.read().drop("last_date")
     return ReportInputs(
         lambda: incremental.activity_facts_store(spark, facts_root).read_parts(
             last=last_as_of.isoformat()
@@ -143,6 +183,7 @@ def prepare_from_stores(
         lambda: current_report_labels(labels),
         last_as_of,
         stored=("facts", "post_days"),
+        profile_store=profile_store,
     )
 
 
@@ -178,7 +219,7 @@ def audience_tables(
     """The audience metrics of ``as_of``; ``keep`` publishes or checkpoints each."""
     as_of = as_date(as_of)
     facts = bounded(inputs.facts, None, as_of)
-    profiles = materialize(user_profiles(facts, as_of, cohort_days))
+    profiles = inputs.profiles(as_of, cohort_days)
     dau = keep("daily_active_users", audience.daily_active_users_from_activity(facts, as_of, days))
     new = keep("new_users", audience.new_users_from_profiles(profiles, as_of, days))
     cohorts = keep(

@@ -1,8 +1,9 @@
 """Keyed Parquet tables kept current by merging batches into them.
 
-A store at ``root`` holds its rows in ``root/data``, partitioned by a
-column ``part`` (the event day for day-keyed tables, a hash bucket of the
-key otherwise).  Merging a batch rewrites only the partitions the batch
+A store at ``root`` holds its rows in ``root/data``, partitioned either by
+one of its own columns (the event day, so that day filters prune whole
+folders at the scan) or by a derived column ``part``, a hash bucket of the
+key.  Merging a batch rewrites only the partitions the batch
 touches:
 
 1. If the ledger ``root/batches`` already records the batch id, stop: a
@@ -65,7 +66,8 @@ class MergeStore:
 
     ``combine`` maps each value column to the aggregate that merges its
     stored and incoming values, for example ``{"total": F.sum}``;
-    ``partition`` computes the ``part`` column from a row.
+    ``partition`` is the name of a key column to partition by, or a
+    function computing the derived ``part`` column from a row.
     """
 
     def __init__(
@@ -75,7 +77,7 @@ class MergeStore:
         schema: T.StructType,
         key: Sequence[str],
         combine: Mapping[str, Callable[[Column], Column]],
-        partition: Callable[[], Column],
+        partition: str | Callable[[], Column],
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -83,6 +85,7 @@ class MergeStore:
         self.key = list(key)
         self.combine = dict(combine)
         self.partition = partition
+        self.part_column = partition if isinstance(partition, str) else PART
 
     @property
     def data_path(self) -> str:
@@ -110,13 +113,16 @@ class MergeStore:
         if not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        part = F.col(self.part_column).cast("string")
         if first is not None:
-            stored = stored.where(F.col(PART) >= F.lit(first))
+            stored = stored.where(part >= F.lit(first))
         if last is not None:
-            stored = stored.where(F.col(PART) <= F.lit(last))
+            stored = stored.where(part <= F.lit(last))
         return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
     def _stored_schema(self) -> T.StructType:
+        if self.part_column != PART:
+            return self.schema
         return T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])
 
     def _complete_staging(self, batch_id: int) -> str | None:
@@ -126,11 +132,15 @@ class MergeStore:
                 return attempt
         return None
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, batch_id: int | None = None, last_day: str | None = None
+    ) -> None:
         """Merge ``rows`` (the schema's columns) into the store.
 
         With a ``batch_id`` the merge happens at most once per id, even if
-        it is retried after a failure.
+        it is retried after a failure.  ``last_day`` names a date column
+        whose latest value is recorded with the batch, so readers can tell
+        how far the store's events reach (:meth:`merged_through`).
         """
         if batch_id is not None and self.applied(batch_id):
             return
@@ -142,21 +152,37 @@ class MergeStore:
                 self.spark.read.parquet(staged)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PART)
+                .partitionBy(self.part_column)
                 .parquet(self.data_path)
             )
         if batch_id is not None:
-            self.spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode(
-                "overwrite"
-            ).parquet(self._ledger_entry(batch_id))
+            latest = rows.agg(F.max(last_day)).first()[0] if last_day else None
+            self.spark.createDataFrame(
+                [(int(batch_id), latest)], "batch_id long, last_day date"
+            ).write.mode("overwrite").parquet(self._ledger_entry(batch_id))
+
+    def merged_through(self):
+        """The latest event day of any merged batch, or ``None``."""
+        ledger = f"{self.root}/batches"
+        if not path_exists(self.spark, ledger):
+            return None
+        return (
+            self.spark.read.schema("batch_id long, last_day date")
+            .parquet(ledger)
+            .agg(F.max("last_day"))
+            .first()[0]
+        )
 
     def _stage(self, rows: DataFrame, batch_id: int | None) -> str | None:
         incoming = rows.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        ).withColumn(PART, self.partition().cast("string"))
+        )
+        if self.part_column == PART:
+            incoming = incoming.withColumn(PART, self.partition().cast("string"))
+        part = self.part_column
         # One value per touched partition: days or buckets, bounded by the calendar
         # or the bucket count, never by the data volume.
-        parts = [r[PART] for r in incoming.select(PART).distinct().collect()]
+        parts = [r[0] for r in incoming.select(part).distinct().collect()]
         if not parts:
             return None
         combined = incoming
@@ -164,15 +190,17 @@ class MergeStore:
             stored = (
                 self.spark.read.schema(self._stored_schema())
                 .parquet(self.data_path)
-                .where(F.col(PART).isin(parts))
+                .where(F.col(part).isin(parts))
             )
             combined = stored.unionByName(incoming)
         aggregates = [fn(F.col(c)).alias(c) for c, fn in self.combine.items()]
+        group = list(dict.fromkeys([*self.key, part]))
         if aggregates:
-            merged = combined.groupBy(*self.key, PART).agg(*aggregates)
+            merged = combined.groupBy(*group).agg(*aggregates)
         else:
-            merged = combined.select(*self.key, PART).distinct()
+            merged = combined.select(*group).distinct()
         tag = f"batch_id={int(batch_id)}" if batch_id is not None else "unnumbered"
         target = f"{self.root}/staging/{tag}/attempt={uuid.uuid4().hex}"
-        merged.select(*[f.name for f in self.schema.fields], PART).write.parquet(target)
+        columns = list(dict.fromkeys([*[f.name for f in self.schema.fields], part]))
+        merged.select(*columns).write.parquet(target)
         return target

@@ -42,7 +42,7 @@ def activity_days_store(spark: SparkSession, root: str) -> MergeStore:
         ]
     )
     return MergeStore(
-        spark, root, schema, ["app", "date", "user_id", "source"], {}, lambda: F.col("date")
+        spark, root, schema, ["app", "date", "user_id", "source"], {}, "date"
     )
 
 

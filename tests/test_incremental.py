@@ -62,7 +62,7 @@ def test_a_crash_after_overwrite_is_not_counted_twice(spark, scratch):
     staged = store._stage(batch, 1)
     spark.read.parquet(staged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("part").parquet(store.data_path)
+    ).partitionBy(store.part_column).parquet(store.data_path)
     assert not store.applied(1)
     store.merge(batch, 1)
     assert store.applied(1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulse.operators import incremental
@@ -74,6 +75,39 @@ def test_report_from_merged_stores_equals_a_full_scan(spark, scratch):
         )
 
 
+def test_profile_store_gives_the_same_report(spark, scratch):
+    feed, messages, labels = inputs(spark, scale_dir("sf0.001"))
+    events = activity_events_union(feed, messages).where(F.col("date") <= F.lit(AS_OF))
+    roots = {name: os.path.join(scratch, name) for name in ("facts", "posts", "profiles")}
+    halves = [F.col("date") < F.lit(dt.date(2024, 4, 1)), F.col("date") >= F.lit(dt.date(2024, 4, 1))]
+    for i, half in enumerate(reversed(halves)):
+        batch = events.where(half)
+        incremental.merge_activity_facts(spark, roots["facts"], batch, i)
+        incremental.merge_post_days(spark, roots["posts"], batch, i)
+        incremental.merge_user_profiles(spark, roots["profiles"], batch, i)
+    stored = report.prepare_from_stores(
+        spark, roots["facts"], roots["posts"], labels, AS_OF, profiles_root=roots["profiles"]
+    )
+    scanned = report.prepare(feed, messages, labels, AS_OF)
+    def sets(df):
+        arrays = ("sources", "recent", "feed_weeks", "message_weeks")
+        return rows_of(df.select("user_id", "reg_date", *[F.array_sort(c).alias(c) for c in arrays]))
+
+    assert sets(stored.profiles(AS_OF, 20)) == sets(scanned.profiles(AS_OF, 20))
+    a = rows_of(report.daily_report(stored, AS_OF, os.path.join(scratch, "a")))
+    b = rows_of(report.daily_report(scanned, AS_OF, os.path.join(scratch, "b")))
+    assert a == b
+    for name in ("new_users", "cohort_retention", "weekly_lifecycle_pivot", "report_kpis"):
+        assert rows_of(read_report(spark, os.path.join(scratch, "a"), name, AS_OF)) == rows_of(
+            read_report(spark, os.path.join(scratch, "b"), name, AS_OF)
+        )
+    with pytest.raises(ValueError, match="after the run date"):
+        report.prepare_from_stores(
+            spark, roots["facts"], roots["posts"], labels, AS_OF - dt.timedelta(days=3),
+            profiles_root=roots["profiles"],
+        )
+
+
 def test_catch_up_publishes_unfinished_dates(spark, scratch):
     location = scale_dir("sf0.001")
     runs = tables.report_runs(spark, tables.table_location(location, "report_runs"))
