@@ -30,8 +30,10 @@ from pulse.operators.comparisons import REPORT_CTES
 from pulse.operators.events import (
     bounded,
     profiles_from_store,
+    profiles_from_timelines,
     user_daily_activity,
     user_profiles,
+    user_timelines,
 )
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
@@ -98,15 +100,29 @@ class ReportInputs:
         self._ready: dict[str, DataFrame] = {}
         self.last_as_of = as_date(last_as_of)
         self.profile_store = profile_store
+        self._timelines: DataFrame | None = None
+
+    def use_timelines(self) -> None:
+        """Serve profiles of every run date from one per-user aggregation.
+
+        Worth it when several run dates share these inputs, as in a backfill:
+        the users are aggregated once, and each date's profiles are a
+        map-only filter of their activity days.
+        """
+        if self.profile_store is None and self._timelines is None:
+            self._timelines = materialize(user_timelines(self.facts, self.last_as_of))
 
     def profiles(self, as_of: dt.date, cohort_days: int) -> DataFrame:
         """Per-user profiles of ``as_of``, checkpointed.
 
         From the profile store when there is one (it then holds exactly the
-        events up to ``as_of``), else aggregated from the facts.
+        events up to ``as_of``), from the shared timelines when a range of
+        dates is run, else aggregated from the facts.
         """
         if self.profile_store is not None:
             rows = profiles_from_store(self.profile_store, self.facts, as_of, cohort_days)
+        elif self._timelines is not None:
+            rows = profiles_from_timelines(self._timelines, as_of, cohort_days)
         else:
             rows = user_profiles(bounded(self.facts, None, as_of), as_of, cohort_days)
         return materialize(rows)
@@ -353,6 +369,8 @@ def report_backfill(
     """
     dates = run_dates(from_date, to_date)
     inputs = prepare(feed, messages, labels, dates[-1])
+    if len(dates) > 1:
+        inputs.use_timelines()
     for day in dates:
         daily_report(inputs, day, root)
     kpis = read_report(feed.sparkSession, root, "report_kpis")
@@ -399,6 +417,8 @@ def report_catch_up(
     dates = sorted(row.as_of for row in pending.select("as_of").collect())
     if dates:
         inputs = prepare(feed, messages, labels, dates[-1])
+        if len(dates) > 1:
+            inputs.use_timelines()
         for day in dates:
             daily_report(inputs, day, root)
     return pending

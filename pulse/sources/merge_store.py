@@ -12,13 +12,14 @@ touches:
    key and write the result to ``root/staging/batch_id=N/attempt=...``.
 3. Overwrite the touched partitions of ``root/data`` from that staging copy
    (dynamic partition overwrite: untouched partitions stay as they are).
-4. Record the batch id in the ledger.
+4. Record the batch id in the ledger, as a new attempt folder.
 
 A job that dies in step 2 leaves an incomplete attempt that is never read;
 one that dies in step 3 or before step 4 leaves a complete staging copy, and
 the rerun of the same batch id repeats step 3 from it instead of combining
-the batch a second time.  Staging copies are kept for audit and are not
-removed by the store.
+the batch a second time.  Every write other than step 3 goes to a new
+folder, so the store never replaces files of an earlier run; staging copies
+and ledger entries are kept for audit.
 
 Combining functions that are idempotent (``min``, ``max``, set union or
 plain de-duplication) may also merge without batch ids, in which case any
@@ -94,8 +95,15 @@ class MergeStore:
     def _ledger_entry(self, batch_id: int) -> str:
         return f"{self.root}/batches/batch_id={int(batch_id)}"
 
+    def _complete(self, base: str) -> str | None:
+        """The first attempt folder below ``base`` whose write finished."""
+        for attempt in sorted(child_dirs(self.spark, base)):
+            if path_exists(self.spark, f"{attempt}/_SUCCESS"):
+                return attempt
+        return None
+
     def applied(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self._ledger_entry(batch_id)}/_SUCCESS")
+        return self._complete(self._ledger_entry(batch_id)) is not None
 
     def read(self) -> DataFrame:
         """The current rows, without the partition column."""
@@ -126,11 +134,7 @@ class MergeStore:
         return T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])
 
     def _complete_staging(self, batch_id: int) -> str | None:
-        base = f"{self.root}/staging/batch_id={int(batch_id)}"
-        for attempt in sorted(child_dirs(self.spark, base)):
-            if path_exists(self.spark, f"{attempt}/_SUCCESS"):
-                return attempt
-        return None
+        return self._complete(f"{self.root}/staging/batch_id={int(batch_id)}")
 
     def merge(
         self, rows: DataFrame, batch_id: int | None = None, last_day: str | None = None
@@ -157,9 +161,8 @@ class MergeStore:
             )
         if batch_id is not None:
             latest = rows.agg(F.max(last_day)).first()[0] if last_day else None
-            self.spark.createDataFrame(
-                [(int(batch_id), latest)], "batch_id long, last_day date"
-            ).write.mode("overwrite").parquet(self._ledger_entry(batch_id))
+            entry = f"{self._ledger_entry(batch_id)}/attempt={uuid.uuid4().hex}"
+            self.spark.createDataFrame([(latest,)], "last_day date").write.parquet(entry)
 
     def merged_through(self):
         """The latest event day of any merged batch, or ``None``."""
@@ -167,7 +170,8 @@ class MergeStore:
         if not path_exists(self.spark, ledger):
             return None
         return (
-            self.spark.read.schema("batch_id long, last_day date")
+            self.spark.read.schema("last_day date")
+            .option("recursiveFileLookup", "true")
             .parquet(ledger)
             .agg(F.max("last_day"))
             .first()[0]
