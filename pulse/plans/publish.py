@@ -14,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulse.functions.dates import as_date
 from pulse.functions.sqltext import with_ctes
@@ -33,12 +34,24 @@ def publish_table(df: DataFrame, root: str, name: str, as_of: dt.date) -> str:
 
 
 def read_report(
-    spark: SparkSession, root: str, name: str, as_of: dt.date | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    as_of: dt.date | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """A published table, for one run date or all of them, with its ``as_of`` column."""
+    """A published table, for one run date or all of them, with its ``as_of`` column.
+
+    With the table's ``schema`` (without ``as_of``) the files' footers are
+    not read to discover it.
+    """
     base = f"{root.rstrip('/')}/{name}"
     path = partition_path(root, name, as_of) if as_of is not None else base
-    df = spark.read.option("basePath", base).parquet(path)
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        fields = [f for f in schema.fields if f.name != "as_of"]
+        reader = reader.schema(T.StructType([*fields, T.StructField("as_of", T.DateType())]))
+    df = reader.parquet(path)
     return df.withColumn("as_of", F.col("as_of").cast("date"))
 
 

@@ -222,7 +222,8 @@ class Publisher:
         if self.root is None or name not in self.names:
             return df
         publish_table(df, self.root, name, self.as_of)
-        return read_report(df.sparkSession, self.root, name, self.as_of).select(*df.columns)
+        stored = read_report(df.sparkSession, self.root, name, self.as_of, df.schema)
+        return stored.select(*df.columns)
 
 
 def audience_tables(

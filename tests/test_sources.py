@@ -60,3 +60,16 @@ def test_jdbc_reads_split_by_day():
     assert clauses[0] == (
         "time >= TIMESTAMP '2024-05-01 00:00:00' AND time < TIMESTAMP '2024-05-02 00:00:00'"
     )
+
+
+def test_default_run_date_is_the_day_after_the_latest_event(spark):
+    from pulse.plans import jobs
+    from tests.compare import duck
+    from tests.conftest import scale_dir
+
+    location = scale_dir("sf0.001")
+    latest = duck(location).sql(
+        "SELECT CAST(max(time) AS DATE) FROM (SELECT time FROM feed_actions "
+        "UNION ALL SELECT time FROM message_actions)"
+    ).fetchall()[0][0]
+    assert jobs.latest_run_date(*jobs.event_tables(spark, location)) == latest + dt.timedelta(days=1)
