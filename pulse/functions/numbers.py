@@ -1,8 +1,8 @@
 """Rounding and ratios used by every reported figure.
 
-Figures are rounded half to even, like NumPy and like floating-point rounding
-in the upstream reports.  Spark's ``round`` rounds half up on the decimal
-expansion and so differs on ties; ``rint`` on the scaled value does not.
+Figures are rounded half to even, as NumPy rounds floating-point values.
+Spark's ``round`` rounds half up on the decimal expansion and so differs on
+ties; ``rint`` on the scaled value does not.
 Adding ``0.0`` turns a ``-0.0`` result into ``0.0``.
 """
 

@@ -52,7 +52,7 @@ def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, allow_e
     names = con.sql(sql).columns
     assert list(df.columns) == list(names), (df.columns, names)
     if not allow_empty:
-        assert want, "the reference result is empty"
+        assert want, "the SQL result is empty"
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)

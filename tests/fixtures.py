@@ -1,4 +1,4 @@
-"""Small hand-built event tables for edge-case tests."""
+"""Small hand-built event tables for edge-case tests; every row is made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Week-over-week arithmetic and digest text on the sample report's counts."""
+"""Week-over-week arithmetic and digest text on the counts of one sample week (05-05 against 04-28)."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ def events(spark, feed, messages=()):
     return activity_events_union(feed_frame(spark, list(feed)), message_frame(spark, list(messages)))
 
 
+# Made-up events for the tests.
 BATCH_1 = [(1, 10, "view", "2024-05-01 10:00:00", "ads"), (2, 10, "like", "2024-05-02 10:00:00", "ads")]
 BATCH_2 = [(1, 11, "view", "2024-05-02 11:00:00", "ads"), (3, 10, "view", "2024-04-30 09:00:00", None)]
 

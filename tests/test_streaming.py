@@ -11,6 +11,7 @@ from pulse.streaming.sources import event_stream
 from tests.compare import rows_of
 from tests.fixtures import feed_frame, message_frame
 
+# Made-up events for the tests, delivered in three files.
 FEED = [
     [(1, 10, "view", "2024-05-01 10:00:00", "ads"), (2, 10, "like", "2024-05-01 11:00:00", "organic")],
     [(1, 10, "view", "2024-05-02 10:00:00", "ads"), (1, 10, "view", "2024-05-02 10:00:00", "ads")],
