@@ -11,6 +11,7 @@ pass, and a missing day simply yields null.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +34,20 @@ def _pick(points: Column, field: str, match) -> Column:
     return F.array_max(F.transform(F.filter(points, match), lambda p: p[field]))
 
 
-def dau_week_over_week(dau: DataFrame) -> DataFrame:
+def dau_week_over_week(dau: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each app's DAU on the latest day against a week earlier, with the change.
 
     No rows if ``dau`` is empty; otherwise one row per app, with nulls where
-    the app has no value on a day.  ``change_pct`` has one decimal.
+    the app has no value on a day.  ``change_pct`` has one decimal.  With
+    ``by`` (such as ``["as_of"]``) each group is compared on its own.
     """
-    summary = dau.agg(
+    by = list(by)
+    summary = dau.groupBy(*by).agg(
         F.max("date").alias("last_day"),
         F.collect_list(F.struct("date", "app", "users")).alias("points"),
     ).where(F.col("last_day").isNotNull())
     rows = summary.select(
+        *by,
         F.explode(F.array(*[F.lit(a) for a in APPS])).alias("app"),
         "last_day",
         F.date_sub("last_day", 7).alias("week_ago"),
@@ -53,6 +57,7 @@ def dau_week_over_week(dau: DataFrame) -> DataFrame:
     users = _pick(F.col("points"), "users", lambda p: (p["date"] == last_day) & (p["app"] == app))
     before = _pick(F.col("points"), "users", lambda p: (p["date"] == week_ago) & (p["app"] == app))
     return rows.select(
+        *by,
         "app",
         "last_day",
         "week_ago",
@@ -62,25 +67,32 @@ def dau_week_over_week(dau: DataFrame) -> DataFrame:
     )
 
 
-def new_users_week_over_week(new_users: DataFrame, dau: DataFrame) -> DataFrame:
+def new_users_week_over_week(
+    new_users: DataFrame, dau: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """New users of the last seven report days against the seven days before.
 
     ``last_day`` is the latest date of ``dau``.  The periods are closed date
     ranges, summed over all sources; an empty range sums to 0.  No row if
-    ``dau`` is empty.  ``change_pct`` has two decimals.
+    ``dau`` is empty.  ``change_pct`` has two decimals.  With ``by`` each
+    group is compared on its own.
     """
+    by = list(by)
     anchors = dau.select(
+        *by,
         F.col("date").alias("date"),
         F.lit(None).cast("date").alias("reg_date"),
         F.lit(None).cast("long").alias("new_users"),
     )
     counts = new_users.select(
+        *by,
         F.lit(None).cast("date").alias("date"),
         F.col("reg_date"),
         F.col("new_users").cast("long").alias("new_users"),
     )
     summary = (
         anchors.unionByName(counts)
+        .groupBy(*by)
         .agg(
             F.max("date").alias("last_day"),
             F.collect_list(
@@ -98,6 +110,7 @@ def new_users_week_over_week(new_users: DataFrame, dau: DataFrame) -> DataFrame:
 
     current, previous = period_sum(6, 0), period_sum(13, 7)
     return summary.select(
+        *by,
         F.date_sub(last_day, 6).alias("current_from"),
         last_day.alias("current_to"),
         F.date_sub(last_day, 13).alias("previous_from"),
@@ -108,20 +121,26 @@ def new_users_week_over_week(new_users: DataFrame, dau: DataFrame) -> DataFrame:
     )
 
 
-def actions_week_over_week(actions: DataFrame, per_user: DataFrame) -> DataFrame:
+def actions_week_over_week(
+    actions: DataFrame, per_user: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Likes, views and messages on the latest day against a week earlier.
 
     ``last_day`` is the latest date of ``actions``.  Totals come from
     ``actions``, per-user rates from ``per_user`` rounded to one decimal;
     ``change_pct`` compares the totals.  No rows if ``actions`` is empty.
+    With ``by`` each group is compared on its own.
     """
+    by = list(by)
     totals = actions.select(
+        *by,
         F.col("date"),
         F.col("action"),
         F.col("total_actions").cast("double").alias("value"),
         F.lit("total").alias("kind"),
     )
     rates = per_user.select(
+        *by,
         "date",
         F.explode(
             F.array(
@@ -132,6 +151,7 @@ def actions_week_over_week(actions: DataFrame, per_user: DataFrame) -> DataFrame
             )
         ).alias("r"),
     ).select(
+        *by,
         "date",
         F.col("r.action").alias("action"),
         F.col("r.value").alias("value"),
@@ -139,6 +159,7 @@ def actions_week_over_week(actions: DataFrame, per_user: DataFrame) -> DataFrame
     )
     summary = (
         totals.unionByName(rates)
+        .groupBy(*by)
         .agg(
             F.max(F.when(F.col("kind") == F.lit("total"), F.col("date"))).alias("last_day"),
             F.collect_list(F.struct("date", "action", "value", "kind")).alias("points"),
@@ -146,6 +167,7 @@ def actions_week_over_week(actions: DataFrame, per_user: DataFrame) -> DataFrame
         .where(F.col("last_day").isNotNull())
     )
     rows = summary.select(
+        *by,
         F.explode(F.array(*[F.lit(a) for a in ACTIONS])).alias("action"),
         "last_day",
         F.date_sub("last_day", 7).alias("week_ago"),
@@ -162,6 +184,7 @@ def actions_week_over_week(actions: DataFrame, per_user: DataFrame) -> DataFrame
 
     total, total_before = value("total", last_day), value("total", week_ago)
     return rows.select(
+        *by,
         "action",
         "last_day",
         "week_ago",
@@ -178,15 +201,16 @@ def report_kpis(
     new_users_wow: DataFrame,
     checkpoints: DataFrame,
     actions_wow: DataFrame,
-    as_of: dt.date,
+    as_of: dt.date | None,
 ) -> DataFrame:
     """The day's headline figures as one long table of doubles.
 
     One row per row of each comparison: ``dau`` per app, ``new_users`` for
     ``'all'``, ``retention_pct`` per checkpoint day, and ``actions`` and
-    ``actions_per_user`` per action.  Nulls stay null.
+    ``actions_per_user`` per action.  Nulls stay null.  With ``as_of=None``
+    the inputs carry their own ``as_of`` column, one group per run date.
     """
-    day = F.lit(as_date(as_of))
+    day = F.lit(as_date(as_of)) if as_of is not None else F.col("as_of")
 
     def rows(df: DataFrame, metric: str, dimension: Column, current, previous, change) -> DataFrame:
         return df.select(

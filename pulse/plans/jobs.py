@@ -28,7 +28,7 @@ from pulse.operators import (
     retention,
 )
 from pulse.operators.events import user_profiles
-from pulse.plans import digests, report
+from pulse.plans import digests, history, report
 from pulse.plans.publish import write_report
 from pulse.sources import tables
 
@@ -312,6 +312,13 @@ def report_backfill(
     )
 
 
+def report_kpis_history(spark: SparkSession, location: str, from_date=None, to_date=None) -> DataFrame:
+    """KPI rows of a range of run dates from one plan, by default the week ending the day after the data."""
+    feed, messages, last = _setup(spark, location, to_date)
+    first = as_date(from_date) if from_date is not None else last - dt.timedelta(days=6)
+    return history.kpi_history(feed, messages, first, last)
+
+
 def report_catch_up(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     feed, messages = event_tables(spark, location)
     runs = tables.report_runs(spark, tables.table_location(location, "report_runs"))

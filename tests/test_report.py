@@ -138,3 +138,17 @@ def test_catch_up_publishes_unfinished_dates(spark, scratch):
     report.report_catch_up(runs, feed, messages, labels, scratch)
     published = {r.as_of for r in read_report(spark, scratch, "report_kpis").select("as_of").distinct().collect()}
     assert published == set(reasons)
+
+
+def test_kpi_history_equals_each_date_on_its_own(spark):
+    from pulse.functions.sqltext import render
+    from pulse.operators.comparisons import REPORT_KPIS_SQL
+    from pulse.plans import history
+    from tests.compare import assert_same, duck
+
+    location = scale_dir("sf0.001")
+    feed, messages, _ = inputs(spark, location)
+    first, last = dt.date(2024, 4, 27), dt.date(2024, 5, 9)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    sql = "\nUNION ALL\n".join(f"SELECT * FROM ({render(REPORT_KPIS_SQL, d)}) AS k{i}" for i, d in enumerate(days))
+    assert_same(history.kpi_history(feed, messages, first, last), duck(location), sql)
