@@ -54,3 +54,14 @@ def test_no_python_evaluation(spark):
     for df in frames:
         text = plan(df)
         assert "PythonUDF" not in text and "EvalPython" not in text and "ArrowEval" not in text
+
+
+def test_kpi_history_aggregates_users_once(spark):
+    from pulse.plans import history
+
+    feed, messages = tables(spark)
+    text = plan(history.kpi_history(feed, messages, dt.date(2024, 5, 1), dt.date(2024, 5, 13)))
+    user_exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    # The per-user aggregate is checkpointed once, so the plan reads it without a user shuffle.
+    assert len(user_exchanges) <= 1
+    assert "EvalPython" not in text and "CartesianProduct" not in text
