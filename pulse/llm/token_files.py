@@ -37,9 +37,10 @@ END_ID = 1
 #: Stands for a null id in the file of ids.
 NO_ID = -(1 << 63)
 #: Characters that are encoded at once.
-BATCH_CHARACTERS = 1 << 22
+BATCH_CHARACTERS = 1 << 20
 #: Words whose ids a task keeps at most.
-WORDS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 18
+_WORDS_AT_ONCE = 4096
 _MANIFEST = "file string, documents long, tokens long, width int"
 
 
@@ -100,6 +101,8 @@ def _write_part(
     words_apart: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Write the files of one part and return its line of the manifest, if it has rows."""
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -146,7 +149,9 @@ def _encode_words(tokenizer, texts: list[bytes], width: int, known: dict) -> Ite
     if len(known) > WORDS_KEPT:
         known.clear()
     new = list(set().union(*words).difference(known))
-    known.update(zip(new, _encode_texts(tokenizer, new, width, known), strict=True))
+    for at in range(0, len(new), _WORDS_AT_ONCE):
+        part = new[at : at + _WORDS_AT_ONCE]
+        known.update(zip(part, _encode_texts(tokenizer, part, width, known), strict=True))
     return (b"".join(map(known.__getitem__, of_text)) for of_text in words)
 
 

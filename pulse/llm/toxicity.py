@@ -41,17 +41,20 @@ LEARNING_RATE = 0.05
 DECAY = 1e-4
 #: Scale of the averages, which are small where few of a text's words tell anything.
 GAIN = 100.0
-_WORDS_REMEMBERED = 1 << 19
+_WORDS_REMEMBERED = 1 << 18
 
 
 def features(word: str) -> list[int]:
     """Buckets of a word's character n-grams, its ends marked, and of the whole word."""
-    marked = f"<{word}>"
-    parts = [
-        marked[i : i + size] for size in NGRAM_SIZES for i in range(len(marked) - size + 1)
+    marked = f"<{word}>".encode("utf-32-le", "surrogatepass")
+    length = len(marked)
+    found = [
+        zlib.crc32(marked[at : at + 4 * size]) % BUCKETS
+        for size in NGRAM_SIZES
+        for at in range(0, length - 4 * size + 1, 4)
     ]
-    parts.append(f"={word}")
-    return [zlib.crc32(part.encode("utf-8", "surrogatepass")) % BUCKETS for part in parts]
+    found.append(zlib.crc32(marked, 1) % BUCKETS)
+    return found
 
 
 @dataclass(frozen=True)
@@ -76,12 +79,14 @@ class WordScores(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights = weights
+        used = np.flatnonzero(weights)
+        self.weights = dict(zip(used.tolist(), weights[used].tolist(), strict=True))
 
     def __missing__(self, word: str) -> float:
         if len(self) >= _WORDS_REMEMBERED:
             self.clear()
-        score = self[word] = float(self.weights[features(word)].mean())
+        found, weights = features(word), self.weights
+        score = self[word] = sum([weights[f] for f in found if f in weights]) / len(found)
         return score
 
 
