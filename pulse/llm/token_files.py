@@ -38,9 +38,11 @@ END_ID = 1
 NO_ID = -(1 << 63)
 #: Characters that are encoded at once.
 BATCH_CHARACTERS = 1 << 20
-#: Words whose ids a task keeps at most.
-WORDS_KEPT = 1 << 18
+#: Words whose ids a worker process keeps at most.
+WORDS_KEPT = 1 << 19
 _WORDS_AT_ONCE = 4096
+#: Ids of words that this process has encoded, by tokenizer.
+_KNOWN: dict[tuple[str, int], dict[bytes, bytes]] = {}
 _MANIFEST = "file string, documents long, tokens long, width int"
 
 
@@ -109,7 +111,7 @@ def _write_part(
     width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     encode = _encode_words if words_apart else _encode_texts
     end = end_id.to_bytes(width, "little")
-    known: dict[bytes, bytes] = {}
+    known = _KNOWN.setdefault((tokenizer_file, width), {})
     files, path = open_folder(folder)
     name = f"part-{uuid.uuid4().hex}"
     sizes, ids = [], []
