@@ -202,9 +202,14 @@ def actions_week_over_week(spark: SparkSession, location: str, as_of=None) -> Da
     )
 
 
-def _report_tables(spark: SparkSession, location: str, as_of, halves=("audience", "activity")):
-    """Report tables of the run date from one shared roll-up, without publishing."""
-    inputs, day = _inputs(spark, location, as_of)
+def _report_tables(
+    spark: SparkSession, location: str, as_of, halves=("audience", "activity"), charts: bool = False
+):
+    """Report tables of the run date from one shared roll-up, without publishing.
+
+    The labels are only opened for ``charts``.
+    """
+    inputs, day = _inputs(spark, location, as_of, charts)
     keep = report.Publisher(None, day, ())
     tables: dict[str, DataFrame] = {}
     if "audience" in halves:
@@ -234,16 +239,18 @@ def audience_digest(spark: SparkSession, location: str, as_of=None) -> DataFrame
 
 
 def activity_digest(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    t, _ = _report_tables(spark, location, as_of, ("activity",))
-    return digests.activity_digest(t["actions_week_over_week"])
+    """The activity digest; it reads the events of the report window only."""
+    return digests.activity_digest(actions_week_over_week(spark, location, as_of))
 
 
 def audience_chart_series(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return _report_tables(spark, location, as_of, ("audience",))[0]["audience_chart_series"]
+    t, _ = _report_tables(spark, location, as_of, ("audience",), charts=True)
+    return t["audience_chart_series"]
 
 
 def activity_chart_series(spark: SparkSession, location: str, as_of=None) -> DataFrame:
-    return _report_tables(spark, location, as_of, ("activity",))[0]["activity_chart_series"]
+    t, _ = _report_tables(spark, location, as_of, ("activity",), charts=True)
+    return t["activity_chart_series"]
 
 
 # Publishing jobs ---------------------------------------------------------
@@ -266,9 +273,10 @@ def write_report_tables(
     )
 
 
-def _inputs(spark: SparkSession, location: str, as_of):
+def _inputs(spark: SparkSession, location: str, as_of, charts: bool = True):
     feed, messages, day = _setup(spark, location, as_of)
-    return report.prepare(feed, messages, label_table(spark, location), day), day
+    labels = label_table(spark, location) if charts else None
+    return report.prepare(feed, messages, labels, day), day
 
 
 def daily_report(

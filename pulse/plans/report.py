@@ -142,20 +142,27 @@ class ReportInputs:
     def post_days(self) -> DataFrame:
         return self._get("post_days")
 
+    @property
+    def has_labels(self) -> bool:
+        return self._sources["labels"] is not None
+
     @property
     def labels(self) -> DataFrame:
         return self._get("labels")
 
 
 def prepare(
-    feed: DataFrame, messages: DataFrame, labels: DataFrame, last_as_of: dt.date
+    feed: DataFrame, messages: DataFrame, labels: DataFrame | None, last_as_of: dt.date
 ) -> ReportInputs:
-    """Roll the events up once for every run date up to ``last_as_of``."""
+    """Roll the events up once for every run date up to ``last_as_of``.
+
+    Without ``labels`` the chart series can't be made; every other table can.
+    """
     last_as_of = as_date(last_as_of)
     return ReportInputs(
         lambda: user_daily_activity(feed, messages, last_as_of),
         lambda: activity.post_days(feed, last_as_of - dt.timedelta(days=1)).distinct(),
-        lambda: current_report_labels(labels),
+        None if labels is None else lambda: current_report_labels(labels),
         last_as_of,
     )
 
@@ -256,11 +263,12 @@ def audience_tables(
         "dau_week_over_week": comparisons.dau_week_over_week(dau),
         "new_users_week_over_week": comparisons.new_users_week_over_week(new, dau),
         "retention_checkpoints": retention.retention_checkpoints(curve),
-        "audience_chart_series": charts.audience_chart_series(dau, new, pivot, inputs.labels),
     }
     for name in ("dau_week_over_week", "new_users_week_over_week", "retention_checkpoints"):
         tables[name] = keep(name, tables[name])
-    tables["audience_chart_series"] = keep("audience_chart_series", tables["audience_chart_series"])
+    if inputs.has_labels:
+        series = charts.audience_chart_series(dau, new, pivot, inputs.labels)
+        tables["audience_chart_series"] = keep("audience_chart_series", series)
     return tables
 
 
@@ -285,10 +293,9 @@ def activity_tables(
             "actions_week_over_week", comparisons.actions_week_over_week(actions, per_user)
         ),
     }
-    tables["activity_chart_series"] = keep(
-        "activity_chart_series",
-        charts.activity_chart_series(actions, per_user, pivot, inputs.labels),
-    )
+    if inputs.has_labels:
+        series = charts.activity_chart_series(actions, per_user, pivot, inputs.labels)
+        tables["activity_chart_series"] = keep("activity_chart_series", series)
     return tables
 
 
