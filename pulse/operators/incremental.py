@@ -5,8 +5,8 @@ Each function merges one batch of app-tagged events (the shape of
 has a reader that returns the metric over everything merged so far.  Every
 merge first reduces the batch to the store's key, so what is merged is a
 compact aggregate, and it rewrites only the partitions that the batch
-touches.  A batch id makes a replay of the same batch a no-op, and late rows
-simply update their own, older keys.
+touches.  A batch is known by its id and its source, and replaying it is a no-op;
+late rows simply update their own, older keys.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 
 from pulse.functions.dates import week_start
 from pulse.operators.events import FEED, MESSAGE
-from pulse.sources.merge_store import MergeStore, hash_bucket
+from pulse.sources.merge_store import MergeStore
 
-#: Hash buckets of stores keyed by user or post.
+#: Hash buckets of stores keyed by user or post.  The next merge deals a store anew if it changes.
 KEY_BUCKETS = 16
 
 
@@ -40,14 +40,16 @@ def daily_actions_store(spark: SparkSession, root: str) -> MergeStore:
     )
 
 
-def merge_daily_actions(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_daily_actions(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     """Add a batch's event counts per day and action to the stored totals."""
     counts = (
         events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("date", "action")
         .agg(F.count(F.lit(1)).alias("total_actions"))
     )
-    daily_actions_store(spark, root).merge(counts, batch_id)
+    daily_actions_store(spark, root).merge(counts, batch_id, source=source)
 
 
 def daily_actions_table(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +68,7 @@ def user_days_store(spark: SparkSession, root: str) -> MergeStore:
 
 
 def merge_daily_active_users(
-    spark: SparkSession, root: str, events: DataFrame, batch_id: int
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
 ) -> None:
     """Add a batch's distinct user-days per app to the stored user-days."""
     days = (
@@ -74,7 +76,7 @@ def merge_daily_active_users(
         .select("app", "date", "user_id")
         .distinct()
     )
-    user_days_store(spark, root).merge(days, batch_id)
+    user_days_store(spark, root).merge(days, batch_id, source=source)
 
 
 def daily_active_users_table(spark: SparkSession, root: str) -> DataFrame:
@@ -97,18 +99,21 @@ def reg_dates_store(spark: SparkSession, root: str) -> MergeStore:
         schema,
         ["user_id"],
         {"reg_date": F.min},
-        lambda: hash_bucket(["user_id"], KEY_BUCKETS),
+        ["user_id"],
+        KEY_BUCKETS,
     )
 
 
-def merge_user_reg_dates(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_user_reg_dates(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     """Lower each user's stored first day to the earliest day of the batch."""
     firsts = (
         events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.min("date").alias("reg_date"))
     )
-    reg_dates_store(spark, root).merge(firsts, batch_id)
+    reg_dates_store(spark, root).merge(firsts, batch_id, source=source)
 
 
 def user_reg_dates_table(spark: SparkSession, root: str) -> DataFrame:
@@ -125,12 +130,13 @@ def post_first_dates_store(spark: SparkSession, root: str) -> MergeStore:
         schema,
         ["post_id"],
         {"first_date": F.min},
-        lambda: hash_bucket(["post_id"], KEY_BUCKETS),
+        ["post_id"],
+        KEY_BUCKETS,
     )
 
 
 def merge_post_first_dates(
-    spark: SparkSession, root: str, events: DataFrame, batch_id: int
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
 ) -> None:
     """Lower each post's stored first day to the earliest feed day of the batch."""
     firsts = (
@@ -142,7 +148,7 @@ def merge_post_first_dates(
         .groupBy("post_id")
         .agg(F.min("date").alias("first_date"))
     )
-    post_first_dates_store(spark, root).merge(firsts, batch_id)
+    post_first_dates_store(spark, root).merge(firsts, batch_id, source=source)
 
 
 def post_first_dates_table(spark: SparkSession, root: str) -> DataFrame:
@@ -163,12 +169,13 @@ def active_weeks_store(spark: SparkSession, root: str) -> MergeStore:
         schema,
         ["app", "user_id"],
         {"weeks": _sorted_union},
-        lambda: hash_bucket(["user_id"], KEY_BUCKETS),
+        ["user_id"],
+        KEY_BUCKETS,
     )
 
 
 def merge_user_active_weeks(
-    spark: SparkSession, root: str, events: DataFrame, batch_id: int
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
 ) -> None:
     """Add a batch's active Mondays per app and user to the stored week sets."""
     weeks = (
@@ -180,7 +187,7 @@ def merge_user_active_weeks(
         .groupBy("app", "user_id")
         .agg(F.array_sort(F.collect_set(week_start(F.col("date")))).alias("weeks"))
     )
-    active_weeks_store(spark, root).merge(weeks, batch_id)
+    active_weeks_store(spark, root).merge(weeks, batch_id, source=source)
 
 
 def user_active_weeks_table(spark: SparkSession, root: str) -> DataFrame:
@@ -209,14 +216,16 @@ def activity_facts_store(spark: SparkSession, root: str) -> MergeStore:
     )
 
 
-def merge_activity_facts(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_activity_facts(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     """Add a batch's events to the stored daily facts; late rows update their own day."""
     facts = (
         events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("app", "date", "user_id", "source", "action")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    activity_facts_store(spark, root).merge(facts, batch_id)
+    activity_facts_store(spark, root).merge(facts, batch_id, source=source)
 
 
 def post_days_store(spark: SparkSession, root: str) -> MergeStore:
@@ -227,7 +236,9 @@ def post_days_store(spark: SparkSession, root: str) -> MergeStore:
     return MergeStore(spark, root, schema, ["post_id", "date"], {}, "date")
 
 
-def merge_post_days(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_post_days(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     """Add a batch's distinct post days of the feed to the store."""
     rows = (
         events.where(
@@ -236,7 +247,7 @@ def merge_post_days(spark: SparkSession, root: str, events: DataFrame, batch_id:
         .select("post_id", "date")
         .distinct()
     )
-    post_days_store(spark, root).merge(rows, batch_id)
+    post_days_store(spark, root).merge(rows, batch_id, source=source)
 
 
 def user_profile_store(spark: SparkSession, root: str) -> MergeStore:
@@ -265,11 +276,14 @@ def user_profile_store(spark: SparkSession, root: str) -> MergeStore:
             "message_weeks": _sorted_union,
             "last_date": F.max,
         },
-        lambda: hash_bucket(["user_id"], KEY_BUCKETS),
+        ["user_id"],
+        KEY_BUCKETS,
     )
 
 
-def merge_user_profiles(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_user_profiles(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     """Fold a batch's events into each user's stored profile.
 
     Every combined value is a minimum, maximum or set union, so the order
@@ -291,4 +305,4 @@ def merge_user_profiles(spark: SparkSession, root: str, events: DataFrame, batch
             F.max("date").alias("last_date"),
         )
     )
-    user_profile_store(spark, root).merge(profiles, batch_id, last_day="last_date")
+    user_profile_store(spark, root).merge(profiles, batch_id, source=source, last_day="last_date")

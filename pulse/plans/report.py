@@ -115,11 +115,11 @@ class ReportInputs:
     def profiles(self, as_of: dt.date, cohort_days: int) -> DataFrame:
         """Per-user profiles of ``as_of``, checkpointed.
 
-        From the profile store when there is one (it then holds exactly the
-        events up to ``as_of``), from the shared timelines when a range of
-        dates is run, else aggregated from the facts.
+        From the profile store when there is one and ``as_of`` is the last run
+        date, up to which its events reach; from the shared timelines when a
+        range of dates is run; else aggregated from the facts.
         """
-        if self.profile_store is not None:
+        if self.profile_store is not None and as_date(as_of) == self.last_as_of:
             rows = profiles_from_store(self.profile_store, self.facts, as_of, cohort_days)
         elif self._timelines is not None:
             rows = profiles_from_timelines(self._timelines, as_of, cohort_days)
@@ -182,20 +182,17 @@ def prepare_from_stores(
     kept current by merging only new batches, and the report reads the
     day partitions up to the run date, pruned at the scan.  With
     ``profiles_root`` the per-user profiles come from the merged profile
-    store too, so a run reads only the users and the last weeks of facts;
-    the store must then hold no event after the run date, which is checked
-    against its ledger.
+    store too, so a run reads only the users and the last weeks of facts.
+    Profiles can't be turned back: if the store already holds events after
+    the run date, they are built from the daily facts up to that date.
     """
     last_as_of = as_date(last_as_of)
     profile_store = None
     if profiles_root is not None:
         store = incremental.user_profile_store(spark, profiles_root)
         reach = store.merged_through()
-        if reach is not None and reach > last_as_of:
-            raise ValueError(
-                f"the profile store holds events up to {reach}, after the run date {last_as_of}"
-            )
-        profile_store = store.read().drop("last_date")
+        if reach is None or reach <= last_as_of:
+            profile_store = store.read().drop("last_date")
     return ReportInputs(
         lambda: incremental.activity_facts_store(spark, facts_root).read_parts(
             last=last_as_of.isoformat()

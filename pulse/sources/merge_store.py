@@ -1,48 +1,50 @@
 """Keyed Parquet tables kept current by merging batches into them.
 
-A store at ``root`` holds its rows in ``root/data``, partitioned either by
-one of its own columns (the event day, so that day filters prune whole
-folders at the scan) or by a derived column ``part``, a hash bucket of the
-key.  Merging a batch rewrites only the partitions the batch
-touches:
-
-1. If the ledger ``root/batches`` already records the batch id, stop: a
-   replayed batch is a no-op.
-2. Combine the stored rows of the touched partitions with the batch rows by
-   key and write the result to ``root/staging/batch_id=N/attempt=...``.
-3. Overwrite the touched partitions of ``root/data`` from that staging copy
-   (dynamic partition overwrite: untouched partitions stay as they are).
-4. Record the batch id in the ledger, as a new attempt folder.
-
-A job that dies in step 2 leaves an incomplete attempt that is never read;
-one that dies in step 3 or before step 4 leaves a complete staging copy, and
-the rerun of the same batch id repeats step 3 from it instead of combining
-the batch a second time.  Every write other than step 3 goes to a new
-folder, so the store never replaces files of an earlier run; staging copies
-and ledger entries are kept for audit.
-
-Combining functions that are idempotent (``min``, ``max``, set union or
-plain de-duplication) may also merge without batch ids, in which case any
-replay is harmless by construction.
+A store at ``root`` is a set of partitions, by event day or by a hash of the key.  A merge
+writes the partitions that its batch touches to a new folder under ``root/data``.  It then
+commits them with one file, ``root/commits/<version>.json``, which names the folder of every
+current partition, the batches merged so far and the number of hash buckets.  The file gets
+its name by a rename that fails if the name is taken, so:
+
+- readers see the store before or after a merge, never half of one;
+- a merge that stops before its commit leaves a folder that nobody reads, and its retry
+  starts from what is stored by then;
+- of two merges at once, the second finds its version taken and starts again.
+
+A batch is known by its source and its number, and merges once however often it is sent.
+Folders and commits are removed ``KEEP_VERSIONS`` merges after the one that replaced them, if
+the same process made them.  What earlier processes left behind stays.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART = "part"
+#: Partition of rows without a day.
+NO_DAY = "none"
+#: Further merges during which a replaced partition can still be read.
+KEEP_VERSIONS = 5
+
+#: Paths this process made, and those of them that a version has replaced, by store.
+_made: set[str] = set()
+_replaced: dict[str, list[tuple[int, str]]] = defaultdict(list)
 
 
 def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hadoop_path
+    return fs, fs.makeQualified(hadoop_path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -50,25 +52,79 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, none if it does not exist."""
     fs, hadoop_path = _fs_path(spark, path)
     if not fs.exists(hadoop_path):
         return []
-    return [str(s.getPath()) for s in fs.listStatus(hadoop_path) if s.isDirectory()]
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hadoop_path = _fs_path(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with its whole text at once; false if the path is taken."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _fs_path(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.NONE
+    files = hadoop.FileContext.getFileContext(draft.toUri(), context._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, _fs_path(spark, path)[1], options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+@dataclass
+class Commit:
+    """A version of a store.
+
+    ``parts`` has the folder of each partition, ``batches`` the merged numbers of each
+    source as closed ranges, and ``last_day`` the latest event day.
+    """
+
+    version: int = 0
+    buckets: int | None = None
+    parts: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, list[list[int]]] = field(default_factory=dict)
+    last_day: str | None = None
 
+    def holds(self, source: str, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self.batches.get(source, []))
 
-def hash_bucket(columns: Sequence[str], buckets: int) -> Column:
-    """A stable bucket number in ``[0, buckets)`` for partitioning by key."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+    def batches_with(self, source: str, batch_id: int) -> dict[str, list[list[int]]]:
+        ranges: list[list[int]] = []
+        for first, last in sorted([*self.batches.get(source, []), [batch_id, batch_id]]):
+            if ranges and first <= ranges[-1][1] + 1:
+                ranges[-1] = [ranges[-1][0], max(last, ranges[-1][1])]
+            else:
+                ranges.append([first, last])
+        return {**self.batches, source: ranges}
 
 
 class MergeStore:
     """A Parquet table of ``schema`` keyed by ``key`` and merged batch by batch.
 
-    ``combine`` maps each value column to the aggregate that merges its
-    stored and incoming values, for example ``{"total": F.sum}``;
-    ``partition`` is the name of a key column to partition by, or a
-    function computing the derived ``part`` column from a row.
+    ``combine`` maps each value column to the aggregate that merges its stored and incoming
+    values, for example ``{"total": F.sum}``.  ``partition`` is a date column of the key, or
+    a list of key columns whose hash deals the rows into ``buckets``.  A store opened with
+    another number of buckets is dealt anew, as a whole, by its next merge.
     """
 
     def __init__(
@@ -78,7 +134,8 @@ class MergeStore:
         schema: T.StructType,
         key: Sequence[str],
         combine: Mapping[str, Callable[[Column], Column]],
-        partition: str | Callable[[], Column],
+        partition: str | Sequence[str],
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -86,125 +143,135 @@ class MergeStore:
         self.key = list(key)
         self.combine = dict(combine)
         self.partition = partition
-        self.part_column = partition if isinstance(partition, str) else PART
+        self.buckets = buckets
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+    def current(self) -> Commit:
+        """The latest version, which is empty for a new store."""
+        names = [n for n in children(self.spark, f"{self.root}/commits") if n[0].isdigit()]
+        if not names:
+            return Commit()
+        return Commit(**json.loads(read_text(self.spark, f"{self.root}/commits/{max(names)}")))
 
-    def _ledger_entry(self, batch_id: int) -> str:
-        return f"{self.root}/batches/batch_id={int(batch_id)}"
+    def applied(self, batch_id: int, source: str = "") -> bool:
+        return self.current().holds(source, batch_id)
 
-    def _complete(self, base: str) -> str | None:
-        """The first attempt folder below ``base`` whose write finished."""
-        for attempt in sorted(child_dirs(self.spark, base)):
-            if path_exists(self.spark, f"{attempt}/_SUCCESS"):
-                return attempt
-        return None
-
-    def applied(self, batch_id: int) -> bool:
-        return self._complete(self._ledger_entry(batch_id)) is not None
+    def merged_through(self) -> dt.date | None:
+        """The latest event day of any merged batch, or ``None``."""
+        last = self.current().last_day
+        return dt.date.fromisoformat(last) if last else None
 
     def read(self) -> DataFrame:
-        """The current rows, without the partition column."""
-        if not path_exists(self.spark, self.data_path):
-            return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
-        return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        """The current rows."""
+        return self._read(list(self.current().parts.values()))
 
     def read_parts(self, first: str | None = None, last: str | None = None) -> DataFrame:
-        """Rows of the partitions whose ``part`` text lies in ``[first, last]``.
+        """Rows of a store of days from ``first`` to ``last``, both ISO dates or open.
 
-        For day-partitioned stores the bounds are ISO dates, which sort as
-        text, so the filter prunes whole partitions at the scan.
+        Only the folders of those days are opened.
         """
-        if not path_exists(self.spark, self.data_path):
+        days = self.current().parts
+        inside = [
+            day
+            for day in days
+            if day != NO_DAY and (first is None or day >= first) and (last is None or day <= last)
+        ]
+        return self._read([days[day] for day in inside])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
-        part = F.col(self.part_column).cast("string")
-        if first is not None:
-            stored = stored.where(part >= F.lit(first))
-        if last is not None:
-            stored = stored.where(part <= F.lit(last))
-        return stored.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-    def _stored_schema(self) -> T.StructType:
-        if self.part_column != PART:
-            return self.schema
-        return T.StructType([*self.schema.fields, T.StructField(PART, T.StringType())])
-
-    def _complete_staging(self, batch_id: int) -> str | None:
-        return self._complete(f"{self.root}/staging/batch_id={int(batch_id)}")
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The schema's columns and each row's partition."""
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        if isinstance(self.partition, str):
+            part = F.coalesce(F.col(self.partition).cast("string"), F.lit(NO_DAY))
+        else:
+            part = F.pmod(F.xxhash64(*self.partition), F.lit(self.buckets)).cast("string")
+        return rows.select(*columns).withColumn(PART, part)
 
     def merge(
-        self, rows: DataFrame, batch_id: int | None = None, last_day: str | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        last_day: str | None = None,
+        source: str = "",
     ) -> None:
         """Merge ``rows`` (the schema's columns) into the store.
 
-        With a ``batch_id`` the merge happens at most once per id, even if
-        it is retried after a failure.  ``last_day`` names a date column
-        whose latest value is recorded with the batch, so readers can tell
-        how far the store's events reach (:meth:`merged_through`).
+        A batch with a ``batch_id`` merges once for each ``source``, however often it is
+        retried; without one, only idempotent aggregates make a repeat harmless.
+        ``last_day`` names a date column whose latest value is kept with the store, so
+        readers can tell how far its events reach (:meth:`merged_through`).
         """
-        if batch_id is not None and self.applied(batch_id):
-            return
-        staged = self._complete_staging(batch_id) if batch_id is not None else None
-        if staged is None:
-            staged = self._stage(rows, batch_id)
-        if staged is not None:
-            (
-                self.spark.read.parquet(staged)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.part_column)
-                .parquet(self.data_path)
-            )
-        if batch_id is not None:
-            latest = rows.agg(F.max(last_day)).first()[0] if last_day else None
-            entry = f"{self._ledger_entry(batch_id)}/attempt={uuid.uuid4().hex}"
-            self.spark.createDataFrame([(latest,)], "last_day date").write.parquet(entry)
-
-    def merged_through(self):
-        """The latest event day of any merged batch, or ``None``."""
-        ledger = f"{self.root}/batches"
-        if not path_exists(self.spark, ledger):
-            return None
-        return (
-            self.spark.read.schema("last_day date")
-            .option("recursiveFileLookup", "true")
-            .parquet(ledger)
-            .agg(F.max("last_day"))
-            .first()[0]
-        )
-
-    def _stage(self, rows: DataFrame, batch_id: int | None) -> str | None:
-        incoming = rows.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        incoming = self._dealt(rows).persist()
+        try:
+            while True:
+                before = self.current()
+                if batch_id is not None and before.holds(source, batch_id):
+                    return
+                after = self._merged(before, incoming, last_day)
+                if batch_id is not None:
+                    after.batches = before.batches_with(source, batch_id)
+                if self._commit(before, after):
+                    return
+        finally:
+            incoming.unpersist()
+
+    def _merged(self, before: Commit, incoming: DataFrame, last_day: str | None) -> Commit:
+        """Write the partitions that ``incoming`` changes, and describe the store with them."""
+        reach = F.max(last_day).cast("string") if last_day else F.lit(None).cast("string")
+        # One row for each touched partition: a day or a bucket.
+        touched = {r[0]: r[1] for r in incoming.groupBy(PART).agg(reach).collect()}
+        after = Commit(
+            before.version + 1,
+            self.buckets,
+            dict(before.parts),
+            before.batches,
+            max([d for d in [before.last_day, *touched.values()] if d], default=None),
         )
-        if self.part_column == PART:
-            incoming = incoming.withColumn(PART, self.partition().cast("string"))
-        part = self.part_column
-        # One value per touched partition: days or buckets, bounded by the calendar
-        # or the bucket count, never by the data volume.
-        parts = [r[0] for r in incoming.select(part).distinct().collect()]
-        if not parts:
-            return None
-        combined = incoming
-        if path_exists(self.spark, self.data_path):
-            stored = (
-                self.spark.read.schema(self._stored_schema())
-                .parquet(self.data_path)
-                .where(F.col(part).isin(parts))
-            )
-            combined = stored.unionByName(incoming)
+        if before.parts and before.buckets != self.buckets:
+            stored, after.parts = list(before.parts.values()), {}
+        else:
+            stored = [before.parts[part] for part in touched if part in before.parts]
+        if not touched and after.parts == before.parts:
+            return after
+        combined = self._dealt(self._read(stored)).unionByName(incoming) if stored else incoming
         aggregates = [fn(F.col(c)).alias(c) for c, fn in self.combine.items()]
-        group = list(dict.fromkeys([*self.key, part]))
+        group = [*self.key, PART]
         if aggregates:
             merged = combined.groupBy(*group).agg(*aggregates)
         else:
             merged = combined.select(*group).distinct()
-        tag = f"batch_id={int(batch_id)}" if batch_id is not None else "unnumbered"
-        target = f"{self.root}/staging/{tag}/attempt={uuid.uuid4().hex}"
-        columns = list(dict.fromkeys([*[f.name for f in self.schema.fields], part]))
-        merged.select(*columns).write.parquet(target)
-        return target
+        folder = f"data/{uuid.uuid4().hex}"
+        merged = merged.select(*[f.name for f in self.schema.fields], PART)
+        # Few files for each partition, and several tasks for a large one.
+        merged.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        for name in children(self.spark, f"{self.root}/{folder}"):
+            if name.startswith(f"{PART}="):
+                after.parts[name.partition("=")[2]] = f"{folder}/{name}"
+                _made.add(f"{self.root}/{folder}/{name}")
+        return after
+
+    def _commit(self, before: Commit, after: Commit) -> bool:
+        """Make ``after`` the current version, unless another merge was faster."""
+        fs, folder = _fs_path(self.spark, f"{self.root}/commits")
+        fs.mkdirs(folder)
+
+        def file(version: int) -> str:
+            return f"{self.root}/commits/{version:012d}.json"
+
+        waiting = _replaced[self.root]
+        old, new = set(before.parts.values()), set(after.parts.values())
+        if not create_text(self.spark, file(after.version), json.dumps(asdict(after))):
+            waiting += [(after.version, f"{self.root}/{part}") for part in new - old]
+            return False
+        _made.add(file(after.version))
+        gone = [file(before.version), *(f"{self.root}/{part}" for part in old - new)]
+        waiting += [(after.version, path) for path in gone if path in _made]
+        while waiting and waiting[0][0] <= after.version - KEEP_VERSIONS:
+            _, path = waiting.pop(0)
+            _made.discard(path)
+            fs.delete(_fs_path(self.spark, path)[1], True)
+        return True

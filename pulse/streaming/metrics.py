@@ -15,6 +15,7 @@ final row per app and day.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from pulse.operators import incremental
 from pulse.operators.activity import post_freshness_from_days
 from pulse.operators.events import FEED, MESSAGE
 from pulse.operators.lifecycle import weekly_lifecycle_from_weeks
-from pulse.sources.merge_store import MergeStore, hash_bucket
+from pulse.sources.merge_store import MergeStore
 
-Merge = Callable[[SparkSession, str, DataFrame, int], None]
+Merge = Callable[[SparkSession, str, DataFrame, int, str], None]
 
 
 def activity_days_store(spark: SparkSession, root: str) -> MergeStore:
@@ -46,13 +47,15 @@ def activity_days_store(spark: SparkSession, root: str) -> MergeStore:
     )
 
 
-def merge_activity_days(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_activity_days(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     rows = (
         events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
         .select("app", "date", "user_id", "source")
         .distinct()
     )
-    activity_days_store(spark, root).merge(rows, batch_id)
+    activity_days_store(spark, root).merge(rows, batch_id, source=source)
 
 
 def user_sources_store(spark: SparkSession, root: str) -> MergeStore:
@@ -66,17 +69,20 @@ def user_sources_store(spark: SparkSession, root: str) -> MergeStore:
         schema,
         ["user_id", "source"],
         {},
-        lambda: hash_bucket(["user_id"], incremental.KEY_BUCKETS),
+        ["user_id"],
+        incremental.KEY_BUCKETS,
     )
 
 
-def merge_user_sources(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> None:
+def merge_user_sources(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
     rows = (
         events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
         .select("user_id", "source")
         .distinct()
     )
-    user_sources_store(spark, root).merge(rows, batch_id)
+    user_sources_store(spark, root).merge(rows, batch_id, source=source)
 
 
 def start_merging(
@@ -87,19 +93,30 @@ def start_merging(
     available_now: bool = False,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that merges every micro-batch into the named stores under ``root``."""
+    """Start a query that merges every micro-batch into the named stores under ``root``.
+
+    Batches are known by the query's id, which its checkpoint keeps: a restarted query goes
+    on where it stopped, and one with a new checkpoint counts its batches anew.
+    """
+    query_id: Future[str] = Future()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        for name, merge in stores.items():
-            merge(spark, f"{root.rstrip('/')}/{name}", batch, batch_id)
+        source = query_id.result()
+        batch.persist()
+        try:
+            for name, merge in stores.items():
+                merge(batch.sparkSession, f"{root.rstrip('/')}/{name}", batch, batch_id, source)
+        finally:
+            batch.unpersist()
 
     writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
 def _store(spark: SparkSession, root: str, name: str, factory) -> DataFrame:
@@ -122,20 +139,45 @@ def daily_actions_result(spark: SparkSession, root: str) -> DataFrame:
     return incremental.daily_actions_table(spark, f"{root.rstrip('/')}/daily_actions")
 
 
+def app_actions_store(spark: SparkSession, root: str) -> MergeStore:
+    """Event counts per app, day and action."""
+    schema = T.StructType(
+        [
+            T.StructField("app", T.StringType()),
+            T.StructField("date", T.DateType()),
+            T.StructField("action", T.StringType()),
+            T.StructField("events", T.LongType()),
+        ]
+    )
+    return MergeStore(spark, root, schema, ["app", "date", "action"], {"events": F.sum}, "date")
+
+
+def merge_app_actions(
+    spark: SparkSession, root: str, events: DataFrame, batch_id: int, source: str = ""
+) -> None:
+    counts = (
+        events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("app", "date", "action")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    app_actions_store(spark, root).merge(counts, batch_id, source=source)
+
+
 ACTIONS_PER_USER_STORES = {
-    "daily_actions": incremental.merge_daily_actions,
+    "app_actions": merge_app_actions,
     "user_days": incremental.merge_daily_active_users,
 }
 
 
 def actions_per_user_result(spark: SparkSession, root: str) -> DataFrame:
     """Rates per day with feed rows, from stored daily counts and user-days."""
-    actions = daily_actions_result(spark, root)
+    actions = _store(spark, root, "app_actions", app_actions_store)
+    feed, sent = F.col("app") == F.lit(FEED), F.col("app") == F.lit(MESSAGE)
     users = daily_active_users_result(spark, root)
     per_day = actions.groupBy("date").agg(
-        F.sum(F.when(F.col("action") == F.lit("like"), F.col("total_actions"))).alias("likes"),
-        F.sum(F.when(F.col("action") == F.lit("view"), F.col("total_actions"))).alias("views"),
-        F.sum(F.when(F.col("action") == F.lit("message"), F.col("total_actions"))).alias("messages"),
+        F.sum(F.when(feed & (F.col("action") == F.lit("like")), F.col("events"))).alias("likes"),
+        F.sum(F.when(feed & (F.col("action") == F.lit("view")), F.col("events"))).alias("views"),
+        F.sum(F.when(sent, F.col("events"))).alias("messages"),
     )
     audience = users.groupBy("date").agg(
         F.sum(F.when(F.col("app") == F.lit(FEED), F.col("users"))).alias("feed_users"),

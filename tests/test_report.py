@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from pulse.operators import incremental
@@ -101,11 +100,12 @@ def test_profile_store_gives_the_same_report(spark, scratch):
         assert rows_of(read_report(spark, os.path.join(scratch, "a"), name, AS_OF)) == rows_of(
             read_report(spark, os.path.join(scratch, "b"), name, AS_OF)
         )
-    with pytest.raises(ValueError, match="after the run date"):
-        report.prepare_from_stores(
-            spark, roots["facts"], roots["posts"], labels, AS_OF - dt.timedelta(days=3),
-            profiles_root=roots["profiles"],
-        )
+    earlier = AS_OF - dt.timedelta(days=7)
+    rerun = report.prepare_from_stores(
+        spark, roots["facts"], roots["posts"], labels, earlier, profiles_root=roots["profiles"]
+    )
+    want = rows_of(report.daily_report(scanned, earlier, os.path.join(scratch, "b")))
+    assert rows_of(report.daily_report(rerun, earlier, os.path.join(scratch, "a"))) == want
 
 
 def test_timelines_give_each_dates_profiles(spark):

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pulse.operators import activity
+from pulse.operators.events import activity_events_union
 from pulse.streaming import metrics
 from pulse.streaming.sources import event_stream
 from tests.compare import rows_of
@@ -53,6 +54,29 @@ def test_stores_resume_after_a_stop(spark, scratch):
     assert freshness == rows_of(activity.post_freshness(all_feed, dt.date(2024, 5, 3), days=10))
 
 
+def test_a_new_checkpoint_does_not_hide_new_batches(spark, scratch):
+    for i in (0, 1):
+        folder = f"{scratch}/{i}"
+        deliver(spark, folder, i)
+        run(
+            spark,
+            folder,
+            lambda stream: metrics.start_merging(
+                stream, metrics.DAILY_ACTIONS_STORES, f"{scratch}/stores", f"{folder}/ck", available_now=True
+            ),
+        )
+    counts = metrics.daily_actions_result(spark, f"{scratch}/stores")
+    assert sum(r.total_actions for r in counts.collect()) == 5
+
+
+def test_feed_rows_called_message_are_not_messages_sent(spark, scratch):
+    feed = feed_frame(spark, [(1, 10, "message", "2024-05-01 10:00:00", "ads")])
+    sent = message_frame(spark, [(2, 1, "2024-05-01 12:00:00", "ads")])
+    for name, merge in metrics.ACTIONS_PER_USER_STORES.items():
+        merge(spark, f"{scratch}/{name}", activity_events_union(feed, sent), 0, "made up")
+    assert rows_of(metrics.actions_per_user_result(spark, scratch)) == [(dt.date(2024, 5, 1), 0.0, 0.0, 1.0)]
+
+
 def test_event_sink_writes_each_row_once(spark, scratch):
     def start(stream):
         return metrics.start_event_sink(stream, f"{scratch}/events", f"{scratch}/ck", available_now=True)
