@@ -22,7 +22,10 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain, islice, pairwise
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -39,10 +42,10 @@ NO_ID = -(1 << 63)
 #: Characters that are encoded at once.
 BATCH_CHARACTERS = 1 << 20
 #: Words whose ids a worker process keeps at most.
-WORDS_KEPT = 1 << 19
-_WORDS_AT_ONCE = 4096
-#: Ids of words that this process has encoded, by tokenizer.
-_KNOWN: dict[tuple[str, int], dict[bytes, bytes]] = {}
+WORDS_KEPT = 1 << 20
+_WORDS_AT_ONCE = 1 << 14
+#: Encoders of this process with the words they know, by tokenizer.
+_ENCODERS: dict[tuple[str, int], _WordEncoder] = {}
 _MANIFEST = "file string, documents long, tokens long, width int"
 
 
@@ -109,9 +112,10 @@ def _write_part(
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-    encode = _encode_words if words_apart else _encode_texts
+    encode = partial(_encode_texts, tokenizer, width)
+    if words_apart:
+        encode = _ENCODERS.setdefault((tokenizer_file, width), _WordEncoder(tokenizer, width))
     end = end_id.to_bytes(width, "little")
-    known = _KNOWN.setdefault((tokenizer_file, width), {})
     files, path = open_folder(folder)
     name = f"part-{uuid.uuid4().hex}"
     sizes, ids = [], []
@@ -119,7 +123,7 @@ def _write_part(
         for batch in batches:
             ids += [NO_ID if i is None else i for i in batch.column(0).to_pylist()]
             for texts in _slices(utf8(batch.column(1))):
-                for ids_of_text in encode(tokenizer, texts, width, known):
+                for ids_of_text in encode(texts):
                     sizes.append(len(ids_of_text) // width + 1)
                     out.write(ids_of_text + end)
     if not ids:
@@ -137,7 +141,7 @@ def _write_part(
     )
 
 
-def _encode_texts(tokenizer, texts: list[bytes], width: int, _known: dict) -> list[bytes]:
+def _encode_texts(tokenizer, width: int, texts: list[bytes]) -> list[bytes]:
     """Token ids of each text, as little-endian integers of ``width`` bytes."""
     encoded = tokenizer.encode_batch_fast(
         [text.decode("utf-8") for text in texts], add_special_tokens=False
@@ -145,16 +149,52 @@ def _encode_texts(tokenizer, texts: list[bytes], width: int, _known: dict) -> li
     return [np.array(e.ids, f"<u{width}").tobytes() for e in encoded]
 
 
-def _encode_words(tokenizer, texts: list[bytes], width: int, known: dict) -> Iterator[bytes]:
-    """The same from the ids of the texts' words, of which ``known`` has those met before."""
-    words = [text.split() for text in texts]
-    if len(known) > WORDS_KEPT:
-        known.clear()
-    new = list(set().union(*words).difference(known))
-    for at in range(0, len(new), _WORDS_AT_ONCE):
-        part = new[at : at + _WORDS_AT_ONCE]
-        known.update(zip(part, _encode_texts(tokenizer, part, width, known), strict=True))
-    return (b"".join(map(known.__getitem__, of_text)) for of_text in words)
+class _WordEncoder:
+    """Encodes texts word by word, each word once for as long as it is kept."""
+
+    def __init__(self, tokenizer, width: int):
+        self.tokenizer, self.kind = tokenizer, f"<u{width}"
+        self.forget()
+
+    def forget(self) -> None:
+        #: Number of each word, given when it is first looked up.
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        #: Ids of all words end to end, and where each word's ids begin.
+        self.ids, self.starts = np.zeros(0, self.kind), np.zeros(1, np.int64)
+
+    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
+        # A call that failed midway leaves numbers without ids.
+        if len(self.numbers) > WORDS_KEPT or len(self.numbers) != len(self.starts) - 1:
+            self.forget()
+        known = len(self.numbers)
+        words = [text.split() for text in texts]
+        numbers = np.fromiter(
+            map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64
+        )
+        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            self._learn(new[at : at + _WORDS_AT_ONCE])
+        begin = self.starts[numbers]
+        sizes = self.starts[numbers + 1] - begin
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.repeat(begin - ends[:-1], sizes) + np.arange(ends[-1])
+        ids = self.ids[places]
+        cuts = ends[np.cumsum([0, *map(len, words)])].tolist()
+        return (ids[a:b].tobytes() for a, b in pairwise(cuts))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words in one line, as a call for each would cost more than its encoding.
+
+        A token belongs to the word that holds its first character.
+        """
+        line = [word.decode("utf-8") for word in words]
+        encoded = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
+        first = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+        word_ends = np.cumsum([len(word) + 1 for word in line])
+        starts = len(self.ids) + np.searchsorted(first, word_ends)
+        self.starts = np.concatenate([self.starts, starts])
+        self.ids = np.concatenate([self.ids, np.array(encoded.ids, self.kind)])
 
 
 def _slices(texts: list[bytes | None]) -> Iterator[list[bytes]]:
