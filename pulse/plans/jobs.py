@@ -26,6 +26,8 @@ from pulse.operators import (
     labels,
     lifecycle,
     retention,
+    rolling,
+    segments,
 )
 from pulse.operators.events import user_profiles
 from pulse.plans import digests, history, report
@@ -101,6 +103,21 @@ def daily_active_users_approx(spark: SparkSession, location: str, as_of=None) ->
     return approximate.daily_active_users_approx(feed, messages, day)
 
 
+def rolling_active_users(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return rolling.rolling_active_users(feed, messages, day)
+
+
+def dau_change_by_segment(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return segments.dau_change_by_segment(feed, messages, day)
+
+
+def experiment_report(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return segments.experiment_report(feed, messages, day)
+
+
 def user_first_seen(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     feed, messages, day = _setup(spark, location, as_of)
     return audience.user_first_seen(feed, messages, day)

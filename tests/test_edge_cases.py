@@ -5,8 +5,17 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-
-from pulse.operators import activity, audience, comparisons, lifecycle, retention
+from pyspark.sql import functions as F
+
+from pulse.operators import (
+    activity,
+    audience,
+    comparisons,
+    lifecycle,
+    retention,
+    rolling,
+    segments,
+)
 from tests.fixtures import EDGE_AS_OF, EDGE_FEED, EDGE_MESSAGES, feed_frame, message_frame
 
 
@@ -235,3 +244,37 @@ def test_data_ending_before_the_window_end(spark):
     assert row["feed"].last_day == d("04-27")
     assert row["feed"].change_pct == 0.0
     assert row["message"].users is None and row["message"].change_pct is None
+
+
+def test_rolling_active_users(edge):
+    got = {(r.date, r.app): tuple(r)[2:] for r in rolling.rolling_active_users(*edge, EDGE_AS_OF).collect()}
+    # User 1 came on 04-06 and 04-07 and counts once; a month later both days are out.
+    assert got[d("04-07"), "feed"] == (1, 1, 1, 1.0)
+    assert got[d("04-29"), "feed"] == (0, 0, 1, 0.0)
+    assert got[d("05-07"), "feed"] == (1, 3, 4, 0.25)
+    assert got[d("05-07"), "message"] == (1, 2, 2, 0.5)
+    assert (d("04-29"), "message") not in got
+    assert len(got) == 31 + 8
+
+
+def test_change_by_segment_ignores_spelling(edge):
+    feed, messages = edge
+    spelt = F.when(F.col("user_id") == 2, " CAFE\u0301 ").otherwise("caf\u00e9")
+    rows = segments.dau_change_by_segment(feed.withColumn("city", spelt), messages, EDGE_AS_OF).collect()
+    got = {(r.app, r.segment, r.value): tuple(r)[3:] for r in rows}
+    # 05-07 has user 2, and 04-30 has users 1, 2 and 3.
+    assert got["feed", "city", "caf\u00e9"] == (1, 3, -2)
+    assert got["feed", "source", "ads"] == (1, 2, -1)
+    assert got["feed", "source", "organic"] == (0, 1, -1)
+    assert got["message", "exp_group", "0"] == (1, 1, 0)
+    assert segments.dau_change_by_segment(feed, messages, dt.date(2020, 1, 1)).count() == 0
+
+
+def test_experiment_report(edge):
+    got = {(r.exp_group, r.action): tuple(r)[2:] for r in segments.experiment_report(*edge, EDGE_AS_OF).collect()}
+    # Users 1 to 4 like 1, 2, 0 and 0 posts; users 2 and 6 send 1 and 4 messages.
+    assert got == {
+        (0, "like"): (4, 3, 0.75, pytest.approx(11 / 12)),
+        (0, "view"): (4, 8, 2.0, pytest.approx(2 / 3)),
+        (0, "message"): (2, 5, 2.5, 4.5),
+    }

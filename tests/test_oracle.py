@@ -8,7 +8,17 @@ import os
 import pytest
 
 from pulse.functions.sqltext import render, render_latest
-from pulse.operators import activity, audience, comparisons, events, labels, lifecycle, retention
+from pulse.operators import (
+    activity,
+    audience,
+    comparisons,
+    events,
+    labels,
+    lifecycle,
+    retention,
+    rolling,
+    segments,
+)
 from pulse.plans import charts, digests, jobs
 from pulse.sources import tables
 from tests.compare import assert_same, duck
@@ -54,6 +64,9 @@ CASES = {
     "audience_digest": (jobs.audience_digest, digests.AUDIENCE_DIGEST_SQL),
     "activity_digest": (jobs.activity_digest, digests.ACTIVITY_DIGEST_SQL),
     "audience_chart_series": (jobs.audience_chart_series, charts.AUDIENCE_CHART_SERIES_SQL),
+    "rolling_active_users": (jobs.rolling_active_users, rolling.ROLLING_ACTIVE_USERS_SQL),
+    "dau_change_by_segment": (jobs.dau_change_by_segment, segments.DAU_CHANGE_BY_SEGMENT_SQL),
+    "experiment_report": (jobs.experiment_report, segments.EXPERIMENT_REPORT_SQL),
     "activity_chart_series": (jobs.activity_chart_series, charts.ACTIVITY_CHART_SERIES_SQL),
 }
 
