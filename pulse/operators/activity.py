@@ -106,16 +106,16 @@ def post_freshness_from_days(
 ) -> DataFrame:
     """New and old distinct posts per day from ``(post_id, date)`` rows.
 
-    One aggregation keyed by post yields both its first day and the set of
-    days it was seen in ``[first, last]``; the viral post contributes one
-    small partial set per task to the shuffle.
+    Repeated days go first, so the viral post sends a row per task and day into
+    the shuffle.  One aggregation keyed by post then yields both its first day
+    and the set of days it was seen in ``[first, last]``.
     """
     in_range = F.lit(True)
     if first is not None:
         in_range = in_range & (F.col("date") >= F.lit(as_date(first)))
     if last is not None:
         in_range = in_range & (F.col("date") <= F.lit(as_date(last)))
-    per_post = days_seen.groupBy("post_id").agg(
+    per_post = days_seen.distinct().groupBy("post_id").agg(
         F.min("date").alias("first_date"),
         F.collect_set(F.when(in_range, F.col("date"))).alias("seen"),
     )

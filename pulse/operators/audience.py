@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from pulse.functions.dates import WINDOW_DAYS, as_date, report_window
 from pulse.functions.sqltext import with_ctes
-from pulse.operators.events import USER_EVENTS_SQL, bounded, user_events, user_profiles
+from pulse.operators.events import (
+    USER_EVENTS_SQL,
+    active_days,
+    bounded,
+    user_events,
+    user_profiles,
+)
 
 
 def daily_active_users_from_activity(
@@ -42,7 +48,7 @@ def user_first_seen_from_activity(activity: DataFrame, as_of: dt.date) -> DataFr
     """Distinct ``(app, date, user_id, source)`` days tagged with ``reg_date``."""
     as_of = as_date(as_of)
     per_user = (
-        bounded(activity, None, as_of)
+        active_days(bounded(activity, None, as_of))
         .groupBy("user_id")
         .agg(
             F.min("date").alias("reg_date"),

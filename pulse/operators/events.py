@@ -116,10 +116,19 @@ def bounded(activity: DataFrame, first: dt.date | None, last: dt.date | None) ->
     return activity.where(cond)
 
 
+def active_days(activity: DataFrame) -> DataFrame:
+    """Distinct ``(app, date, user_id, source)`` of activity rows.
+
+    Sets of days are collected from these.  Repeated events go in a hash aggregate before
+    the first shuffle, where a set aggregate over raw events would fall back to sorting them.
+    """
+    return activity.select("app", "date", "user_id", "source").distinct()
+
+
 def recent_days(activity: DataFrame, as_of: dt.date, cohort_days: int) -> DataFrame:
     """Per user, the distinct ``(app, date, source)`` days of the last ``cohort_days`` days."""
     as_of = as_date(as_of)
-    rows = bounded(activity, as_of - dt.timedelta(days=cohort_days), as_of)
+    rows = active_days(bounded(activity, as_of - dt.timedelta(days=cohort_days), as_of))
     return rows.groupBy("user_id").agg(
         F.collect_set(F.struct(F.col("app"), F.col("date"), F.col("source"))).alias("recent")
     )
@@ -148,14 +157,14 @@ def profiles_from_store(
 def user_timelines(activity: DataFrame, last: dt.date) -> DataFrame:
     """Per user, every distinct ``(app, date, source)`` activity day up to ``last``.
 
-    One aggregation keyed by user, with the sets built map-side.  A set is
+    One aggregation keyed by user, over distinct days.  A set is
     bounded by the days of history times apps and sources.  The profile of
     any run date up to ``last`` follows from it without another shuffle
     (:func:`profiles_from_timelines`), which is what lets a backfill of many
     dates aggregate the users once.
     """
     return (
-        bounded(activity, None, last)
+        active_days(bounded(activity, None, last))
         .groupBy("user_id")
         .agg(F.collect_set(F.struct(F.col("app"), F.col("date"), F.col("source"))).alias("days"))
     )
@@ -198,14 +207,13 @@ def user_profiles(activity: DataFrame, as_of: dt.date, cohort_days: int) -> Data
     ``feed_weeks`` and ``message_weeks``, the Mondays of the user's active
     weeks in each app.
 
-    It is a single aggregation keyed by user.  Sets are built map-side, so a
-    heavy user sends one small partial set per task into the shuffle, and
-    every set is bounded by the calendar (days or weeks times apps and
-    sources), never by the number of events.
+    It is a single aggregation keyed by user, over distinct days.  Every set
+    is bounded by the calendar (days or weeks times apps and sources), never
+    by the number of events.
     """
     as_of = as_date(as_of)
     cohort_start = as_of - dt.timedelta(days=cohort_days)
-    rows = bounded(activity, None, as_of)
+    rows = active_days(bounded(activity, None, as_of))
     week = week_start(F.col("date"))
     return rows.groupBy("user_id").agg(
         F.min("date").alias("reg_date"),

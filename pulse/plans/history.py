@@ -21,7 +21,7 @@ from pulse.functions.dates import COHORT_DAYS, WINDOW_DAYS, as_date
 from pulse.functions.numbers import basis_points
 from pulse.functions.storage import materialize
 from pulse.operators import activity, comparisons
-from pulse.operators.events import bounded, user_events
+from pulse.operators.events import active_days, bounded, user_events
 from pulse.operators.retention import CHECKPOINT_DAYS
 
 
@@ -60,7 +60,7 @@ def kpi_history_from_activity(
     # One aggregation keyed by user: first day, each source's first day, recent days.
     # Two branches read it, so it is checkpointed rather than computed for each.
     recent_from = first - dt.timedelta(days=cohort_days)
-    users = materialize(rows.groupBy("user_id").agg(
+    users = materialize(active_days(rows).groupBy("user_id").agg(
         F.min("date").alias("reg_date"),
         F.collect_set(F.struct(F.col("source").alias("source"), F.col("date").alias("date"))).alias(
             "seen"
