@@ -21,17 +21,22 @@ def merkle_tree(text: Column) -> Column:
     """Struct of a text's ``root``, ``sections``, ``paragraphs`` and ``phrases``.
 
     The first is a hexadecimal SHA-256 hash, the others are arrays of hashes: of each
-    section, of each section's paragraphs, and of the runs of up to four words in each
-    paragraph.  A null text has the tree of an empty one.
+    section, of each section's paragraphs, and of every four neighbouring words in each
+    paragraph.  A paragraph of fewer words is one phrase.  Phrases overlap, so a word put
+    in or taken out changes only those around it.  A null text has the tree of an empty one.
     """
     text = F.coalesce(text, F.lit(""))
     sections = F.split(text, "\n\n", -1)
     paragraphs = F.transform(
         sections, lambda s: F.transform(F.split(s, "\n", -1), lambda p: F.sha2(p, 256))
     )
-    phrase = f"(?:[^{BLANKS}]+[\\x20\\x09\\x0B-\\x0D]*){{1,{PHRASE_WORDS}}}"
+    word, gap, more = f"[^{BLANKS}]++", r"[\x20\x09\x0B-\x0D]", PHRASE_WORDS - 1
+    # Each match takes one word and looks ahead for the rest of the phrase.
+    full = f"(?<![^{BLANKS}])(?=({word}(?:{gap}++{word}){{{more}}})){word}"
+    short = f"(?<![^\\n]){gap}*+({word}(?:{gap}++{word}){{0,{more - 1}}}+){gap}*+(?![^\\n])"
     phrases = F.transform(
-        F.regexp_extract_all(text, F.lit(phrase), F.lit(0)), lambda p: F.xxhash64(F.rtrim(p))
+        F.concat(*(F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in (full, short))),
+        lambda p: F.xxhash64(p),
     )
     # A section's hash can't be taken for a paragraph's: its input is a list of hashes.
     upper = F.transform(paragraphs, lambda hashes: F.sha2(F.array_join(hashes, ","), 256))

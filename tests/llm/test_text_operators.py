@@ -248,6 +248,18 @@ def test_merkle_trees_find_edits(spark, odd):
     assert odd.select(merkle.merkle_tree(F.col("text")).alias("t")).where("t.root is null").count() == 0
 
 
+def test_a_word_put_in_or_taken_out_leaves_texts_alike(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(w) for w in (words, ["new", *words], words[1:], words[:90] + words[91:], words[::-1])]
+    trees = spark.createDataFrame([(texts[0], t) for t in texts[1:]], "old string, new string").select(
+        merkle.likeness(merkle.merkle_tree(F.col("old")), merkle.merkle_tree(F.col("new"))).alias("near")
+    )
+    added, first, middle, reverse = (r.near for r in trees.collect())
+    assert min(added, first, middle) > 0.95 and reverse == 0
+    phrases = F.size(merkle.merkle_tree(F.lit(" a b\n\nc  d e f g \n \nh"))["phrases"])
+    assert spark.range(1).select(phrases).first()[0] == 4
+
+
 def test_preferences_share_their_common_turns_once(spark):
     # Made-up conversations.
     schema = "conv_id long, turn long, role string, text string"
