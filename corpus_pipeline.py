@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulse.functions.storage import fresh_path
 from pulse.llm import decontamination, jobs, mixture, simhash, token_files, toxicity
+from pulse.llm.row_keys import row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,10 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, and one row of each id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each group: the one with the smallest id, or any if none has an id."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    groups = simhash.near_duplicates(keyed, "_row")
+    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulse.functions.storage import materialize
+from pulse.llm.row_keys import row_key
 from pulse.llm.running import running_total
 from pulse.llm.words import word_count
 
@@ -298,13 +299,31 @@ def _drawn_blocks(targets: DataFrame, dealt: DataFrame, seed: int) -> DataFrame:
 def mix(docs: DataFrame, id_column: str = "doc_id", seed: int = 0, **options) -> DataFrame:
     """The mixture itself: the drawn documents with ``shard``, each as often as it is taken.
 
-    Rows are shuffled within their shard.  Repeated ids count as one document and are
-    taken together.  Takes the options of :func:`plan_mixture`.
+    Rows are shuffled within their shard.  Rows with a null or repeated id are drawn one by
+    one, like any other.  Takes the options of :func:`plan_mixture`.
     """
-    plan = plan_mixture(docs, id_column=id_column, seed=seed, **options)
-    drawn = plan.where(F.size("draws") > 0).select(id_column, "draws").dropDuplicates([id_column])
-    copies = docs.join(drawn, id_column).select(
-        *(F.col(f"`{name}`") for name in docs.columns), F.posexplode("draws").alias("copy", "shard")
+    keyed = docs.withColumn("_row", row_key(docs, id_column))
+    plan = plan_mixture(keyed, id_column="_row", seed=seed, **options)
+    # Rows with equal contents share a key.  They are numbered, and each range of numbers
+    # has its own draws.
+    ranges = Window.partitionBy("_row").orderBy("draws")
+    drawn = (
+        plan.groupBy("_row", "draws")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("last", F.sum("rows").over(ranges))
+        .groupBy("_row")
+        .agg(F.sort_array(F.collect_list(F.struct("last", "draws"))).alias("ranges"))
+        .where(F.exists("ranges", lambda r: F.size(r["draws"]) > 0))
+    )
+    number = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    numbered = keyed.join(drawn, "_row").withColumn("_number", number)
+    own = F.filter("ranges", lambda r: r["last"] >= F.col("_number"))[0]["draws"]
+    copies = numbered.select(
+        "_row", "_number", *(F.col(f"`{name}`") for name in docs.columns), F.posexplode(own).alias("copy", "shard")
+    )
+    order = F.xxhash64(F.lit(seed + 2), "_row", "_number", "copy")
+    return (
+        copies.repartition("shard", F.pmod(order, F.lit(64)))
+        .sortWithinPartitions("shard", order)
+        .drop("_row", "_number", "copy")
     )
-    order = F.xxhash64(F.lit(seed + 2), F.col(id_column), "copy")
-    return copies.repartition("shard", F.pmod(order, F.lit(64))).sortWithinPartitions("shard", order).drop("copy")

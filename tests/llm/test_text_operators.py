@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulse.llm import (
     decontamination,
     jobs,
@@ -158,6 +160,25 @@ def test_mixture_meets_targets_and_agrees_when_run_again(spark, odd, empty):
     assert mixture.mix(odd).columns == [*odd.columns, "shard"]
 
 
+def test_rows_without_an_id_of_their_own_stay_in_the_corpus(spark):
+    # Made-up texts: ids are null, shared by different texts, or of exact copies.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(60)]
+    ids = [None] * 20 + [7] * 20 + list(range(100, 120))
+    rows = [(i, t, "a") for i, t in zip(ids, texts)]
+    copies = [(None, texts[0], "a"), (7, texts[25], "a"), (50, texts[45], "a"), (None, texts[50], "a")]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    best = [*rows[:45], copies[2], *rows[46:]]
+    assert sorted(kept, key=str) == sorted(best, key=str)
+    mixed = mixture.mix(docs, total=2.0).groupBy("doc_id", "text").count().collect()
+    assert {(r.doc_id, r.text): r["count"] for r in mixed} == {
+        key: 2 * n for key, n in Counter((i, t) for i, t, _ in rows + copies).items()
+    }
+    part = mixture.mix(docs, total=1.5).count()
+    assert abs(part - 1.5 * docs.count()) <= 2
+
+
 def test_shard_quotas_are_exact_and_shards_even(spark):
     quotas = spark.createDataFrame([(1, 400), (2, 3000), (3, 0), (4, 1)], "source_number int, quota long")
     dealt = mixture.shard_quotas(quotas, 7).toPandas()
