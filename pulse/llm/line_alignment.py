@@ -1,20 +1,18 @@
-"""Remove text blocks that a document shares with an earlier one, by aligning their lines.
+"""Remove text blocks that a document shares with earlier ones, line by line.
 
-Documents are paired through the lines they share: each line leads from every document
-that holds it to the first one that does, so a line of thousands of documents makes
-thousands of pairs and not their square.  Each pair is aligned with a patience diff: lines
-that occur once in both documents are matched in their longest common order, and matches
-grow over equal neighbours.  Common blocks of enough words are deleted from the later
-document; the first one keeps them.
+A block is a run of neighbouring lines with enough words.  Every common block of two
+documents is made of shortest blocks: those that start or end at one of its lines and
+have no line more than it takes to reach the number of words.  So documents are aligned
+through hashes of their shortest blocks.  Each hash leads to the first document that
+holds it, and all others lose these lines; no two documents have to be compared, however
+many share a block, in which order they hold their blocks, or how short the lines are.
 
-Pairs carry hashes of lines, not texts.
+Where lines go, the ones around them become neighbours and can make another common block.
+So the search is repeated on what is left until nothing is found.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,56 +24,27 @@ from pulse.llm.words import utf8
 
 #: Words of the shortest common block that is deleted.
 BLOCK_WORDS = 50
-#: Words of the shortest line that pairs documents.
-LINE_WORDS = 8
-
-
-def common_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Ranges of lines of ``later`` that a patience diff aligns with lines of ``earlier``."""
-    once = {line for line, n in Counter(earlier).items() if n == 1}
-    place = {line: at for at, line in enumerate(earlier) if line in once}
-    times = Counter(later)
-    anchors = [(i, place[x]) for i, x in enumerate(later) if times[x] == 1 and x in place]
-    blocks: list[tuple[int, int]] = []
-    done = (0, 0)
-    for i, j in _longest_rising(anchors) or _first_common(later, earlier):
-        if i < done[0] or j < done[1]:
-            continue
-        start, end, after = i, i + 1, j + 1
-        while start > done[0] and j > done[1] and later[start - 1] == earlier[j - 1]:
-            start, j = start - 1, j - 1
-        while end < len(later) and after < len(earlier) and later[end] == earlier[after]:
-            end, after = end + 1, after + 1
-        if blocks and blocks[-1][1] == start:
-            start = blocks.pop()[0]
-        blocks.append((start, end))
-        done = (end, after)
-    return blocks
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Longest run of pairs, in order of their first numbers, whose second numbers rise."""
-    tops: list[int] = []
-    ends: list[int] = []
-    previous: list[int] = []
-    for at, (_, j) in enumerate(pairs):
-        pile = bisect_left(tops, j)
-        previous.append(ends[pile - 1] if pile else -1)
-        tops[pile : pile + 1] = [j]
-        ends[pile : pile + 1] = [at]
-    run, at = [], ends[-1] if ends else -1
-    while at >= 0:
-        run.append(pairs[at])
-        at = previous[at]
-    return run[::-1]
-
-
-def _first_common(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
-    """Where no line is unique in both: each common line with its first place in ``earlier``."""
-    place: dict[int, int] = {}
-    for at, line in enumerate(earlier):
-        place.setdefault(line, at)
-    return [(i, place[line]) for i, line in enumerate(later) if line in place]
+#: Odd base of the hashes of blocks, and its inverse modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def shortest_blocks(
+    hashes: np.ndarray, words: np.ndarray, block_words: int = BLOCK_WORDS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first lines and ends of the shortest blocks from and up to each line."""
+    n = len(hashes)
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(before, before[:-1] + block_words)
+    starts = np.searchsorted(before, before[1:] - block_words, side="right") - 1
+    down, up = np.flatnonzero(ends <= n), np.flatnonzero(starts >= 0)
+    places = np.concatenate([down * (n + 1) + ends[down], starts[up] * (n + 1) + up + 1])
+    first, end = np.divmod(np.unique(places), n + 1)
+    # The sum of each line's hash times a power of the base, moved to the block's start.
+    powers = np.cumprod(np.full(n, _BASE, np.uint64))
+    back = np.cumprod(np.full(n, _INVERSE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.view(np.uint64) * powers)])
+    return ((sums[end] - sums[first]) * back[first]).view(np.int64), first, end
 
 
 def line_hashes(text: Column) -> Column:
@@ -97,45 +66,89 @@ def line_hashes(text: Column) -> Column:
     return of(text)
 
 
+def _blocks(hashes: Column, words: Column, block_words: int) -> Column:
+    """Array of the shortest blocks of a document: ``(block, first, end)``."""
+
+    @F.arrow_udf("array<struct<block:long,first:int,end:int>>")
+    def of(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        found, offsets = [], [0]
+        for lines, sizes in zip(hashes, words, strict=True):
+            found.append(shortest_blocks(_numbers(lines), _numbers(sizes), block_words))
+            offsets.append(offsets[-1] + len(found[-1][0]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
+        kinds = (pa.int64(), pa.int32(), pa.int32())
+        parts = [pa.array(c).cast(kind) for c, kind in zip(columns, kinds, strict=True)]
+        rows = pa.StructArray.from_arrays(parts, ["block", "first", "end"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
+
+    return of(hashes, words)
+
+
+def _numbers(values: pa.ListScalar) -> np.ndarray:
+    return values.values.to_numpy(zero_copy_only=False)
+
+
+def _lines_left(number: Column, hashes: Column, words: Column, found: Column) -> Column:
+    """The lines outside the blocks in ``found``: ``(number, hashes, words)``."""
+
+    @F.arrow_udf("number array<int>, hashes array<long>, words array<int>")
+    def of(*columns: pa.Array) -> pa.Array:
+        out = []
+        for *lines, blocks in zip(*columns, strict=True):
+            lines = [_numbers(x) for x in lines]
+            if blocks.is_valid:
+                edges = np.zeros(len(lines[0]) + 1, np.int64)
+                np.add.at(edges, blocks.values.field("first").to_numpy(), 1)
+                np.add.at(edges, blocks.values.field("end").to_numpy(), -1)
+                lines = [x[np.cumsum(edges)[:-1] == 0] for x in lines]
+            out.append(dict(zip(("number", "hashes", "words"), lines, strict=True)))
+        kinds = [("number", pa.int32()), ("hashes", pa.int64()), ("words", pa.int32())]
+        return pa.array(out, pa.struct([(name, pa.list_(kind)) for name, kind in kinds]))
+
+    return of(number, hashes, words, found)
+
+
 def shared_blocks(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_words: int = BLOCK_WORDS,
-    line_words: int = LINE_WORDS,
 ) -> DataFrame:
-    """Lines to delete: ``(id, removed)``, with the numbers of the lines in order, from 0.
+    """Lines to delete: ``(id, text_hash, removed)``, with the lines' numbers in order, from 0.
 
     Only documents that lose lines have a row.  The document with the smaller id is the
     earlier one; documents with a null id neither lose lines nor make others lose them,
-    and of repeated ids each row is compared with the first holders by itself.
+    and neither do rows with the same id among themselves.  ``text_hash`` tells those apart.
     """
-    lines = materialize(
-        docs.where(F.col(id_column).isNotNull())
-        .select(F.col(id_column).alias("id"), line_hashes(F.col(text_column)).alias("lines"))
-        .select("id", "lines.hashes", "lines.words")
+    lines = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("id"),
+        F.xxhash64(text_column).alias("text_hash"),
+        line_hashes(F.col(text_column)).alias("lines"),
+    )
+    lines = lines.select("id", "text_hash", "lines.*")
+    count = F.size("hashes")
+    lines = lines.withColumn("count", count).withColumn("number", F.sequence(F.lit(0), count - 1))
+    lines = materialize(lines)
+    while True:
+        blocks = _blocks(F.col("hashes"), F.col("words"), block_words)
+        held = lines.select("id", "text_hash", F.inline(blocks))
+        holders = held.groupBy("block").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
+        holders = holders.where(F.col("holder") < F.col("last")).select("block", "holder")
+        found = held.join(holders, "block").where(F.col("id") > F.col("holder"))
+        place = F.struct("first", "end")
+        found = materialize(found.groupBy("id", "text_hash").agg(F.collect_list(place).alias("found")))
+        if found.isEmpty():
+            break
+        left = _lines_left(F.col("number"), F.col("hashes"), F.col("words"), F.col("found"))
+        lines = lines.join(found, ["id", "text_hash"], "left")
+        lines = lines.select("id", "text_hash", "count", left.alias("left"))
+        lines = materialize(lines.select("id", "text_hash", "count", "left.*"))
+    shorter = lines.where(F.size("number") < F.col("count")).dropDuplicates(["id", "text_hash"])
+    return shorter.select(
+        "id",
+        "text_hash",
+        F.array_except(F.sequence(F.lit(0), F.col("count") - 1), "number").alias("removed"),
     )
-    held = lines.select("id", F.explode(F.arrays_zip("hashes", "words")).alias("line"))
-    held = held.where(F.col("line.words") >= line_words).select("id", F.col("line.hashes").alias("line"))
-    first = held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    first = first.where(F.col("first") < F.col("last")).select("line", "first")
-    pairs = held.join(first, "line").where(F.col("id") > F.col("first")).select("id", "first").distinct()
-    earlier = lines.select(F.col("id").alias("first"), F.col("hashes").alias("earlier"))
-
-    @F.arrow_udf("array<int>")
-    def align(later: pa.Array, before: pa.Array, words: pa.Array) -> pa.Array:
-        out = []
-        columns = (later.to_pylist(), before.to_pylist(), words.to_pylist())
-        for new, old, sizes in zip(*columns, strict=True):
-            blocks = common_blocks(new, old)
-            out.append(
-                [i for a, b in blocks if sum(sizes[a:b]) >= block_words for i in range(a, b)]
-            )
-        return pa.array(out, pa.list_(pa.int32()))
-
-    aligned = pairs.join(earlier, "first").join(lines, "id")
-    aligned = aligned.select("id", F.explode(align("hashes", "earlier", "words")).alias("line"))
-    return aligned.groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
 def remove_shared_blocks(
@@ -147,11 +160,12 @@ def remove_shared_blocks(
     of its text does; null texts stay null.  Takes the options of :func:`shared_blocks`.
     """
     blocks = shared_blocks(docs, id_column, text_column, **options)
-    blocks = blocks.withColumnRenamed("id", "_id").withColumnRenamed("removed", "_removed")
+    blocks = blocks.toDF("_id", "_text_hash", "_removed")
     lines = F.split(F.col(text_column), "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains(F.col("_removed"), i))
+    same = (F.col(id_column) == F.col("_id")) & (F.xxhash64(text_column) == F.col("_text_hash"))
     return (
-        docs.join(blocks, F.col(id_column) == F.col("_id"), "left")
+        docs.join(blocks, same, "left")
         .withColumn(
             text_column,
             F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n")),
@@ -159,5 +173,5 @@ def remove_shared_blocks(
         .withColumn(
             "removed_lines", F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed"))
         )
-        .drop("_id", "_removed")
+        .drop("_id", "_text_hash", "_removed")
     )

@@ -253,6 +253,29 @@ def test_common_blocks_go_from_the_later_document(spark, odd, empty):
     assert line_alignment.remove_shared_blocks(empty).count() == 0
 
 
+def left_of_last(spark, *texts: str) -> str:
+    """What is left of the last text next to the earlier ones."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = line_alignment.remove_shared_blocks(docs).collect()
+    return next(r.text for r in rows if r.doc_id == len(texts) - 1)
+
+
+def line(name: str, words: int) -> str:
+    return " ".join(f"{name}{i}" for i in range(words))
+
+
+def test_repeated_and_reordered_blocks_go_and_so_do_those_that_close_up(spark):
+    p, x, y = line("p", 60), line("x", 60), line("y", 60)
+    assert left_of_last(spark, f"{p}\n{p}\nu", f"{p}\nv\nu") == "v\nu"
+    assert left_of_last(spark, f"{x}\n{y}", f"{y}\nown\n{x}") == "own"
+    a, b = line("a", 30), line("b", 30)
+    assert left_of_last(spark, f"{a}\n{b}\nown\n{p}", f"start\n{a}\n{p}\n{b}\nend") == "start\nend"
+    rows = [(1, p), (2, f"{p}\nown"), (2, f"own\nother\n{x}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.text for r in line_alignment.remove_shared_blocks(docs).collect()}
+    assert got == {p, "own", rows[2][1]}
+
+
 def test_merkle_trees_find_edits(spark, odd):
     texts = [("a b c d\ne f g h\n\ni j k l m", "a b c d\ne f X h\n\ni j k l m"), ("", None), ("a\n\nb", "a\nb")]
     trees = spark.createDataFrame(texts, "old string, new string").select(
