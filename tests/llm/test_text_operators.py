@@ -276,6 +276,11 @@ def test_repeated_and_reordered_blocks_go_and_so_do_those_that_close_up(spark):
     assert got == {p, "own", rows[2][1]}
 
 
+def test_a_passage_goes_whose_halves_were_in_different_documents_before(spark):
+    a, b = line("a", 40), line("b", 40)
+    assert left_of_last(spark, a, b, f"{a}\n{b}", f"{a}\n{b}\nown") == "own"
+
+
 def test_merkle_trees_find_edits(spark, odd):
     texts = [("a b c d\ne f g h\n\ni j k l m", "a b c d\ne f X h\n\ni j k l m"), ("", None), ("a\n\nb", "a\nb")]
     trees = spark.createDataFrame(texts, "old string, new string").select(
