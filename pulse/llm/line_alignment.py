@@ -13,6 +13,8 @@ So the search is repeated on what is left until nothing is found.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,6 +26,13 @@ from pulse.llm.words import utf8
 
 #: Words of the shortest common block that is deleted.
 BLOCK_WORDS = 50
+#: Words as they are counted: a longer string without blanks counts as several.
+_WORD = re.compile(rb"\S{1,40}")
+#: Scripts that put no blanks between words, from Thai to Chinese; two letters count as a word.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uf900-\ufaff\U00020000-\U0003ffff]{1,2}"
+)
 #: Odd base of the hashes of blocks, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -47,6 +56,13 @@ def shortest_blocks(
     return ((sums[end] - sums[first]) * back[first]).view(np.int64), first, end
 
 
+def count_words(line: bytes) -> int:
+    """Number of words in a line, also where no blanks separate them."""
+    if not line.isascii():
+        line = _UNSPACED.sub(" w ", line.decode("utf-8", "replace")).encode()
+    return len(_WORD.findall(line))
+
+
 def line_hashes(text: Column) -> Column:
     """Struct of the ``hashes`` and the numbers of ``words`` of a text's lines.
 
@@ -59,7 +75,7 @@ def line_hashes(text: Column) -> Column:
         for text in utf8(texts):
             lines = [line.strip() for line in (text or b"").split(b"\n")]
             hashes = np.array([xxhash.xxh64_intdigest(x) for x in lines], "u8").view("i8")
-            out.append({"hashes": hashes, "words": [len(x.split()) for x in lines]})
+            out.append({"hashes": hashes, "words": [count_words(x) for x in lines]})
         kind = [("hashes", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))]
         return pa.array(out, pa.struct(kind))
 

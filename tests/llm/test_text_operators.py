@@ -281,6 +281,16 @@ def test_a_passage_goes_whose_halves_were_in_different_documents_before(spark):
     assert left_of_last(spark, a, b, f"{a}\n{b}", f"{a}\n{b}\nown") == "own"
 
 
+def test_blocks_of_short_lines_and_texts_without_blanks_go(spark):
+    # Made-up texts: a menu, Chinese characters in a row, and one long string.
+    menu = "\n".join(f"dish {i} " for i in range(30))
+    assert left_of_last(spark, menu, f"{menu}\nown") == "own"
+    characters = "".join(chr(0x4E00 + 7 * i) for i in range(120))
+    assert left_of_last(spark, characters, f"own\n{characters}") == "own"
+    assert left_of_last(spark, "0123456789" * 300, "0123456789" * 300) == ""
+    assert left_of_last(spark, characters[:60], characters[:60]) == characters[:60]
+
+
 def test_merkle_trees_find_edits(spark, odd):
     texts = [("a b c d\ne f g h\n\ni j k l m", "a b c d\ne f X h\n\ni j k l m"), ("", None), ("a\n\nb", "a\nb")]
     trees = spark.createDataFrame(texts, "old string, new string").select(
