@@ -208,8 +208,9 @@ def train(
     """Fit a model on labelled documents.
 
     Of each class at most ``rows_per_class`` documents are read, chosen by a hash of
-    their id, so the choice is random but the same each time.  Labels other than 0 and
-    1, labels without a document and documents without a label are left out.
+    their id, so the choice is random but the same each time.  Of documents with the same
+    id the first text in order is read.  Labels other than 0 and 1, labels without a
+    document and documents without a label are left out.
     """
     known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
     known = known.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("y"))
@@ -217,7 +218,7 @@ def train(
     chosen = [known.where(F.col("y") == y).orderBy(*order).limit(rows_per_class) for y in (0, 1)]
     chosen = F.broadcast(chosen[0].unionAll(chosen[1]))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.join(chosen, "id").select("id", "text", "y").collect()
+    sample = texts.join(chosen, "id").groupBy("id", "y").agg(F.min("text").alias("text")).collect()
     sample.sort(key=lambda row: (row.id, row.text or "", row.y))
     return fit([r.text for r in sample], [r.y for r in sample])
 

@@ -291,6 +291,14 @@ def test_blocks_of_short_lines_and_texts_without_blanks_go(spark):
     assert left_of_last(spark, characters[:60], characters[:60]) == characters[:60]
 
 
+def test_a_repeated_id_gives_the_classifier_one_text(spark, monkeypatch):
+    # Made-up texts and labels.
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (texts, labels))
+    assert toxicity.train(docs, labels) == (["text 0", "other"], [1, 0])
+
+
 def test_merkle_trees_find_edits(spark, odd):
     texts = [("a b c d\ne f g h\n\ni j k l m", "a b c d\ne f X h\n\ni j k l m"), ("", None), ("a\n\nb", "a\nb")]
     trees = spark.createDataFrame(texts, "old string, new string").select(
