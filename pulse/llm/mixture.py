@@ -34,8 +34,12 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL = 1.5
 MAX_REPEATS = 2
 SHARDS = 16
-#: Blocks that the whole mixture is cut into, for each output shard.
+#: Blocks that the whole mixture is cut into at least, for each output shard.
 BLOCKS_PER_SHARD = 512
+#: Blocks that are taken at least from each source that isn't used up.
+BLOCKS_PER_SOURCE = 64
+#: Blocks whose table is still sent to every executor.
+MOST_BROADCAST = 1_000_000
 
 
 def source_targets(
@@ -227,7 +231,12 @@ def plan_mixture(
     targets = source_targets(sizes, weights, total, max_repeats)
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     everything = F.sum("target").over(Window.partitionBy())
-    block = F.greatest(F.lit(1.0), everything / (shards * BLOCKS_PER_SHARD))
+    # Sources at their limit are taken as a whole, so any number of blocks meets their target.
+    shared = F.when(F.col("target") < F.col("source_size") * max_repeats, F.col("target"))
+    smallest = F.min(shared).over(Window.partitionBy())
+    block = F.greatest(
+        F.lit(1.0), F.least(everything / (shards * BLOCKS_PER_SHARD), smallest / BLOCKS_PER_SOURCE)
+    )
     # A source has the whole number of blocks nearest to that size, so that each pass
     # over it takes the same blocks.
     targets = materialize(
@@ -259,7 +268,10 @@ def plan_mixture(
         F.when(F.col("size") > 0, F.floor(middle * F.col("in_source"))).alias("block"),
     )
     drawn = _drawn_blocks(targets, shard_quotas(targets, shards, seed), seed)
-    return blocked.join(F.broadcast(drawn), ["source_number", "block"], "left").select(
+    # With very many sources the table of blocks is too large for every executor to hold.
+    if (targets.agg(F.sum("quota")).first()[0] or 0) <= MOST_BROADCAST:
+        drawn = F.broadcast(drawn)
+    return blocked.join(drawn, ["source_number", "block"], "left").select(
         F.col("id").alias(id_column),
         "size",
         "source_size",

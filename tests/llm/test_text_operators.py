@@ -299,6 +299,15 @@ def test_a_repeated_id_gives_the_classifier_one_text(spark, monkeypatch):
     assert toxicity.train(docs, labels) == (["text 0", "other"], [1, 0])
 
 
+def test_thousands_of_sources_meet_their_targets(spark):
+    docs = spark.range(2000 * 64).selectExpr("id AS doc_id", "repeat('w ', 20) AS text", "id % 2000 AS source")
+    plan = mixture.plan_mixture(docs).withColumn("taken", F.col("size") * F.size("draws"))
+    number = F.col("doc_id") % 2000
+    sums = plan.groupBy(number).agg(F.first("target").alias("target"), F.sum("taken").alias("taken"))
+    error = F.abs(F.col("taken") / F.col("target") - 1)
+    assert sums.agg(F.max(error)).first()[0] < 0.06
+
+
 def test_merkle_trees_find_edits(spark, odd):
     texts = [("a b c d\ne f g h\n\ni j k l m", "a b c d\ne f X h\n\ni j k l m"), ("", None), ("a\n\nb", "a\nb")]
     trees = spark.createDataFrame(texts, "old string, new string").select(
