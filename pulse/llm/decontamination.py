@@ -34,9 +34,14 @@ _NORMAL = bytes(
 HITS = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
+def normal_text(text: bytes | None) -> bytes:
+    """``text`` in lower case, with blanks for all ASCII characters but letters and digits."""
+    return (text or b"").translate(_NORMAL)
+
+
 def words_of(text: bytes | None) -> list[bytes]:
     """Lower-case words: runs of ASCII letters, digits and all non-ASCII characters."""
-    return (text or b"").translate(_NORMAL).split()
+    return normal_text(text).split()
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,14 @@ from pulse.llm import (
     line_alignment,
     mixture,
     rendezvous,
+    repeated_passages,
     simhash,
+    target_sampling,
     token_files,
     toxicity,
     url_templates,
 )
+from pulse.llm.words import BLANKS, word_count
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -116,3 +119,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score")
     )
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document shares with earlier ones, and a checksum of the others."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    documents = documents.withColumn("n_words", word_count(F.col("text")))
+    rest = repeated_passages.remove_repeated_passages(documents)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{BLANKS}]+", " "))
+    return rest.select(
+        "doc_id",
+        "n_words",
+        F.coalesce(removed, F.lit(0).cast("long")).alias("n_removed"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document for looking like the benchmark, and the rank of those drawn by it."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return target_sampling.resample(documents, table(spark, folder, "benchmark"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 #: Characters that separate words: the ASCII blanks.
 BLANKS = r"\x20\x09-\x0D"
 
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -22,6 +26,16 @@ def lower_ascii(text: bytes) -> bytes:
     return text.translate(_LOWER)
 
 
+def word_pieces(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text between ASCII blanks, in lists that cover about ``size`` bytes each."""
+    at = 0
+    while at < len(text):
+        blank = _BLANK.search(text, at + size)
+        end = blank.start() if blank else len(text)
+        yield text[at:end].split()
+        at = end
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of non-blank characters; 0 for a null or blank text."""
     marks = F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{BLANKS}]+", "w")
