@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from pulse.functions.storage import materialize
 from pulse.llm.components import connected_components
-from pulse.llm.words import lower_ascii, utf8
+from pulse.llm.words import each_utf8, lower_ascii
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -71,7 +71,7 @@ def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t, shingle_words) for t in utf8(texts)], pa.int64())
+        return pa.array([fingerprint(t, shingle_words) for t in each_utf8(texts)], pa.int64())
 
     return of(text)
 

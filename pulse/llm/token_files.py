@@ -64,6 +64,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int = END_ID,
     words_apart: bool = False,
+    keep_words: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
@@ -71,7 +72,9 @@ def write_token_files(
 
     ``end_id`` is added to every document; a null text is that id alone.  Set
     ``words_apart`` for tokenizers that drop white space and never join across it: each
-    word is then encoded once and looked up when it comes again.  Null ids come
+    word is then encoded once and looked up when it comes again.  With ``keep_words`` a worker
+    process keeps these words for its next parts, which is faster; without, it gives their
+    memory, up to some hundred megabytes, back to other work.  Null ids come
     first, and repeated ids are kept, ordered by text.  ``folder`` is any place that all
     executors can write to: a shared path or a URI of a file system that pyarrow knows.
     """
@@ -85,7 +88,7 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _write_part(batches, folder, tokenizer_file, end_id, words_apart)
+        yield from _write_part(batches, folder, tokenizer_file, end_id, words_apart, keep_words)
 
     written = f"{folder.rstrip('/')}/written"
     spark = docs.sparkSession
@@ -104,6 +107,7 @@ def _write_part(
     tokenizer_file: str,
     end_id: int,
     words_apart: bool,
+    keep_words: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Write the files of one part and return its line of the manifest, if it has rows."""
     # Spark already runs a task on every core.
@@ -114,7 +118,9 @@ def _write_part(
     width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     encode = partial(_encode_texts, tokenizer, width)
     if words_apart:
-        encode = _ENCODERS.setdefault((tokenizer_file, width), _WordEncoder(tokenizer, width))
+        encode = _WordEncoder(tokenizer, width)
+        if keep_words:
+            encode = _ENCODERS.setdefault((tokenizer_file, width), encode)
     end = end_id.to_bytes(width, "little")
     files, path = open_folder(folder)
     name = f"part-{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ kilobytes that scoring tasks read by broadcast.
 
 from __future__ import annotations
 
+import ctypes
 import re
 import zlib
 from collections import Counter
@@ -41,7 +42,7 @@ LEARNING_RATE = 0.05
 DECAY = 1e-4
 #: Scale of the averages, which are small where few of a text's words tell anything.
 GAIN = 100.0
-_WORDS_REMEMBERED = 1 << 18
+_WORDS_REMEMBERED = 1 << 17
 
 
 def features(word: str) -> list[int]:
@@ -100,7 +101,7 @@ class _Rows:
         self.values = np.concatenate(values).astype(np.float32)[:, None]
         self.starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         order = np.argsort(self.columns, kind="stable")
-        self.rows_by_column = np.repeat(np.arange(len(rows)), sizes)[order]
+        self.rows_by_column = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)[order]
         self.values_by_column = self.values[order]
         self.used, self.column_starts = np.unique(self.columns[order], return_index=True)
 
@@ -121,7 +122,7 @@ def _feature_shares(words: Counter) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(f) for f in found])
     weights = np.repeat(np.array(list(words.values())) / words.total() / sizes, sizes)
     shares = np.bincount(np.concatenate(found), weights=weights, minlength=BUCKETS)
-    used = np.flatnonzero(shares)
+    used = np.flatnonzero(shares).astype(np.int32)
     return used, shares[used]
 
 
@@ -162,8 +163,10 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     if not weight.any():
         return blank
     # An entry of weight 0 keeps the row of a text without telling features.
-    rows = [np.append(used[weight[used] > 0], 0) for used, _ in shares]
+    none = np.zeros(1, np.int32)
+    rows = [np.append(used[weight[used] > 0], none) for used, _ in shares]
     values = [np.append((s * weight[used])[weight[used] > 0], 0) for used, s in shares]
+    del shares
     averages = _Rows(rows, values, BUCKETS)
 
     random = np.random.default_rng(0)
@@ -220,7 +223,16 @@ def train(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sample = texts.join(chosen, "id").groupBy("id", "y").agg(F.min("text").alias("text")).collect()
     sample.sort(key=lambda row: (row.id, row.text or "", row.y))
-    return fit([r.text for r in sample], [r.y for r in sample])
+    model = fit([r.text for r in sample], [r.y for r in sample])
+    release_memory()
+    return model
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library would keep it for later."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
@@ -229,7 +241,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         scores = _scorer(model)
-        return pa.array([model.probability(t, scores) for t in texts.to_pylist()], pa.float64())
+        return pa.array([model.probability(t.as_py(), scores) for t in texts], pa.float64())
 
     return score(text)
 

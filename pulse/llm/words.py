@@ -21,6 +21,12 @@ def utf8(texts: pa.Array) -> list[bytes | None]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def each_utf8(texts: pa.Array, at_once: int = 256) -> Iterator[bytes | None]:
+    """The same as :func:`utf8`, a few texts at a time, which keeps memory low."""
+    for at in range(0, len(texts), at_once):
+        yield from utf8(texts.slice(at, at_once))
+
+
 def lower_ascii(text: bytes) -> bytes:
     """``text`` with A-Z in lower case and every other byte as it was."""
     return text.translate(_LOWER)
