@@ -56,7 +56,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Write the mixture as token files and return their index."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)
     written = fresh_path(spark, "corpus")
-    token_files.write_token_files(docs, written, vocabulary, words_apart=True)
+    token_files.write_token_files(docs, written, vocabulary, words_apart=True, keep_words=False)
     return token_files.read_token_files(spark, written)
 
 
