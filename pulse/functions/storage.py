@@ -43,3 +43,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, *order: str) -> DataFrame:
+    """Compute ``df`` once as a Parquet table in the shared folder, and read it from there.
+
+    Unlike :func:`materialize`, readers open only the columns they need, and skip what a
+    filter on the leading column of ``order`` rules out.
+    """
+    path = fresh_path(df.sparkSession, "table")
+    rows = df.sortWithinPartitions(*order) if order else df
+    rows.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -89,9 +89,12 @@ def user_events(
 
 
 def user_daily_activity(
-    feed: DataFrame, messages: DataFrame, as_of: dt.date | None = None
+    feed: DataFrame,
+    messages: DataFrame,
+    as_of: dt.date | None = None,
+    since: dt.date | None = None,
 ) -> DataFrame:
-    """Daily activity facts per app, user, source and action, up to ``as_of``.
+    """Daily activity facts per app, user, source and action, from ``since`` up to ``as_of``.
 
     ``events`` counts the input rows of each combination, duplicates
     included.  Heavy users and duplicate rows are combined map-side before
@@ -100,7 +103,7 @@ def user_daily_activity(
     """
     last = as_date(as_of) if as_of is not None else None
     return (
-        user_events(feed, messages, last=last)
+        user_events(feed, messages, first=since, last=last)
         .groupBy("app", "date", "user_id", "source", "action")
         .agg(F.sum("events").alias("events"))
     )

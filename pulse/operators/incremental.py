@@ -4,40 +4,28 @@ Each function merges one batch of app-tagged events (the shape of
 :func:`pulse.operators.events.activity_events_union`) into a keyed store and
 has a reader that returns the metric over everything merged so far.  Every
 merge first reduces the batch to the store's key, so what is merged is a
-compact aggregate, and it rewrites only the partitions that the batch
-touches.  A batch is known by its id and its source, and replaying it is a no-op;
-late rows simply update their own, older keys.
+compact aggregate, stored for the batch alone.  A batch is known by its id and
+its source, and replaying it changes nothing; late rows count for their own,
+older keys, as readers combine all batches by key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulse.functions.dates import week_start
 from pulse.operators.events import FEED, MESSAGE
-from pulse.sources.merge_store import MergeStore
-
-#: Hash buckets of stores keyed by user or post.  The next merge deals a store anew if it changes.
-KEY_BUCKETS = 16
+from pulse.sources.batch_store import BatchStore
 
 
 def _sorted_union(values):
     return F.array_sort(F.array_distinct(F.flatten(F.collect_list(values))))
 
 
-def daily_actions_store(spark: SparkSession, root: str) -> MergeStore:
-    schema = T.StructType(
-        [
-            T.StructField("date", T.DateType()),
-            T.StructField("action", T.StringType()),
-            T.StructField("total_actions", T.LongType()),
-        ]
-    )
-    return MergeStore(
-        spark, root, schema, ["date", "action"], {"total_actions": F.sum}, "date"
-    )
+def daily_actions_store(spark: SparkSession, root: str) -> BatchStore:
+    schema = "date date, action string, total_actions long"
+    return BatchStore(spark, root, schema, ["date", "action"], {"total_actions": F.sum})
 
 
 def merge_daily_actions(
@@ -49,22 +37,16 @@ def merge_daily_actions(
         .groupBy("date", "action")
         .agg(F.count(F.lit(1)).alias("total_actions"))
     )
-    daily_actions_store(spark, root).merge(counts, batch_id, source=source)
+    daily_actions_store(spark, root).merge(counts, batch_id, source)
 
 
 def daily_actions_table(spark: SparkSession, root: str) -> DataFrame:
     return daily_actions_store(spark, root).read()
 
 
-def user_days_store(spark: SparkSession, root: str) -> MergeStore:
-    schema = T.StructType(
-        [
-            T.StructField("app", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("user_id", T.LongType()),
-        ]
-    )
-    return MergeStore(spark, root, schema, ["app", "date", "user_id"], {}, "date")
+def user_days_store(spark: SparkSession, root: str) -> BatchStore:
+    schema = "app string, date date, user_id long"
+    return BatchStore(spark, root, schema, ["app", "date", "user_id"], {})
 
 
 def merge_daily_active_users(
@@ -76,7 +58,7 @@ def merge_daily_active_users(
         .select("app", "date", "user_id")
         .distinct()
     )
-    user_days_store(spark, root).merge(days, batch_id, source=source)
+    user_days_store(spark, root).merge(days, batch_id, source)
 
 
 def daily_active_users_table(spark: SparkSession, root: str) -> DataFrame:
@@ -89,19 +71,9 @@ def daily_active_users_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reg_dates_store(spark: SparkSession, root: str) -> MergeStore:
-    schema = T.StructType(
-        [T.StructField("user_id", T.LongType()), T.StructField("reg_date", T.DateType())]
-    )
-    return MergeStore(
-        spark,
-        root,
-        schema,
-        ["user_id"],
-        {"reg_date": F.min},
-        ["user_id"],
-        KEY_BUCKETS,
-    )
+def reg_dates_store(spark: SparkSession, root: str) -> BatchStore:
+    schema = "user_id long, reg_date date"
+    return BatchStore(spark, root, schema, ["user_id"], {"reg_date": F.min})
 
 
 def merge_user_reg_dates(
@@ -113,26 +85,16 @@ def merge_user_reg_dates(
         .groupBy("user_id")
         .agg(F.min("date").alias("reg_date"))
     )
-    reg_dates_store(spark, root).merge(firsts, batch_id, source=source)
+    reg_dates_store(spark, root).merge(firsts, batch_id, source)
 
 
 def user_reg_dates_table(spark: SparkSession, root: str) -> DataFrame:
     return reg_dates_store(spark, root).read()
 
 
-def post_first_dates_store(spark: SparkSession, root: str) -> MergeStore:
-    schema = T.StructType(
-        [T.StructField("post_id", T.LongType()), T.StructField("first_date", T.DateType())]
-    )
-    return MergeStore(
-        spark,
-        root,
-        schema,
-        ["post_id"],
-        {"first_date": F.min},
-        ["post_id"],
-        KEY_BUCKETS,
-    )
+def post_first_dates_store(spark: SparkSession, root: str) -> BatchStore:
+    schema = "post_id long, first_date date"
+    return BatchStore(spark, root, schema, ["post_id"], {"first_date": F.min})
 
 
 def merge_post_first_dates(
@@ -148,30 +110,16 @@ def merge_post_first_dates(
         .groupBy("post_id")
         .agg(F.min("date").alias("first_date"))
     )
-    post_first_dates_store(spark, root).merge(firsts, batch_id, source=source)
+    post_first_dates_store(spark, root).merge(firsts, batch_id, source)
 
 
 def post_first_dates_table(spark: SparkSession, root: str) -> DataFrame:
     return post_first_dates_store(spark, root).read()
 
 
-def active_weeks_store(spark: SparkSession, root: str) -> MergeStore:
-    schema = T.StructType(
-        [
-            T.StructField("app", T.StringType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("weeks", T.ArrayType(T.DateType())),
-        ]
-    )
-    return MergeStore(
-        spark,
-        root,
-        schema,
-        ["app", "user_id"],
-        {"weeks": _sorted_union},
-        ["user_id"],
-        KEY_BUCKETS,
-    )
+def active_weeks_store(spark: SparkSession, root: str) -> BatchStore:
+    schema = "app string, user_id long, weeks array<date>"
+    return BatchStore(spark, root, schema, ["app", "user_id"], {"weeks": _sorted_union})
 
 
 def merge_user_active_weeks(
@@ -187,32 +135,18 @@ def merge_user_active_weeks(
         .groupBy("app", "user_id")
         .agg(F.array_sort(F.collect_set(week_start(F.col("date")))).alias("weeks"))
     )
-    active_weeks_store(spark, root).merge(weeks, batch_id, source=source)
+    active_weeks_store(spark, root).merge(weeks, batch_id, source)
 
 
 def user_active_weeks_table(spark: SparkSession, root: str) -> DataFrame:
     return active_weeks_store(spark, root).read()
 
 
-def activity_facts_store(spark: SparkSession, root: str) -> MergeStore:
+def activity_facts_store(spark: SparkSession, root: str) -> BatchStore:
     """Daily activity facts per app, user, source and action, partitioned by day."""
-    schema = T.StructType(
-        [
-            T.StructField("app", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("source", T.StringType()),
-            T.StructField("action", T.StringType()),
-            T.StructField("events", T.LongType()),
-        ]
-    )
-    return MergeStore(
-        spark,
-        root,
-        schema,
-        ["app", "date", "user_id", "source", "action"],
-        {"events": F.sum},
-        "date",
+    schema = "app string, date date, user_id long, source string, action string, events long"
+    return BatchStore(
+        spark, root, schema, ["app", "date", "user_id", "source", "action"], {"events": F.sum}
     )
 
 
@@ -225,15 +159,13 @@ def merge_activity_facts(
         .groupBy("app", "date", "user_id", "source", "action")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    activity_facts_store(spark, root).merge(facts, batch_id, source=source)
+    activity_facts_store(spark, root).merge(facts, batch_id, source)
 
 
-def post_days_store(spark: SparkSession, root: str) -> MergeStore:
+def post_days_store(spark: SparkSession, root: str) -> BatchStore:
     """Distinct ``(post_id, date)`` feed rows, partitioned by day."""
-    schema = T.StructType(
-        [T.StructField("post_id", T.LongType()), T.StructField("date", T.DateType())]
-    )
-    return MergeStore(spark, root, schema, ["post_id", "date"], {}, "date")
+    schema = "post_id long, date date"
+    return BatchStore(spark, root, schema, ["post_id", "date"], {})
 
 
 def merge_post_days(
@@ -247,24 +179,16 @@ def merge_post_days(
         .select("post_id", "date")
         .distinct()
     )
-    post_days_store(spark, root).merge(rows, batch_id, source=source)
+    post_days_store(spark, root).merge(rows, batch_id, source)
 
 
-def user_profile_store(spark: SparkSession, root: str) -> MergeStore:
+def user_profile_store(spark: SparkSession, root: str) -> BatchStore:
     """Per-user first day, sources and active weeks, merged with min and set union."""
-    schema = T.StructType(
-        [
-            T.StructField("user_id", T.LongType()),
-            T.StructField("reg_date", T.DateType()),
-            T.StructField(
-                "sources", T.ArrayType(T.StructType([T.StructField("source", T.StringType())]))
-            ),
-            T.StructField("feed_weeks", T.ArrayType(T.DateType())),
-            T.StructField("message_weeks", T.ArrayType(T.DateType())),
-            T.StructField("last_date", T.DateType()),
-        ]
+    schema = (
+        "user_id long, reg_date date, sources array<struct<source:string>>, "
+        "feed_weeks array<date>, message_weeks array<date>, last_date date"
     )
-    return MergeStore(
+    return BatchStore(
         spark,
         root,
         schema,
@@ -276,8 +200,6 @@ def user_profile_store(spark: SparkSession, root: str) -> MergeStore:
             "message_weeks": _sorted_union,
             "last_date": F.max,
         },
-        ["user_id"],
-        KEY_BUCKETS,
     )
 
 
@@ -305,4 +227,4 @@ def merge_user_profiles(
             F.max("date").alias("last_date"),
         )
     )
-    user_profile_store(spark, root).merge(profiles, batch_id, source=source, last_day="last_date")
+    user_profile_store(spark, root).merge(profiles, batch_id, source)

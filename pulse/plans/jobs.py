@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulse.functions.dates import as_date
+from pulse.functions.dates import as_date, report_window
 from pulse.functions.storage import fresh_path
 from pulse.operators import (
     activity,
@@ -226,7 +226,7 @@ def _report_tables(
 
     The labels are only opened for ``charts``.
     """
-    inputs, day = _inputs(spark, location, as_of, charts)
+    inputs, day = _inputs(spark, location, as_of, charts, window_only="audience" not in halves)
     keep = report.Publisher(None, day, ())
     tables: dict[str, DataFrame] = {}
     if "audience" in halves:
@@ -290,10 +290,11 @@ def write_report_tables(
     )
 
 
-def _inputs(spark: SparkSession, location: str, as_of, charts: bool = True):
+def _inputs(spark: SparkSession, location: str, as_of, charts: bool = True, window_only: bool = False):
     feed, messages, day = _setup(spark, location, as_of)
     labels = label_table(spark, location) if charts else None
-    return report.prepare(feed, messages, labels, day), day
+    since = report_window(day)[0] if window_only else None
+    return report.prepare(feed, messages, labels, day, since), day
 
 
 def daily_report(
@@ -313,7 +314,7 @@ def audience_report(
 def activity_report(
     spark: SparkSession, location: str, as_of=None, output: str | None = None
 ) -> DataFrame:
-    inputs, day = _inputs(spark, location, as_of)
+    inputs, day = _inputs(spark, location, as_of, window_only=True)
     return report.activity_report(inputs, day, output or fresh_path(spark, "pulse-report"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pulse.functions.dates import COHORT_DAYS, WINDOW_DAYS, as_date, report_window
 from pulse.functions.sqltext import render_latest, with_ctes
-from pulse.functions.storage import materialize
+from pulse.functions.storage import materialize, store
 from pulse.operators import activity, audience, comparisons, incremental, lifecycle, retention
 from pulse.operators.comparisons import REPORT_CTES
 from pulse.operators.events import (
@@ -81,9 +81,8 @@ class ReportInputs:
 
     ``facts`` are daily activity facts, ``post_days`` distinct feed post
     days and ``labels`` the current chart labels.  Each is computed the
-    first time a report table needs it and checkpointed, unless it is named
-    in ``stored``: inputs read from a stored table already have a short,
-    durable lineage and are not copied again.
+    first time a report table needs it and written to a table in date order,
+    of which every report table reads its own columns and days.
     """
 
     def __init__(
@@ -92,11 +91,9 @@ class ReportInputs:
         post_days,
         labels,
         last_as_of: dt.date,
-        stored: tuple = (),
         profile_store: DataFrame | None = None,
     ):
         self._sources = {"facts": facts, "post_days": post_days, "labels": labels}
-        self._stored = set(stored)
         self._ready: dict[str, DataFrame] = {}
         self.last_as_of = as_date(last_as_of)
         self.profile_store = profile_store
@@ -131,7 +128,7 @@ class ReportInputs:
         if name not in self._ready:
             source = self._sources[name]
             df = source() if callable(source) else source
-            self._ready[name] = df if name in self._stored else materialize(df)
+            self._ready[name] = store(df, *[c for c in ("date",) if c in df.columns])
         return self._ready[name]
 
     @property
@@ -152,15 +149,20 @@ class ReportInputs:
 
 
 def prepare(
-    feed: DataFrame, messages: DataFrame, labels: DataFrame | None, last_as_of: dt.date
+    feed: DataFrame,
+    messages: DataFrame,
+    labels: DataFrame | None,
+    last_as_of: dt.date,
+    since: dt.date | None = None,
 ) -> ReportInputs:
     """Roll the events up once for every run date up to ``last_as_of``.
 
-    Without ``labels`` the chart series can't be made; every other table can.
+    Without ``labels`` the chart series can't be made; every other table can.  With
+    ``since``, users' events before that day are left out, which the activity tables allow.
     """
     last_as_of = as_date(last_as_of)
     return ReportInputs(
-        lambda: user_daily_activity(feed, messages, last_as_of),
+        lambda: user_daily_activity(feed, messages, last_as_of, since),
         lambda: activity.post_days(feed, last_as_of - dt.timedelta(days=1)).distinct(),
         None if labels is None else lambda: current_report_labels(labels),
         last_as_of,
@@ -189,20 +191,17 @@ def prepare_from_stores(
     last_as_of = as_date(last_as_of)
     profile_store = None
     if profiles_root is not None:
-        store = incremental.user_profile_store(spark, profiles_root)
-        reach = store.merged_through()
+        profiles = incremental.user_profile_store(spark, profiles_root).read()
+        reach = profiles.agg(F.max("last_date")).first()[0]
         if reach is None or reach <= last_as_of:
-            profile_store = store.read().drop("last_date")
+            profile_store = profiles.drop("last_date")
     return ReportInputs(
-        lambda: incremental.activity_facts_store(spark, facts_root).read_parts(
-            last=last_as_of.isoformat()
-        ),
-        lambda: incremental.post_days_store(spark, post_days_root).read_parts(
-            last=(last_as_of - dt.timedelta(days=1)).isoformat()
+        lambda: bounded(incremental.activity_facts_store(spark, facts_root).read(), None, last_as_of),
+        lambda: bounded(
+            incremental.post_days_store(spark, post_days_root).read(), None, last_as_of - dt.timedelta(days=1)
         ),
         lambda: current_report_labels(labels),
         last_as_of,
-        stored=("facts", "post_days"),
         profile_store=profile_store,
     )
 

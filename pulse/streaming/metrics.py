@@ -19,7 +19,6 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pulse.functions.numbers import basis_points, ratio
@@ -27,24 +26,15 @@ from pulse.operators import incremental
 from pulse.operators.activity import post_freshness_from_days
 from pulse.operators.events import FEED, MESSAGE
 from pulse.operators.lifecycle import weekly_lifecycle_from_weeks
-from pulse.sources.merge_store import MergeStore
+from pulse.sources.batch_store import BatchStore
 
 Merge = Callable[[SparkSession, str, DataFrame, int, str], None]
 
 
-def activity_days_store(spark: SparkSession, root: str) -> MergeStore:
+def activity_days_store(spark: SparkSession, root: str) -> BatchStore:
     """Distinct ``(app, date, user_id, source)`` activity rows, by day."""
-    schema = T.StructType(
-        [
-            T.StructField("app", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("source", T.StringType()),
-        ]
-    )
-    return MergeStore(
-        spark, root, schema, ["app", "date", "user_id", "source"], {}, "date"
-    )
+    schema = "app string, date date, user_id long, source string"
+    return BatchStore(spark, root, schema, ["app", "date", "user_id", "source"], {})
 
 
 def merge_activity_days(
@@ -55,23 +45,13 @@ def merge_activity_days(
         .select("app", "date", "user_id", "source")
         .distinct()
     )
-    activity_days_store(spark, root).merge(rows, batch_id, source=source)
+    activity_days_store(spark, root).merge(rows, batch_id, source)
 
 
-def user_sources_store(spark: SparkSession, root: str) -> MergeStore:
+def user_sources_store(spark: SparkSession, root: str) -> BatchStore:
     """Distinct ``(user_id, source)`` pairs, by user bucket."""
-    schema = T.StructType(
-        [T.StructField("user_id", T.LongType()), T.StructField("source", T.StringType())]
-    )
-    return MergeStore(
-        spark,
-        root,
-        schema,
-        ["user_id", "source"],
-        {},
-        ["user_id"],
-        incremental.KEY_BUCKETS,
-    )
+    schema = "user_id long, source string"
+    return BatchStore(spark, root, schema, ["user_id", "source"], {})
 
 
 def merge_user_sources(
@@ -82,7 +62,7 @@ def merge_user_sources(
         .select("user_id", "source")
         .distinct()
     )
-    user_sources_store(spark, root).merge(rows, batch_id, source=source)
+    user_sources_store(spark, root).merge(rows, batch_id, source)
 
 
 def start_merging(
@@ -139,17 +119,10 @@ def daily_actions_result(spark: SparkSession, root: str) -> DataFrame:
     return incremental.daily_actions_table(spark, f"{root.rstrip('/')}/daily_actions")
 
 
-def app_actions_store(spark: SparkSession, root: str) -> MergeStore:
+def app_actions_store(spark: SparkSession, root: str) -> BatchStore:
     """Event counts per app, day and action."""
-    schema = T.StructType(
-        [
-            T.StructField("app", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("action", T.StringType()),
-            T.StructField("events", T.LongType()),
-        ]
-    )
-    return MergeStore(spark, root, schema, ["app", "date", "action"], {"events": F.sum}, "date")
+    schema = "app string, date date, action string, events long"
+    return BatchStore(spark, root, schema, ["app", "date", "action"], {"events": F.sum})
 
 
 def merge_app_actions(
@@ -160,7 +133,7 @@ def merge_app_actions(
         .groupBy("app", "date", "action")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    app_actions_store(spark, root).merge(counts, batch_id, source=source)
+    app_actions_store(spark, root).merge(counts, batch_id, source)
 
 
 ACTIONS_PER_USER_STORES = {

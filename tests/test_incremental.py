@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulse.operators import incremental
 from pulse.operators.events import activity_events_union
-from pulse.sources.merge_store import KEEP_VERSIONS, MergeStore
 from tests.compare import rows_of
 from tests.fixtures import feed_frame, message_frame
 
@@ -63,78 +61,27 @@ def total(store):
     return store.read().agg(F.sum("total_actions")).first()[0]
 
 
-def test_a_late_retry_keeps_what_was_merged_since(spark, scratch, monkeypatch):
+def test_a_merge_that_stops_midway_changes_nothing(spark, scratch):
     store = incremental.daily_actions_store(spark, scratch)
     first, second = action_counts(events(spark, BATCH_1)), action_counts(events(spark, BATCH_2))
     store.merge(first, 0)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(MergeStore, "_commit", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            store.merge(second, 1)
-    assert not store.applied(1)
-    assert total(store) == 2
+    stopped = F.when(F.raise_error(F.lit("stopped")).isNull(), 1).cast("long")
+    for batch_id in (0, 1):
+        with pytest.raises(Exception, match="stopped"):
+            store.merge(second.withColumn("total_actions", stopped), batch_id)
+        assert total(store) == 2
     store.merge(first, 2)
     store.merge(second, 1)
     store.merge(second, 1)
     assert total(store) == 6
 
 
-def test_a_merge_that_lost_a_race_starts_again(spark, scratch, monkeypatch):
-    store = incremental.daily_actions_store(spark, scratch)
-    batch = action_counts(events(spark, BATCH_1))
-    commit = MergeStore._commit
-
-    def overtaken(self, before, after):
-        monkeypatch.setattr(MergeStore, "_commit", commit)
-        store.merge(batch, 7)
-        return commit(self, before, after)
-
-    monkeypatch.setattr(MergeStore, "_commit", overtaken)
-    store.merge(batch, 8)
-    assert store.applied(7) and store.applied(8)
-    assert total(store) == 4
-
-
 def test_sources_number_their_batches_apart(spark, scratch):
     for source in ("a", "b", "a"):
         incremental.merge_daily_actions(spark, scratch, events(spark, BATCH_1), 0, source)
     assert total(incremental.daily_actions_store(spark, scratch)) == 4
 
 
-def test_another_number_of_buckets_deals_the_store_anew(spark, scratch, monkeypatch):
-    users = [(i, 1, "view", "2024-05-01 10:00:00", "ads") for i in range(40)]
-    incremental.merge_user_reg_dates(spark, scratch, events(spark, users), 0)
-    monkeypatch.setattr(incremental, "KEY_BUCKETS", 5)
-    incremental.merge_user_reg_dates(spark, scratch, events(spark, users[:3]), 1)
-    store = incremental.reg_dates_store(spark, scratch)
-    assert sorted(r.user_id for r in store.read().collect()) == list(range(40))
-    assert set(store.current().parts) == set("01234")
-
-
-def test_no_success_markers_are_needed(spark, scratch):
-    setting = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    spark.conf.set(setting, "false")
-    try:
-        for _ in range(2):
-            incremental.merge_daily_actions(spark, scratch, events(spark, BATCH_1), 0)
-    finally:
-        spark.conf.unset(setting)
-    assert total(incremental.daily_actions_store(spark, scratch)) == 2
-
-
-def test_readers_keep_their_version_and_old_ones_go(spark, scratch):
-    store = incremental.daily_actions_store(spark, scratch)
-    store.merge(action_counts(events(spark, BATCH_1)), 0)
-    before = store.read()
-    store.merge(action_counts(events(spark, BATCH_1)), 1)
-    assert before.agg(F.sum("total_actions")).first()[0] == 2
-    for batch_id in range(2, KEEP_VERSIONS + 4):
-        store.merge(action_counts(events(spark, BATCH_1)), batch_id)
-    # Two days, in the current version and the last ones before it.
-    assert len(list(Path(scratch, "data").glob("*/part=*"))) == 2 * (1 + KEEP_VERSIONS)
-    assert total(store) == 2 * (KEEP_VERSIONS + 4)
-
-
 def test_merging_everything_equals_a_recount(spark, scratch):
     incremental.merge_daily_active_users(spark, scratch, events(spark, BATCH_1), 0)
     incremental.merge_daily_active_users(spark, scratch, events(spark, BATCH_2 + BATCH_1), 1)
