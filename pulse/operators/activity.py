@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,14 +143,14 @@ def post_freshness(feed: DataFrame, as_of: dt.date, days: int = WINDOW_DAYS) ->
     return post_freshness_from_days(post_days(feed, last), first, last)
 
 
-def post_freshness_pivot(freshness: DataFrame) -> DataFrame:
+def post_freshness_pivot(freshness: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per day with new and old post counts side by side, 0 if missing."""
     return (
-        freshness.groupBy(iso_day_text(F.col("date")).alias("date"))
+        freshness.groupBy(*by, iso_day_text(F.col("date")).alias("date"))
         .pivot("type", list(FRESHNESS_TYPES))
         .agg(F.sum("posts"))
         .fillna(0, subset=list(FRESHNESS_TYPES))
-        .select("date", *[F.col(t).cast("long").alias(t) for t in FRESHNESS_TYPES])
+        .select(*by, "date", *[F.col(t).cast("long").alias(t) for t in FRESHNESS_TYPES])
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +110,7 @@ def weekly_lifecycle_messages(messages: DataFrame, as_of: dt.date) -> DataFrame:
     return weekly_lifecycle(messages, as_of, MESSAGE)
 
 
-def pivot_lifecycles(lifecycles: DataFrame) -> DataFrame:
+def pivot_lifecycles(lifecycles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per-app lifecycle rows as one row per app and week, 0 for missing statuses.
 
     The week is the Monday as ``yyyy-MM-dd`` text.  The status values are
@@ -117,11 +118,11 @@ def pivot_lifecycles(lifecycles: DataFrame) -> DataFrame:
     discover them.
     """
     return (
-        lifecycles.groupBy("app", iso_day_text(F.col("current_week")).alias("current_week"))
+        lifecycles.groupBy(*by, "app", iso_day_text(F.col("current_week")).alias("current_week"))
         .pivot("status", list(STATUSES))
         .agg(F.sum("users"))
         .fillna(0, subset=list(STATUSES))
-        .select("app", "current_week", *[F.col(s).cast("long").alias(s) for s in STATUSES])
+        .select(*by, "app", "current_week", *[F.col(s).cast("long").alias(s) for s in STATUSES])
     )
 
 

@@ -95,18 +95,19 @@ def cohort_retention_distinct_users(
     return cohort_retention(feed, messages, as_of, cohort_days, distinct_users=True)
 
 
-def retention_curve(cohorts: DataFrame) -> DataFrame:
+def retention_curve(cohorts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unweighted mean cohort retention per cohort age and source.
 
     A cohort with nobody active at an age has no row there and is left out
     of that mean.  The mean is taken over integer basis points and rounded
-    half to even.
+    half to even.  With ``by`` (such as ``["as_of"]``) each group has its own curve.
     """
     bp = F.rint(F.col("cohort_retention") * F.lit(10000.0)).cast("long")
     return (
-        cohorts.groupBy("day", "source")
+        cohorts.groupBy(*by, "day", "source")
         .agg(F.sum(bp).alias("bp_sum"), F.count(bp).alias("bp_count"))
         .select(
+            *by,
             "day",
             "source",
             (

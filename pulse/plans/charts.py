@@ -7,6 +7,8 @@ default series, the one the charts fall back to for unknown categories.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ DEFAULT_SERIES = {
 }
 
 
-def _points(df: DataFrame, panel: str, kind: str, x: Column, series: Column, y: Column) -> DataFrame:
+def _points(
+    df: DataFrame, panel: str, kind: str, x: Column, series: Column, y: Column, by: Sequence[str]
+) -> DataFrame:
     return df.select(
+        *by,
         F.lit(panel).alias("panel"),
         F.lit(kind).alias("kind"),
         x.cast("date").alias("x"),
@@ -38,9 +43,12 @@ def _points(df: DataFrame, panel: str, kind: str, x: Column, series: Column, y:
     )
 
 
-def _wide_points(df: DataFrame, panel: str, kind: str, x: Column, series: list[str]) -> DataFrame:
+def _wide_points(
+    df: DataFrame, panel: str, kind: str, x: Column, series: list[str], by: Sequence[str]
+) -> DataFrame:
     """One point per listed column of each row, the column name as series."""
     exploded = df.select(
+        *by,
         x.alias("_x"),
         F.inline(
             F.array(
@@ -51,10 +59,10 @@ def _wide_points(df: DataFrame, panel: str, kind: str, x: Column, series: list[s
             )
         ),
     )
-    return _points(exploded, panel, kind, F.col("_x"), F.col("_series"), F.col("_y"))
+    return _points(exploded, panel, kind, F.col("_x"), F.col("_series"), F.col("_y"), by)
 
 
-def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
+def label_points(points: DataFrame, labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach labels from ``current_report_labels`` rows to chart points."""
     default = F.lit(None).cast("string")
     for panel, series in DEFAULT_SERIES.items():
@@ -68,6 +76,7 @@ def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
         .join(own, ["panel", "series"], "left")
         .join(fallback, ["panel", "default_series"], "left")
         .select(
+            *by,
             "panel",
             "kind",
             "x",
@@ -79,12 +88,19 @@ def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def audience_chart_series(
-    dau: DataFrame, new_users: DataFrame, lifecycle_pivot: DataFrame, labels: DataFrame
+    dau: DataFrame,
+    new_users: DataFrame,
+    lifecycle_pivot: DataFrame,
+    labels: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Points of the DAU, new-user and the two lifecycle panels."""
+    """Points of the DAU, new-user and the two lifecycle panels.
+
+    With ``by`` (such as ``["as_of"]``) the inputs and the result carry these columns too.
+    """
     statuses = ["gone", "new", "retained"]
     points = (
-        _points(dau, "dau_by_app", "line", F.col("date"), F.col("app"), F.col("users"))
+        _points(dau, "dau_by_app", "line", F.col("date"), F.col("app"), F.col("users"), by)
         .unionByName(
             _points(
                 new_users,
@@ -93,6 +109,7 @@ def audience_chart_series(
                 F.col("reg_date"),
                 F.col("source"),
                 F.col("new_users"),
+                by,
             )
         )
         .unionByName(
@@ -102,6 +119,7 @@ def audience_chart_series(
                 "stacked_bar",
                 F.to_date("current_week"),
                 statuses,
+                by,
             )
         )
         .unionByName(
@@ -111,19 +129,24 @@ def audience_chart_series(
                 "stacked_bar",
                 F.to_date("current_week"),
                 statuses,
+                by,
             )
         )
     )
-    return label_points(points, labels)
+    return label_points(points, labels, by)
 
 
 def activity_chart_series(
-    actions: DataFrame, per_user: DataFrame, posts_pivot: DataFrame, labels: DataFrame
+    actions: DataFrame,
+    per_user: DataFrame,
+    posts_pivot: DataFrame,
+    labels: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Points of the actions, per-user rates and post freshness panels."""
     points = (
         _points(
-            actions, "actions_by_type", "line", F.col("date"), F.col("action"), F.col("total_actions")
+            actions, "actions_by_type", "line", F.col("date"), F.col("action"), F.col("total_actions"), by
         )
         .unionByName(
             _wide_points(
@@ -132,15 +155,16 @@ def activity_chart_series(
                 "line",
                 F.col("date"),
                 ["likes_per_user", "views_per_user", "messages_per_user"],
+                by,
             )
         )
         .unionByName(
             _wide_points(
-                posts_pivot, "posts_by_freshness", "stacked_bar", F.to_date("date"), ["new", "old"]
+                posts_pivot, "posts_by_freshness", "stacked_bar", F.to_date("date"), ["new", "old"], by
             )
         )
     )
-    return label_points(points, labels)
+    return label_points(points, labels, by)
 
 
 # Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.

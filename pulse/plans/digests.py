@@ -61,20 +61,24 @@ ACTIVITY_LINES = (
 _FIGURE = re.compile(r"\{([^{}]+)\}")
 
 
-def _figures(df: DataFrame, key: Column, texts: dict[str, Column]) -> DataFrame:
+def _figures(df: DataFrame, key: Column, texts: dict[str, Column], by: list[str]) -> DataFrame:
     """``(name, text)`` rows: one per figure of each row, named ``key.suffix``."""
     entries = [
         F.struct(F.concat(key, F.lit("." + suffix)).alias("name"), text.alias("text"))
         for suffix, text in texts.items()
     ]
-    return df.select(F.inline(F.array(*entries)))
-
-
-def _fill(figures: DataFrame, lines: tuple[str, ...]) -> DataFrame:
-    """The digest rows ``(line_no, text)`` with figures filled in."""
-    gathered = figures.agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("figures")
-    )
+    return df.select(*by, F.inline(F.array(*entries)))
+
+
+def _fill(figures: DataFrame, lines: tuple[str, ...], groups: DataFrame | None) -> DataFrame:
+    """The digest rows ``(line_no, text)`` with figures filled in, for each of ``groups``."""
+    by = groups.columns if groups is not None else []
+    if groups is not None:
+        # A group without figures has a digest too.
+        none = F.lit(None).cast("string")
+        figures = figures.unionByName(groups.select(*by, none.alias("name"), none.alias("text")))
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", "text"))
+    gathered = figures.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("figures"))
     rendered = []
     for number, template in enumerate(lines, start=1):
         parts: list[Column] = []
@@ -86,11 +90,21 @@ def _fill(figures: DataFrame, lines: tuple[str, ...]) -> DataFrame:
             position = match.end()
         parts.append(F.lit(template[position:]))
         rendered.append(F.struct(F.lit(number).alias("line_no"), F.concat(*parts).alias("text")))
-    return gathered.select(F.inline(F.array(*rendered)))
+    return gathered.select(*by, F.inline(F.array(*rendered)))
+
 
+def audience_digest(
+    dau_wow: DataFrame,
+    new_users_wow: DataFrame,
+    checkpoints: DataFrame,
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """The 21 lines of the audience digest: DAU per app, new users, retention.
 
-def audience_digest(dau_wow: DataFrame, new_users_wow: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The 21 lines of the audience digest: DAU per app, new users, retention."""
+    With ``groups``, such as a table of run dates, there is a digest for each of its rows,
+    from the inputs' rows with the same values in its columns.
+    """
+    by = groups.columns if groups is not None else []
     dau = _figures(
         dau_wow,
         F.col("app"),
@@ -101,6 +115,7 @@ def audience_digest(dau_wow: DataFrame, new_users_wow: DataFrame, checkpoints: D
             "u0": count_text(F.col("users_week_ago")),
             "c": figure_text(F.col("change_pct"), 1),
         },
+        by,
     )
     new = _figures(
         new_users_wow,
@@ -114,16 +129,19 @@ def audience_digest(dau_wow: DataFrame, new_users_wow: DataFrame, checkpoints: D
             "n0": count_text(F.col("new_users_previous")),
             "c": figure_text(F.col("change_pct"), 2),
         },
+        by,
     )
     retention = checkpoints.select(
+        *by,
         F.concat(F.lit("retention."), F.col("day").cast("string")).alias("name"),
         figure_text(F.col("retention_pct"), 1).alias("text"),
     )
-    return _fill(dau.unionByName(new).unionByName(retention), AUDIENCE_LINES)
+    return _fill(dau.unionByName(new).unionByName(retention), AUDIENCE_LINES, groups)
 
 
-def activity_digest(actions_wow: DataFrame) -> DataFrame:
+def activity_digest(actions_wow: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """The 13 lines of the activity digest: likes, views and messages."""
+    by = groups.columns if groups is not None else []
     figures = _figures(
         actions_wow,
         F.col("action"),
@@ -136,8 +154,9 @@ def activity_digest(actions_wow: DataFrame) -> DataFrame:
             "p0": figure_text(F.col("per_user_week_ago"), 1),
             "c": figure_text(F.col("change_pct"), 1),
         },
+        by,
     )
-    return _fill(figures, ACTIVITY_LINES)
+    return _fill(figures, ACTIVITY_LINES, groups)
 
 
 # Reference SQL (DuckDB dialect); ``{as_of}`` stands for the run date.

@@ -351,3 +351,29 @@ def report_catch_up(spark: SparkSession, location: str, output: str | None = Non
     return report.report_catch_up(
         runs, feed, messages, label_table(spark, location), output or fresh_path(spark, "pulse-report")
     )
+
+
+def report_backfill_together(
+    spark: SparkSession, location: str, from_date=None, to_date=None, output: str | None = None
+) -> DataFrame:
+    """Publish all report tables of a range of run dates, worked out together, and return their rows.
+
+    By default the range is the week ending the day after the data.
+    """
+    feed, messages, last = _setup(spark, location, to_date)
+    first = as_date(from_date) if from_date is not None else last - dt.timedelta(days=6)
+    root = output or fresh_path(spark, "pulse-report")
+    return history.publish_history(feed, messages, label_table(spark, location), first, last, root)
+
+
+def report_resume(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Publish the report tables that scheduled runs left unfinished, and return which they were."""
+    feed, messages = event_tables(spark, location)
+    return history.resume_reports(
+        tables.report_runs(spark, tables.table_location(location, "report_runs")),
+        tables.report_writes(spark, tables.table_location(location, "report_writes")),
+        feed,
+        messages,
+        label_table(spark, location),
+        output or fresh_path(spark, "pulse-report"),
+    )

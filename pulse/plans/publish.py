@@ -10,9 +10,9 @@ other date alone.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,12 +25,27 @@ def partition_path(root: str, name: str, as_of: dt.date) -> str:
     return f"{root.rstrip('/')}/{name}/as_of={as_date(as_of).isoformat()}"
 
 
+def publish_dates(df: DataFrame, root: str, name: str, dates: Sequence[dt.date]) -> None:
+    """Write the rows of several run dates, which ``as_of`` tells apart.
+
+    Each date's stored rows are replaced once all new ones are written, so a run that stops
+    midway leaves the published table as it was.  Dates without rows end up without any.
+    """
+    # Rows are counted while they are written, at no second pass over the data.
+    counts = Observation()
+    dates = [as_date(day) for day in dates]
+    rows = df.observe(counts, *[F.count_if(F.col("as_of") == F.lit(d)).alias(str(d)) for d in dates])
+    writer = rows.write.partitionBy("as_of").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(f"{root.rstrip('/')}/{name}")
+    for day in (day for day in dates if not counts.get.get(str(day))):
+        none = df.sparkSession.createDataFrame([], T.StructType([f for f in df.schema if f.name != "as_of"]))
+        none.write.mode("overwrite").parquet(partition_path(root, name, day))
+
+
 def publish_table(df: DataFrame, root: str, name: str, as_of: dt.date) -> str:
     """Write one table's rows for ``as_of``, replacing what was stored for that date."""
-    target = partition_path(root, name, as_of)
-    rows = df.drop("as_of") if "as_of" in df.columns else df
-    rows.write.mode("overwrite").parquet(target)
-    return target
+    publish_dates(df.withColumn("as_of", F.lit(as_date(as_of))), root, name, [as_of])
+    return partition_path(root, name, as_of)
 
 
 def read_report(

@@ -37,6 +37,7 @@ from pulse.operators.events import (
 )
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
+from pulse.plans.history import run_dates
 from pulse.plans.publish import publish_table, read_report
 
 #: Tables the audience half publishes.
@@ -351,13 +352,6 @@ def daily_report(inputs: ReportInputs, as_of: dt.date, root: str) -> DataFrame:
     return keep("digests", lines)
 
 
-def run_dates(first: dt.date, last: dt.date) -> list[dt.date]:
-    first, last = as_date(first), as_date(last)
-    if first > last:
-        raise ValueError("the first run date is after the last")
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
 def report_backfill(
     feed: DataFrame,
     messages: DataFrame,

@@ -55,6 +55,17 @@ REPORT_RUNS_SCHEMA = T.StructType(
 )
 REPORT_RUNS_REQUIRED = ("run_id", "as_of", "attempt", "state")
 
+REPORT_WRITES_SCHEMA = T.StructType(
+    [
+        T.StructField("write_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("report_table", T.StringType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("finished_at", T.TimestampNTZType()),
+    ]
+)
+REPORT_WRITES_REQUIRED = ("run_id", "report_table", "finished_at")
+
 REPORT_LABELS_SCHEMA = T.StructType(
     [
         T.StructField("panel", T.StringType()),

@@ -23,6 +23,8 @@ from pulse.sources.schemas import (
     REPORT_LABELS_SCHEMA,
     REPORT_RUNS_REQUIRED,
     REPORT_RUNS_SCHEMA,
+    REPORT_WRITES_REQUIRED,
+    REPORT_WRITES_SCHEMA,
 )
 
 _INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
@@ -124,6 +126,21 @@ def report_runs(
     )
 
 
+def report_writes(
+    spark: SparkSession,
+    location: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Writes of report tables by the attempts of the daily run."""
+    return conform(
+        _load(spark, location, fmt, options),
+        REPORT_WRITES_SCHEMA,
+        REPORT_WRITES_REQUIRED,
+        "report_writes",
+    )
+
+
 def report_labels(
     spark: SparkSession,
     location: str,

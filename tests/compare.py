@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("feed_actions", "message_actions", "report_labels", "report_runs")
+TABLES = ("feed_actions", "message_actions", "report_labels", "report_runs", "report_writes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
