@@ -157,49 +157,6 @@ def profiles_from_store(
     )
 
 
-def user_timelines(activity: DataFrame, last: dt.date) -> DataFrame:
-    """Per user, every distinct ``(app, date, source)`` activity day up to ``last``.
-
-    One aggregation keyed by user, over distinct days.  A set is
-    bounded by the days of history times apps and sources.  The profile of
-    any run date up to ``last`` follows from it without another shuffle
-    (:func:`profiles_from_timelines`), which is what lets a backfill of many
-    dates aggregate the users once.
-    """
-    return (
-        active_days(bounded(activity, None, last))
-        .groupBy("user_id")
-        .agg(F.collect_set(F.struct(F.col("app"), F.col("date"), F.col("source"))).alias("days"))
-    )
-
-
-def profiles_from_timelines(timelines: DataFrame, as_of: dt.date, cohort_days: int) -> DataFrame:
-    """:func:`user_profiles` rows of ``as_of``, read off :func:`user_timelines` rows."""
-    as_of = as_date(as_of)
-    cohort_start = as_of - dt.timedelta(days=cohort_days)
-    days = F.filter("days", lambda d: d["date"] <= F.lit(as_of))
-
-    def weeks(app: str):
-        return F.array_distinct(
-            F.transform(F.filter(days, lambda d: d["app"] == F.lit(app)), lambda d: week_start(d["date"]))
-        )
-
-    return (
-        timelines.select("user_id", days.alias("days"))
-        .where(F.size("days") > 0)
-        .select(
-            "user_id",
-            F.array_min(F.transform("days", lambda d: d["date"])).alias("reg_date"),
-            F.array_distinct(
-                F.transform("days", lambda d: F.struct(d["source"].alias("source")))
-            ).alias("sources"),
-            F.filter("days", lambda d: d["date"] >= F.lit(cohort_start)).alias("recent"),
-            weeks(FEED).alias("feed_weeks"),
-            weeks(MESSAGE).alias("message_weeks"),
-        )
-    )
-
-
 def user_profiles(activity: DataFrame, as_of: dt.date, cohort_days: int) -> DataFrame:
     """One row per user with everything the audience metrics need about them.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -267,6 +267,11 @@ class ReportHistory:
             raise ValueError(f"{name} is not a report table")
         return getattr(self, name)
 
+    def publish(self, dates_of: Mapping[str, Sequence[dt.date]], root: str) -> None:
+        """Publish the named tables for the given run dates each, and nothing else."""
+        for name, dates in dates_of.items():
+            publish_dates(self.table(name).where(F.col("as_of").isin(*dates)), root, name, dates)
+
 
 def report_history(
     feed: DataFrame, messages: DataFrame, labels: DataFrame, first: dt.date, last: dt.date
@@ -293,9 +298,9 @@ def publish_history(
     """
     history = report_history(feed, messages, labels, first, last)
     dates = run_dates(first, last)
+    history.publish(dict.fromkeys(REPORT_TABLES, dates), root)
     tables = []
     for name in REPORT_TABLES:
-        publish_dates(history.table(name), root, name, dates)
         stored = read_report(feed.sparkSession, root, name, schema=history.table(name).schema)
         tables.append(as_report_rows(stored.where(F.col("as_of").between(dates[0], dates[-1])), name))
     return reduce(DataFrame.unionByName, tables)
@@ -345,8 +350,7 @@ def resume_reports(
     if dates_of:
         needed = [day for dates in dates_of.values() for day in dates]
         history = report_history(feed, messages, labels, min(needed), max(needed))
-        for name, dates in dates_of.items():
-            publish_dates(history.table(name).where(F.col("as_of").isin(*dates)), root, name, dates)
+        history.publish(dates_of, root)
     return pending
 
 

@@ -11,8 +11,8 @@ digests, charts) read a few stored rows: nothing is recomputed from the raw
 events, and an executor loss costs at most one stage.
 
 Events dated after the run date never enter the facts, so a run date gives
-the same tables whenever it runs, and a backfill can roll the events up
-once for its last date and serve every earlier date from the same facts.
+the same tables whenever it runs.  Ranges of run dates are worked out together
+(:mod:`pulse.plans.history`).
 """
 
 from __future__ import annotations
@@ -30,14 +30,12 @@ from pulse.operators.comparisons import REPORT_CTES
 from pulse.operators.events import (
     bounded,
     profiles_from_store,
-    profiles_from_timelines,
     user_daily_activity,
     user_profiles,
-    user_timelines,
 )
 from pulse.operators.labels import current_report_labels
 from pulse.plans import charts, digests
-from pulse.plans.history import run_dates
+from pulse.plans.history import REPORT_TABLES, report_history, run_dates
 from pulse.plans.publish import publish_table, read_report
 
 #: Tables the audience half publishes.
@@ -98,29 +96,15 @@ class ReportInputs:
         self._ready: dict[str, DataFrame] = {}
         self.last_as_of = as_date(last_as_of)
         self.profile_store = profile_store
-        self._timelines: DataFrame | None = None
-
-    def use_timelines(self) -> None:
-        """Serve profiles of every run date from one per-user aggregation.
-
-        Worth it when several run dates share these inputs, as in a backfill:
-        the users are aggregated once, and each date's profiles are a
-        map-only filter of their activity days.
-        """
-        if self.profile_store is None and self._timelines is None:
-            self._timelines = materialize(user_timelines(self.facts, self.last_as_of))
 
     def profiles(self, as_of: dt.date, cohort_days: int) -> DataFrame:
         """Per-user profiles of ``as_of``, checkpointed.
 
         From the profile store when there is one and ``as_of`` is the last run
-        date, up to which its events reach; from the shared timelines when a
-        range of dates is run; else aggregated from the facts.
+        date, up to which its events reach; else aggregated from the facts.
         """
         if self.profile_store is not None and as_date(as_of) == self.last_as_of:
             rows = profiles_from_store(self.profile_store, self.facts, as_of, cohort_days)
-        elif self._timelines is not None:
-            rows = profiles_from_timelines(self._timelines, as_of, cohort_days)
         else:
             rows = user_profiles(bounded(self.facts, None, as_of), as_of, cohort_days)
         return materialize(rows)
@@ -360,17 +344,13 @@ def report_backfill(
     to_date: dt.date,
     root: str,
 ) -> DataFrame:
-    """Publish the daily report of every run date in a range; return their KPI rows.
+    """Publish every report table of all run dates in a range; return their KPI rows.
 
-    The events are rolled up once, for the last date; each date then reads
-    only the facts on or before it, exactly as its own daily run would.
+    The tables of all dates are worked out together, each from the events on or before it.
     """
     dates = run_dates(from_date, to_date)
-    inputs = prepare(feed, messages, labels, dates[-1])
-    if len(dates) > 1:
-        inputs.use_timelines()
-    for day in dates:
-        daily_report(inputs, day, root)
+    history = report_history(feed, messages, labels, dates[0], dates[-1])
+    history.publish(dict.fromkeys(REPORT_TABLES, dates), root)
     kpis = read_report(feed.sparkSession, root, "report_kpis")
     return kpis.where(F.col("as_of").between(F.lit(dates[0]), F.lit(dates[-1]))).select(
         "as_of", "metric", "dimension", "current", "previous", "change_pct"
@@ -405,20 +385,16 @@ def report_catch_up(
     labels: DataFrame,
     root: str,
 ) -> DataFrame:
-    """Publish the daily report of every run date that never succeeded.
+    """Publish every report table of the run dates that never succeeded.
 
-    The dates come from :func:`unfinished_runs`; they are checkpointed, then
-    brought to the driver to schedule one report per date (the list is
-    bounded by the schedule's calendar, not by data volume).
+    The dates come from :func:`unfinished_runs`; their list, which the schedule's calendar
+    bounds, is brought to the driver.
     """
     pending = materialize(unfinished_runs(runs))
     dates = sorted(row.as_of for row in pending.select("as_of").collect())
     if dates:
-        inputs = prepare(feed, messages, labels, dates[-1])
-        if len(dates) > 1:
-            inputs.use_timelines()
-        for day in dates:
-            daily_report(inputs, day, root)
+        history = report_history(feed, messages, labels, dates[0], dates[-1])
+        history.publish(dict.fromkeys(REPORT_TABLES, dates), root)
     return pending
 
 

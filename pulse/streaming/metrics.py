@@ -14,6 +14,7 @@ final row per app and day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import Future
 
@@ -26,6 +27,8 @@ from pulse.operators import incremental
 from pulse.operators.activity import post_freshness_from_days
 from pulse.operators.events import FEED, MESSAGE
 from pulse.operators.lifecycle import weekly_lifecycle_from_weeks
+from pulse.plans.history import kpi_history_from_activity
+from pulse.plans.publish import publish_table, read_report
 from pulse.sources.batch_store import BatchStore
 
 Merge = Callable[[SparkSession, str, DataFrame, int, str], None]
@@ -72,11 +75,13 @@ def start_merging(
     checkpoint: str,
     available_now: bool = False,
     query_name: str | None = None,
+    after_batch: Callable[[SparkSession], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that merges every micro-batch into the named stores under ``root``.
 
     Batches are known by the query's id, which its checkpoint keeps: a restarted query goes
     on where it stopped, and one with a new checkpoint counts its batches anew.
+    ``after_batch`` is called when a batch is in all stores.
     """
     query_id: Future[str] = Future()
 
@@ -88,6 +93,8 @@ def start_merging(
                 merge(batch.sparkSession, f"{root.rstrip('/')}/{name}", batch, batch_id, source)
         finally:
             batch.unpersist()
+        if after_batch:
+            after_batch(batch.sparkSession)
 
     writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
@@ -253,6 +260,37 @@ def cohort_retention_result(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def start_report_kpis(
+    events: DataFrame,
+    as_of: dt.date,
+    root: str,
+    checkpoint: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep the KPI table of a run date current while events arrive.
+
+    Every micro-batch is added to the daily activity facts in ``<root>/facts``, and the
+    table ``<root>/report_kpis`` is published anew from them.  The facts hold a row for each
+    user, day and action, so late rows count for their own day and can move a user's first
+    day; the headline figures follow.  A batch repeated after a stop replaces itself.
+    """
+    facts = f"{root.rstrip('/')}/facts"
+
+    def publish(spark: SparkSession) -> None:
+        rows = incremental.activity_facts_store(spark, facts).read()
+        publish_table(kpi_history_from_activity(rows, as_of, as_of), root, "report_kpis", as_of)
+
+    stores = {"facts": incremental.merge_activity_facts}
+    return start_merging(events, stores, root, checkpoint, available_now, after_batch=publish)
+
+
+def report_kpis_result(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """The KPI table as of the last micro-batch."""
+    return read_report(spark, root, "report_kpis", as_of).select(
+        "as_of", "metric", "dimension", "current", "previous", "change_pct"
+    )
+
+
 def start_event_sink(
     events: DataFrame, path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:

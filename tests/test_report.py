@@ -108,20 +108,6 @@ def test_profile_store_gives_the_same_report(spark, scratch):
     assert rows_of(report.daily_report(rerun, earlier, os.path.join(scratch, "a"))) == want
 
 
-def test_timelines_give_each_dates_profiles(spark):
-    feed, messages, labels = inputs(spark, scale_dir("sf0.001"))
-    direct = report.prepare(feed, messages, labels, AS_OF)
-    shared = report.prepare(feed, messages, labels, AS_OF)
-    shared.use_timelines()
-
-    def sets(df):
-        arrays = ("sources", "recent", "feed_weeks", "message_weeks")
-        return rows_of(df.select("user_id", "reg_date", *[F.array_sort(c).alias(c) for c in arrays]))
-
-    for day in (dt.date(2024, 3, 3), dt.date(2024, 4, 21), AS_OF):
-        assert sets(shared.profiles(day, 20)) == sets(direct.profiles(day, 20))
-
-
 def test_catch_up_publishes_unfinished_dates(spark, scratch):
     location = scale_dir("sf0.001")
     runs = tables.report_runs(spark, tables.table_location(location, "report_runs"))

@@ -7,6 +7,7 @@ import os
 
 from pulse.operators import activity
 from pulse.operators.events import activity_events_union
+from pulse.plans.history import kpi_history
 from pulse.streaming import metrics
 from pulse.streaming.sources import event_stream
 from tests.compare import rows_of
@@ -54,6 +55,21 @@ def test_stores_resume_after_a_stop(spark, scratch):
     assert freshness == rows_of(activity.post_freshness(all_feed, dt.date(2024, 5, 3), days=10))
 
 
+def test_kpis_follow_late_rows_and_stops(spark, scratch):
+    as_of = dt.date(2024, 5, 3)
+
+    def start(stream):
+        return metrics.start_report_kpis(stream, as_of, f"{scratch}/report", f"{scratch}/ck", available_now=True)
+
+    for i in range(3):
+        deliver(spark, scratch, i)
+        run(spark, scratch, start)
+        seen_feed = feed_frame(spark, [r for batch in FEED[: i + 1] for r in batch])
+        seen_messages = message_frame(spark, [r for batch in MESSAGES[: i + 1] for r in batch])
+        want = rows_of(kpi_history(seen_feed, seen_messages, as_of, as_of))
+        assert rows_of(metrics.report_kpis_result(spark, f"{scratch}/report", as_of)) == want
+
+
 def test_a_new_checkpoint_does_not_hide_new_batches(spark, scratch):
     for i in (0, 1):
         folder = f"{scratch}/{i}"
