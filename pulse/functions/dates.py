@@ -72,3 +72,13 @@ def report_window(as_of: dt.date, days: int = WINDOW_DAYS) -> tuple[dt.date, dt.
     """First and last day of the window of ``days`` days before ``as_of``."""
     as_of = as_date(as_of)
     return as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
+
+
+def microseconds_between(start: Column, end: Column) -> Column:
+    """Length of time between two zone-less timestamps, the same in every session time zone."""
+    parts = {"DAY": 86_400_000_000, "HOUR": 3_600_000_000, "MINUTE": 60_000_000, "SECOND": 1_000_000}
+    length = end - start
+    total = F.lit(0).cast("long")
+    for unit, size in parts.items():
+        total = total + (F.extract(F.lit(unit), length).cast("decimal(18,6)") * size).cast("long")
+    return total

@@ -19,15 +19,22 @@ from pulse.functions.dates import as_date, report_window
 from pulse.functions.storage import fresh_path
 from pulse.operators import (
     activity,
+    anomalies,
     approximate,
     audience,
+    churn,
     comparisons,
+    conversion,
     events,
     labels,
     lifecycle,
+    network,
+    overlap,
     retention,
     rolling,
     segments,
+    sessions,
+    spread,
 )
 from pulse.operators.events import user_profiles
 from pulse.plans import digests, history, report
@@ -118,6 +125,52 @@ def experiment_report(spark: SparkSession, location: str, as_of=None) -> DataFra
     return segments.experiment_report(feed, messages, day)
 
 
+def user_sessions(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return sessions.user_sessions(feed, messages, day)
+
+
+def post_view_to_like(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, _, day = _setup(spark, location, as_of)
+    return conversion.post_view_to_like(feed, day)
+
+
+def messenger_network(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    _, messages, day = _setup(spark, location, as_of)
+    return network.messenger_network(messages, day)
+
+
+def churn_curve(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return churn.churn_curve(feed, messages, day)
+
+
+def unusual_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return anomalies.unusual_days(feed, messages, day)
+
+
+def actions_per_user_percentiles(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return spread.actions_per_user_percentiles(feed, messages, day)
+
+
+def audience_overlap(
+    spark: SparkSession, location: str, from_date=None, to_date=None, output: str | None = None
+) -> DataFrame:
+    """Overlap of the audiences of a range of dates, by default the 31 days up to the latest event.
+
+    The sketches of all days are stored first; later ranges can be read from them alone, with
+    :func:`pulse.operators.overlap.audience_overlap`.
+    """
+    feed, messages = event_tables(spark, location)
+    last = as_date(to_date) if to_date is not None else latest_run_date(feed, messages) - dt.timedelta(days=1)
+    first = as_date(from_date) if from_date is not None else last - dt.timedelta(days=30)
+    root = output or fresh_path(spark, "pulse-audiences")
+    overlap.store_audiences(feed, messages, root)
+    return overlap.audience_overlap(spark, root, first, last)
+
+
 def user_first_seen(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     feed, messages, day = _setup(spark, location, as_of)
     return audience.user_first_seen(feed, messages, day)

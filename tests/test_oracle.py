@@ -10,14 +10,20 @@ import pytest
 from pulse.functions.sqltext import render, render_latest
 from pulse.operators import (
     activity,
+    anomalies,
     audience,
+    churn,
     comparisons,
+    conversion,
     events,
     labels,
     lifecycle,
+    network,
     retention,
     rolling,
     segments,
+    sessions,
+    spread,
 )
 from pulse.plans import charts, digests, jobs
 from pulse.sources import tables
@@ -67,6 +73,15 @@ CASES = {
     "rolling_active_users": (jobs.rolling_active_users, rolling.ROLLING_ACTIVE_USERS_SQL),
     "dau_change_by_segment": (jobs.dau_change_by_segment, segments.DAU_CHANGE_BY_SEGMENT_SQL),
     "experiment_report": (jobs.experiment_report, segments.EXPERIMENT_REPORT_SQL),
+    "user_sessions": (jobs.user_sessions, sessions.USER_SESSIONS_SQL),
+    "post_view_to_like": (jobs.post_view_to_like, conversion.POST_VIEW_TO_LIKE_SQL),
+    "messenger_network": (jobs.messenger_network, network.MESSENGER_NETWORK_SQL),
+    "churn_curve": (jobs.churn_curve, churn.CHURN_CURVE_SQL),
+    "unusual_days": (jobs.unusual_days, anomalies.UNUSUAL_DAYS_SQL),
+    "actions_per_user_percentiles": (
+        jobs.actions_per_user_percentiles,
+        spread.ACTIONS_PER_USER_PERCENTILES_SQL,
+    ),
     "activity_chart_series": (jobs.activity_chart_series, charts.ACTIVITY_CHART_SERIES_SQL),
 }
 
