@@ -1,19 +1,26 @@
 """Remove text blocks that a document shares with earlier ones, line by line.
 
-A block is a run of neighbouring lines with enough words.  Every common block of two
-documents is made of shortest blocks: those that start or end at one of its lines and
-have no line more than it takes to reach the number of words.  So documents are aligned
-through hashes of their shortest blocks.  Each hash leads to the first document that
-holds it, and all others lose these lines; no two documents have to be compared, however
-many share a block, in which order they hold their blocks, or how short the lines are.
-
-Where lines go, the ones around them become neighbours and can make another common block.
-So the search is repeated on what is left until nothing is found.
+A block is a run of neighbouring lines with enough words.  Single lines pair too many
+documents, so documents are paired through rarer things: a line with as many neighbours as it
+takes to reach that number of words.  Every common block of two documents starts with such a
+shortest block.  Each one's hash leads to the first document that holds it, so a document is
+paired with a few earlier ones, however many others share its blocks.
+
+Each pair is aligned by patience diff.  Lines that occur once in both documents are anchors;
+the longest series of anchors in the same order is kept, and the gaps between them are
+aligned in the same way.  Where a gap has no anchors, a common shortest block serves as one.
+Runs of aligned lines with enough words are deleted from the later document.
+
+Blocks in another order, and lines that become neighbours where others go, can make further
+common blocks.  So the search is repeated on what is left until nothing is found.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +63,87 @@ def shortest_blocks(
     return ((sums[end] - sums[first]) * back[first]).view(np.int64), first, end
 
 
+def align(
+    lines: np.ndarray, words: np.ndarray, others: np.ndarray, other_words: np.ndarray, block_words: int = BLOCK_WORDS
+) -> list[tuple[int, int]]:
+    """Blocks of ``lines`` that patience diff aligns with ``others``, as ranges of lines.
+
+    There is at least one if the two have a common block at all.
+    """
+    a, b = lines.tolist(), others.tolist()
+    partner = np.full(len(a) + 1, -2)
+    gaps = [(0, len(a), 0, len(b))]
+    while gaps:
+        i, i_end, j, j_end = gaps.pop()
+        while i < i_end and j < j_end and a[i] == b[j]:
+            partner[i] = j
+            i, j = i + 1, j + 1
+        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
+            i_end, j_end = i_end - 1, j_end - 1
+            partner[i_end] = j_end
+        if i == i_end or j == j_end:
+            continue
+        anchors = _anchors(a[i:i_end], b[j:j_end])
+        if not anchors:
+            anchors = _common_block(
+                lines[i:i_end], words[i:i_end], others[j:j_end], other_words[j:j_end], block_words
+            )
+        for x, y in anchors:
+            partner[i + x] = j + y
+        edges = [(-1, -1), *anchors, (i_end - i, j_end - j)] if anchors else []
+        gaps += [(i + x + 1, i + x_end, j + y + 1, j + y_end) for (x, y), (x_end, y_end) in pairwise(edges)]
+    return _runs(partner, words, block_words) or _runs(
+        _partners(_common_block(lines, words, others, other_words, block_words), len(a)), words, block_words
+    )
+
+
+def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Places of lines that both have once, the most that come in the same order."""
+    once = [{line for line, n in Counter(part).items() if n == 1} for part in (a, b)]
+    once = once[0] & once[1]
+    place = {line: j for j, line in enumerate(b) if line in once}
+    ends: list[int] = []
+    series: list[tuple] = []
+    for i, line in enumerate(a):
+        if line in once:
+            j = place[line]
+            at = bisect_left(ends, j)
+            link = (i, j, series[at - 1] if at else None)
+            ends[at : at + 1] = [j]
+            series[at : at + 1] = [link]
+    found, link = [], series[-1] if series else None
+    while link:
+        found.append(link[:2])
+        link = link[2]
+    return found[::-1]
+
+
+def _common_block(a: np.ndarray, a_words: np.ndarray, b: np.ndarray, b_words: np.ndarray, block_words: int) -> list:
+    """Places of the lines of a block that both have, none if they have no common block."""
+    blocks, first, end = shortest_blocks(a, a_words, block_words)
+    others, other_first, _ = shortest_blocks(b, b_words, block_words)
+    common = np.flatnonzero(np.isin(blocks, others))
+    if len(common) == 0:
+        return []
+    i, j = first[common[0]], other_first[np.flatnonzero(others == blocks[common[0]])[0]]
+    return [(int(i) + k, int(j) + k) for k in range(int(end[common[0]] - i))]
+
+
+def _partners(places: list[tuple[int, int]], count: int) -> np.ndarray:
+    partner = np.full(count + 1, -2)
+    for i, j in places:
+        partner[i] = j
+    return partner
+
+
+def _runs(partner: np.ndarray, words: np.ndarray, block_words: int) -> list[tuple[int, int]]:
+    """Runs of lines whose partners are neighbours too, with enough words."""
+    edges = np.flatnonzero(np.diff(partner, prepend=-2) != 1)
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    runs = [(a, b) for a, b in pairwise([*edges.tolist(), len(partner) - 1]) if a < b and partner[a] >= 0]
+    return [(a, b) for a, b in runs if before[b] - before[a] >= block_words]
+
+
 def count_words(line: bytes) -> int:
     """Number of words in a line, also where no blanks separate them."""
     if not line.isascii():
@@ -104,6 +192,18 @@ def _numbers(values: pa.ListScalar) -> np.ndarray:
     return values.values.to_numpy(zero_copy_only=False)
 
 
+def _aligned(block_words: int) -> Column:
+    """Array of the blocks ``(first, end)`` that a document loses to its partner."""
+
+    @F.arrow_udf("array<struct<first:int,end:int>>")
+    def of(*columns: pa.Array) -> pa.Array:
+        found = [align(*map(_numbers, row), block_words) for row in zip(*columns, strict=True)]
+        kind = pa.struct([("first", pa.int32()), ("end", pa.int32())])
+        return pa.array([[{"first": a, "end": b} for a, b in blocks] for blocks in found], pa.list_(kind))
+
+    return of("hashes", "words", "other_hashes", "other_words")
+
+
 def _lines_left(number: Column, hashes: Column, words: Column, found: Column) -> Column:
     """The lines outside the blocks in ``found``: ``(number, hashes, words)``."""
 
@@ -148,11 +248,20 @@ def shared_blocks(
     while True:
         blocks = _blocks(F.col("hashes"), F.col("words"), block_words)
         held = lines.select("id", "text_hash", F.inline(blocks))
-        holders = held.groupBy("block").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
-        holders = holders.where(F.col("holder") < F.col("last")).select("block", "holder")
-        found = held.join(holders, "block").where(F.col("id") > F.col("holder"))
-        place = F.struct("first", "end")
-        found = materialize(found.groupBy("id", "text_hash").agg(F.collect_list(place).alias("found")))
+        holder = F.min(F.struct("id", "text_hash")).alias("holder")
+        holders = held.groupBy("block").agg(holder, F.max("id").alias("last"))
+        holders = holders.where(F.col("holder.id") < F.col("last")).select("block", "holder")
+        pairs = held.join(holders, "block").where(F.col("id") > F.col("holder.id"))
+        pairs = pairs.select("id", "text_hash", "holder").distinct()
+        others = lines.select(
+            F.struct("id", "text_hash").alias("holder"),
+            F.col("hashes").alias("other_hashes"),
+            F.col("words").alias("other_words"),
+        )
+        pairs = pairs.join(others, "holder").join(lines, ["id", "text_hash"])
+        aligned = pairs.select("id", "text_hash", _aligned(block_words).alias("blocks"))
+        found = F.flatten(F.collect_list("blocks")).alias("found")
+        found = materialize(aligned.groupBy("id", "text_hash").agg(found))
         if found.isEmpty():
             break
         left = _lines_left(F.col("number"), F.col("hashes"), F.col("words"), F.col("found"))
@@ -167,6 +276,23 @@ def shared_blocks(
     )
 
 
+def _cut(text: Column, removed: Column) -> Column:
+    """The text without the lines whose numbers are in ``removed``."""
+
+    @F.arrow_udf("string")
+    def of(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        out = []
+        for text, numbers in zip(utf8(texts), removed, strict=True):
+            if text is not None:
+                gone = set(numbers.as_py())
+                text = b"\n".join(x for i, x in enumerate(text.split(b"\n")) if i not in gone).decode("utf-8")
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    # Only texts that lose lines are sent to Python.
+    return of(F.when(removed.isNotNull(), text), removed)
+
+
 def remove_shared_blocks(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
@@ -176,18 +302,14 @@ def remove_shared_blocks(
     of its text does; null texts stay null.  Takes the options of :func:`shared_blocks`.
     """
     blocks = shared_blocks(docs, id_column, text_column, **options)
-    blocks = blocks.toDF("_id", "_text_hash", "_removed")
-    lines = F.split(F.col(text_column), "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(F.col("_removed"), i))
-    same = (F.col(id_column) == F.col("_id")) & (F.xxhash64(text_column) == F.col("_text_hash"))
-    return (
-        docs.join(blocks, same, "left")
-        .withColumn(
-            text_column,
-            F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n")),
-        )
-        .withColumn(
-            "removed_lines", F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed"))
-        )
-        .drop("_id", "_text_hash", "_removed")
+    # Packed, the input's columns can't clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    field = F.col("row")
+    same = (field[id_column] == F.col("id")) & (F.xxhash64(field[text_column]) == F.col("text_hash"))
+    removed = F.col("removed")
+    text = F.when(removed.isNull(), field[text_column]).otherwise(_cut(field[text_column], removed))
+    kept = [name for name in docs.columns if name != "removed_lines"]
+    return rows.join(blocks, same, "left").select(
+        *[(text if name == text_column else field[name]).alias(name) for name in kept],
+        F.when(removed.isNull(), 0).otherwise(F.size(removed)).alias("removed_lines"),
     )
