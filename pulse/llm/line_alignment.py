@@ -12,7 +12,8 @@ aligned in the same way.  Where a gap has no anchors, a common shortest block se
 Runs of aligned lines with enough words are deleted from the later document.
 
 Blocks in another order, and lines that become neighbours where others go, can make further
-common blocks.  So the search is repeated on what is left until nothing is found.
+common blocks.  So each pair is aligned until it has none left, and the search for pairs is
+repeated on what is left of all documents until it finds nothing.
 """
 
 from __future__ import annotations
@@ -97,6 +98,24 @@ def align(
     )
 
 
+def common_lines(
+    lines: np.ndarray, words: np.ndarray, others: np.ndarray, other_words: np.ndarray, block_words: int = BLOCK_WORDS
+) -> list[tuple[int, int]]:
+    """Ranges of ``lines`` in blocks that ``others`` has too, whatever their order.
+
+    What an alignment leaves is aligned again, until no common block is left.
+    """
+    left = np.arange(len(lines))
+    while found := align(lines[left], words[left], others, other_words, block_words):
+        stays = np.ones(len(left), bool)
+        for a, b in found:
+            stays[a:b] = False
+        left = left[stays]
+    gone = np.ones(len(lines), np.int8)
+    gone[left] = 0
+    return [(a, b) for a, b in np.flatnonzero(np.diff(gone, prepend=0, append=0)).reshape(-1, 2).tolist()]
+
+
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Places of lines that both have once, the most that come in the same order."""
     once = [{line for line, n in Counter(part).items() if n == 1} for part in (a, b)]
@@ -197,7 +216,7 @@ def _aligned(block_words: int) -> Column:
 
     @F.arrow_udf("array<struct<first:int,end:int>>")
     def of(*columns: pa.Array) -> pa.Array:
-        found = [align(*map(_numbers, row), block_words) for row in zip(*columns, strict=True)]
+        found = [common_lines(*map(_numbers, row), block_words) for row in zip(*columns, strict=True)]
         kind = pa.struct([("first", pa.int32()), ("end", pa.int32())])
         return pa.array([[{"first": a, "end": b} for a, b in blocks] for blocks in found], pa.list_(kind))
 
