@@ -4,9 +4,9 @@ Rules name hosts, with all their subdomains, and the start of a path.  They judg
 urls they fit, and what they say labels the data for the rest.  For each host the labelled
 and unlabelled paths form a tree of segments.  Segments with numbers become wildcards, and
 so do the children of a node that say nothing of their own: a child keeps its name only if
-its share of blocked urls differs from its siblings' beyond chance.  The leaves are path
-templates, and a template is blocked if its labelled urls are, smoothed by those of its
-host and of the whole collection.
+its share of blocked urls differs from its siblings' beyond chance, on this host or on all
+together.  The leaves are path templates, and a template is blocked if its labelled urls are,
+smoothed by the same template on other hosts and then by its host.
 
 Urls are counted by host and template before they are compared, so a host with a third of
 all pages is a matter of as many rows as it has templates.
@@ -29,8 +29,6 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-#: Path segments that a template tells apart; what follows is one wildcard.
-DEPTH = 4
 #: Labelled urls that the smoothing prior counts for.
 PRIOR_URLS = 5.0
 #: Standard errors by which a branch must differ from its siblings to keep its name.
@@ -68,36 +66,36 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``template`` and ``verdict`` to every page.
 
     ``verdict`` is ``allow`` or ``block``: the rule's where one fits, else that of the
-    path template.  Hosts without labelled urls are judged by the whole collection's
-    share of blocked ones, and allowed if no url has a label.
+    path template.  Hosts without labelled urls are judged by the same templates elsewhere,
+    then by the whole collection's share of blocked urls, and allowed if no url has a label.
     """
+    # Packed, the input's columns can't clash with those used here.
+    row = F.struct(*[F.col(f"`{name}`") for name in pages.columns]).alias("row")
     url = F.col(url_column)
-    kept = [name for name in pages.columns if name not in ("host", "path", "rule", "template", "verdict")]
-    read = pages.select(*kept, host_of(url).alias("host"), path_of(url).alias("path"))
-    read = read.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    read = read.withColumn("_shape", _shape(F.col("path")))
+    read = pages.select(row, host_of(url).alias("host"), path_of(url).alias("path"))
+    read = read.withColumn("matched", matching_rule(F.col("host"), F.col("path"), rules))
+    read = read.withColumn("shape", _shape(F.col("path")))
     templates = path_templates(
-        read.groupBy("host", F.col("_shape").alias("shape")).agg(
-            F.count("_rule").alias("labelled"),
-            F.count_if(F.col("_rule.verdict") == "block").alias("blocked"),
+        read.groupBy("host", "shape").agg(
+            F.count("matched").alias("labelled"),
+            F.count_if(F.col("matched.verdict") == "block").alias("blocked"),
         )
     )
-    templates = templates.withColumnRenamed("shape", "_shape")
-    return read.join(templates, ["host", "_shape"]).select(
-        *kept,
+    learned = F.when(F.col("purity") > 0.5, "block").otherwise("allow")
+    added = ("host", "path", "rule", "template", "verdict")
+    return read.join(templates, ["host", "shape"]).select(
+        *[F.col("row")[name].alias(name) for name in pages.columns if name not in added],
         "host",
         "path",
-        F.col("_rule.rule").alias("rule"),
+        F.col("matched.rule").alias("rule"),
         "template",
-        F.coalesce("_rule.verdict", F.when(F.col("purity") > 0.5, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("matched.verdict", learned).alias("verdict"),
     )
 
 
 def _shape(path: Column) -> Column:
-    """The path's first segments with numbers replaced, and a wildcard for all others."""
-    segments = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "*"), "/", -1)
-    named = F.slice(segments, 1, DEPTH)
-    return F.when(F.size(segments) > DEPTH, F.array_append(named, F.lit("**"))).otherwise(named)
+    """The path's segments with numbers replaced."""
+    return F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), "[0-9]+", "*"), "/", -1)
 
 
 def path_templates(counts: DataFrame) -> DataFrame:
@@ -105,46 +103,79 @@ def path_templates(counts: DataFrame) -> DataFrame:
 
     ``counts`` has ``(host, shape, labelled, blocked)``, with a shape's segments as an
     array.  Returns ``(host, shape, template, purity)``.
+
+    The tree grows by a segment at a time, as long as a template still has urls of both
+    labels.  A template's share on a host is smoothed by its share on all hosts, this by that
+    of the template without its last segment, and so on up to the share of the host.  Hosts
+    with one label only say nothing about paths, so they don't count for other hosts.
     """
-    rows = materialize(counts.withColumn("template", F.lit("")))
-    for level in range(1, DEPTH + 2):
-        rows = materialize(_merge_branches(rows, level))
+    everywhere = F.broadcast(counts.agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b")))  # one row
+    overall = F.coalesce(F.try_divide("b", "n"), F.lit(0.0))
+    hosts = counts.groupBy("host").agg(
+        F.sum("labelled").alias("labelled_host"), F.sum("blocked").alias("blocked_host")
+    )
+    told = F.col("blocked_host").between(1, F.col("labelled_host") - 1).cast("long")
+    rows = counts.join(hosts, "host").crossJoin(everywhere).select(
+        *["host", "shape", "labelled", "blocked"],
+        (F.col("labelled") * told).alias("told"),
+        (F.col("blocked") * told).alias("told_blocked"),
+        _smoothed("blocked_host", "labelled_host", overall).alias("prior"),
+        F.lit("").alias("template"),
+        F.lit(True).alias("open"),
+    )
+    rows, level = materialize(rows), 0
+    while not rows.where("open").isEmpty():
+        level += 1
+        rows = materialize(_grow(rows, level))
+
+    # The prior is the same for all urls of a template on one host.
+    known = rows.groupBy("host", "template").agg(
+        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"), F.max("prior").alias("prior")
+    )
+    known = known.select("host", "template", _smoothed("blocked", "labelled", F.col("prior")).alias("purity"))
+    return rows.select("host", "shape", "template").join(known, ["host", "template"])
 
-    def totals(keys: list[str], name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("labelled").alias(f"labelled_{name}"), F.sum("blocked").alias(f"blocked_{name}")
-        )
 
-    def smoothed(name: str, prior: Column) -> Column:
-        share = F.col(f"blocked_{name}") + PRIOR_URLS * prior
-        return share / (F.col(f"labelled_{name}") + PRIOR_URLS)
+def _smoothed(blocked: str, labelled: str, prior: Column) -> Column:
+    return (F.col(blocked) + PRIOR_URLS * prior) / (F.col(labelled) + PRIOR_URLS)
 
-    everywhere = F.broadcast(totals([], "all"))  # one row
-    known = totals(["host", "template"], "own").join(totals(["host"], "host"), "host")
-    overall = F.when(F.col("labelled_all") > 0, F.col("blocked_all") / F.col("labelled_all")).otherwise(0.0)
-    purity = smoothed("own", smoothed("host", overall))
-    known = known.crossJoin(everywhere).select("host", "template", purity.alias("purity"))
-    return rows.select("host", "shape", "template").join(known, ["host", "template"])
 
+def _grow(rows: DataFrame, level: int) -> DataFrame:
+    """Add the next segment to the open templates: its name, or a wildcard if it says nothing.
 
-def _merge_branches(rows: DataFrame, level: int) -> DataFrame:
-    """Add the next segment to every template: its name, or a wildcard if it says nothing."""
-    at = rows.withColumn("segment", F.get("shape", F.lit(level - 1)))
-    node = ["host", "template"]
-    branches = at.groupBy(*node, "segment").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
+    A segment keeps its name if labels tell it from its siblings, on the host itself or on
+    all hosts together.
+    """
+    columns = rows.columns
+    at = rows.where("open").withColumn("segment", F.get("shape", F.lit(level - 1)))
+    here = _telling(at, ["host", "template"], "labelled", "blocked").withColumnRenamed("telling", "here")
+    anywhere = _telling(at, ["template"], "told", "told_blocked").withColumnRenamed("telling", "anywhere")
+    named = at.join(here, ["host", "template", "segment"], "left").join(anywhere, ["template", "segment"], "left")
+    known = F.coalesce("here", F.lit(False)) | F.coalesce("anywhere", F.lit(False))
+    part = F.when(known, F.col("segment")).otherwise("*")
+    longer = named.withColumn("template", F.concat("template", F.lit("/"), part)).select(*columns)
+    ends = longer.groupBy("template").agg(
+        F.sum("labelled").alias("n"),
+        F.sum("blocked").alias("b"),
+        F.sum("told").alias("told_n"),
+        F.sum("told_blocked").alias("told_b"),
+    )
+    mixed = F.col("b").between(1, F.col("n") - 1)
+    more = F.size("shape") > level
+    grown = longer.join(ends, "template").withColumn("open", more & mixed)
+    grown = grown.withColumn("prior", _smoothed("told_b", "told_n", F.col("prior")))
+    rest = F.when(more & ~mixed, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
+    return rows.where("NOT open").unionByName(grown.withColumn("template", rest).select(*columns))
+
+
+def _telling(at: DataFrame, node: list[str], labelled: str, blocked: str) -> DataFrame:
+    """Segments of each node whose share of blocked urls differs from their siblings' beyond chance."""
+    branches = at.groupBy(*node, "segment").agg(F.sum(labelled).alias("n"), F.sum(blocked).alias("b"))
     whole = branches.groupBy(*node).agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
     others_n, others_b = F.col("all_n") - F.col("n"), F.col("all_b") - F.col("b")
     mean = (F.col("all_b") + 1) / (F.col("all_n") + 2)
-    chance = F.sqrt(mean * (1 - mean) * (1 / F.col("n") + 1 / others_n))
-    differs = F.abs(F.col("b") / F.col("n") - others_b / others_n) > DISTINCT * chance
-    own = (F.col("n") > 0) & (others_n > 0)
-    named = F.when(own, differs).otherwise(False)
-    parts = branches.join(whole, node).select(
-        *node, F.col("segment"), F.when(named, F.col("segment")).otherwise("*").alias("part")
-    )
-    parts = parts.where(F.col("segment").isNotNull())
-    longer = at.join(parts, [*node, "segment"], "left")
-    template = F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-        F.concat("template", F.lit("/"), "part")
-    )
-    return longer.select("host", "shape", "labelled", "blocked", template.alias("template"))
+    chance = F.sqrt(mean * (1 - mean) * (F.try_divide(F.lit(1), "n") + F.try_divide(F.lit(1), others_n)))
+    distance = F.abs(F.try_divide("b", "n") - F.try_divide(others_b, others_n))
+    # Null, so false, where the segment or its siblings have no labels.
+    telling = F.coalesce(distance > DISTINCT * chance, F.lit(False))
+    return branches.join(whole, node).where(telling).select(*node, "segment", F.lit(True).alias("telling"))
