@@ -26,10 +26,12 @@ from pulse.operators import (
     comparisons,
     conversion,
     events,
+    forecast,
     labels,
     lifecycle,
     network,
     overlap,
+    profiles,
     retention,
     rolling,
     segments,
@@ -145,6 +147,16 @@ def churn_curve(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     return churn.churn_curve(feed, messages, day)
 
 
+def churn_forecast(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return forecast.churn_forecast(feed, messages, day)
+
+
+def user_profile_history(spark: SparkSession, location: str, as_of=None) -> DataFrame:
+    feed, messages, day = _setup(spark, location, as_of)
+    return profiles.user_profile_history(feed, messages, day)
+
+
 def unusual_days(spark: SparkSession, location: str, as_of=None) -> DataFrame:
     feed, messages, day = _setup(spark, location, as_of)
     return anomalies.unusual_days(feed, messages, day)

@@ -19,6 +19,7 @@ from pulse.operators import (
     labels,
     lifecycle,
     network,
+    profiles,
     retention,
     rolling,
     segments,
@@ -77,6 +78,7 @@ CASES = {
     "post_view_to_like": (jobs.post_view_to_like, conversion.POST_VIEW_TO_LIKE_SQL),
     "messenger_network": (jobs.messenger_network, network.MESSENGER_NETWORK_SQL),
     "churn_curve": (jobs.churn_curve, churn.CHURN_CURVE_SQL),
+    "user_profile_history": (jobs.user_profile_history, profiles.USER_PROFILE_HISTORY_SQL),
     "unusual_days": (jobs.unusual_days, anomalies.UNUSUAL_DAYS_SQL),
     "actions_per_user_percentiles": (
         jobs.actions_per_user_percentiles,
