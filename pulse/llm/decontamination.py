@@ -102,6 +102,7 @@ def find_benchmark_passages(
     item_text_column: str = "text",
     window_words: int = WINDOW_WORDS,
     max_words: int = MAX_WORDS,
+    hits_column: str = "hits",
 ) -> DataFrame:
     """Add to each document a struct ``hits`` with the benchmark passages it holds.
 
@@ -109,7 +110,8 @@ def find_benchmark_passages(
     (end exclusive) inside any occurrence of a benchmark window, and ``hits.items`` the
     benchmark items whose windows occur, as sorted strings.  An item of fewer words
     than a window is one window itself.  A null text has no words; benchmark items
-    without words or without an id match nothing.
+    without words or without an id match nothing.  ``hits_column`` gives the struct another
+    name; a column of that name in ``docs`` is replaced.
     """
     known = benchmark.select(
         F.col(item_column).cast("string").alias("item"),
@@ -119,11 +121,11 @@ def find_benchmark_passages(
     size = known.agg(F.sum(F.length("text") / 2)).first()[0] or 0
     parts = max(1, math.ceil(size / max_words / 3))
     part_of = F.pmod(F.xxhash64("item"), F.lit(parts))
-    found = docs.withColumn("hits", F.lit(None).cast(f"struct<{_struct(HITS)}>"))
+    found = docs.withColumn(hits_column, F.lit(None).cast(f"struct<{_struct(HITS)}>"))
     for part in range(parts):
         items = [(r.item, bytes(r.text)) for r in known.where(part_of == part).collect()]
         windows = docs.sparkSession.sparkContext.broadcast(Windows.of(items, window_words))
-        found = found.withColumn("hits", _scan(windows)(F.col(text_column), F.col("hits")))
+        found = found.withColumn(hits_column, _scan(windows)(F.col(text_column), F.col(hits_column)))
     return found
 
 

@@ -38,8 +38,10 @@ SHARDS = 16
 BLOCKS_PER_SHARD = 512
 #: Blocks that are taken at least from each source that isn't used up.
 BLOCKS_PER_SOURCE = 64
-#: Blocks whose table is still sent to every executor.
+#: Blocks, or sources, whose table is still sent to every executor.
 MOST_BROADCAST = 1_000_000
+#: Sources, or ranges of sources, that blocks are drawn from one after the other.
+FAN_OUT = 1024
 
 
 def source_targets(
@@ -132,34 +134,71 @@ def shard_quotas(quotas: DataFrame, shards: int = SHARDS, seed: int = 0) -> Data
         F.lit(0).alias("first"),
         F.lit(shards).alias("shards"),
     )
+    last, levels = quotas.agg(F.max("source_number")).first()[0] or 0, 1
+    while FAN_OUT**levels <= last:
+        levels += 1
     while shards > 1:
-        nodes = _split(nodes, seed)
+        nodes = _split(nodes, seed, levels)
+        # With several levels the nodes are read more than once.
+        nodes = materialize(nodes) if levels > 1 else nodes
         shards = (shards + 1) // 2
     return materialize(nodes.select("source_number", F.col("first").alias("shard"), "blocks"))
 
 
-def _split(nodes: DataFrame, seed: int) -> DataFrame:
+def _split(nodes: DataFrame, seed: int, levels: int) -> DataFrame:
     """Split every node of the tree that has several shards into two.
 
-    The left child's blocks are drawn source by source: given what earlier sources have
-    sent left, the next source's part is hypergeometric.
+    How many of a node's blocks go left is drawn for wide ranges of sources first, then for
+    the narrower ranges within each, and at the last level for single sources, so that no
+    row ever holds more than ``FAN_OUT`` of them.
     """
-    source = F.struct("source_number", "blocks")
-    held = nodes.groupBy("first", "shards").agg(
-        F.sort_array(F.collect_list(source)).alias("sources"), F.sum("blocks").alias("total")
-    )
+    node = ["first", "shards"]
     left_shards = F.floor((F.col("shards") + 1) / 2).cast("int")
     base, extra = F.floor(F.col("total") / F.col("shards")), F.col("total") % F.col("shards")
     room = (base * left_shards + F.least(extra, left_shards)).cast("long")
+    drawn = None
+    for level in reversed(range(levels)):
+        part = F.floor(F.col("source_number") / FAN_OUT**level).cast("int")
+        parts = nodes.select(*node, part.alias("part"), "blocks")
+        if level:
+            parts = parts.groupBy(*node, "part").agg(F.sum("blocks").alias("blocks"))
+        held = parts.groupBy(*node, F.floor(F.col("part") / FAN_OUT).cast("int").alias("range")).agg(
+            F.sort_array(F.collect_list(F.struct("part", "blocks"))).alias("parts"),
+            F.sum("blocks").alias("total"),
+        )
+        if drawn is None:
+            held = held.withColumn("room", room)
+        else:
+            above = drawn.select(*node, F.col("part").alias("range"), F.col("left").alias("room"))
+            held = held.join(above, [*node, "range"])
+        drawn = _draw_parts(held, F.xxhash64(F.lit(seed), F.lit(level), *node))
+    left = F.struct(F.col("first"), left_shards.alias("shards"), F.col("left").alias("blocks"))
+    right = F.struct(
+        (F.col("first") + left_shards).alias("first"),
+        (F.col("shards") - left_shards).alias("shards"),
+        F.col("right").alias("blocks"),
+    )
+    return drawn.select(
+        F.col("part").alias("source_number"),
+        F.inline(F.when(F.col("shards") > 1, F.array(left, right)).otherwise(F.array(left))),
+    )
+
+
+def _draw_parts(held: DataFrame, chance: Column) -> DataFrame:
+    """Draw ``room`` of each row's blocks: how many of each part go ``left``, and how many ``right``.
+
+    Parts are drawn one by one: given what earlier ones have sent left, the next one's
+    number is hypergeometric.
+    """
     start = F.struct(
         F.col("total").alias("total"),
-        room.alias("room"),
-        F.array().cast("array<struct<source_number:int,left:bigint,right:bigint>>").alias("done"),
+        F.col("room").alias("room"),
+        F.array().cast("array<struct<part:int,left:bigint,right:bigint>>").alias("done"),
     )
 
     def draw(state: Column, one: Column) -> Column:
-        chance = F.xxhash64(F.lit(seed), F.col("first"), F.col("shards"), one["source_number"])
-        uniform = (F.shiftrightunsigned(chance, 11) + 0.5) / float(1 << 53)
+        bits = F.shiftrightunsigned(F.xxhash64("chance", one["part"]), 11)
+        uniform = (bits + 0.5) / float(1 << 53)
         left = hypergeometric(one["blocks"], state["total"], state["room"], uniform)
         # The draw is made once and then used three times.
         return F.element_at(
@@ -171,9 +210,7 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
                     F.array_append(
                         state["done"],
                         F.struct(
-                            one["source_number"].alias("source_number"),
-                            n.alias("left"),
-                            (one["blocks"] - n).alias("right"),
+                            one["part"].alias("part"), n.alias("left"), (one["blocks"] - n).alias("right")
                         ),
                     ).alias("done"),
                 ),
@@ -181,23 +218,8 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
             1,
         )
 
-    dealt = held.withColumn("left_shards", left_shards).select(
-        "first",
-        "shards",
-        "left_shards",
-        F.inline(F.aggregate("sources", start, draw, lambda s: s["done"])),
-    )
-    left = F.struct(
-        F.col("first"), F.col("left_shards").alias("shards"), F.col("left").alias("blocks")
-    )
-    right = F.struct(
-        (F.col("first") + F.col("left_shards")).alias("first"),
-        (F.col("shards") - F.col("left_shards")).alias("shards"),
-        F.col("right").alias("blocks"),
-    )
-    return dealt.select(
-        "source_number",
-        F.inline(F.when(F.col("shards") > 1, F.array(left, right)).otherwise(F.array(left))),
+    return held.withColumn("chance", chance).select(
+        "first", "shards", F.inline(F.aggregate("parts", start, draw, lambda s: s["done"]))
     )
 
 
@@ -256,10 +278,11 @@ def plan_mixture(
         sized, ["source"], F.xxhash64(F.lit(seed), "id"), F.col("size"), ties=["id", "size"]
     )
     named = targets.withColumnRenamed("source", "of_source")
+    sources, blocks = targets.agg(F.count(F.lit(1)), F.sum("quota")).first()
+    # With very many sources these tables are too large for every executor to hold.
+    named = F.broadcast(named) if sources <= MOST_BROADCAST else named
     middle = (F.col("before") + F.col("size") / 2) / F.col("source_size")
-    blocked = placed.join(
-        F.broadcast(named), F.col("source").eqNullSafe(F.col("of_source"))
-    ).select(
+    blocked = placed.join(named, F.col("source").eqNullSafe(F.col("of_source"))).select(
         "id",
         "size",
         "source_size",
@@ -268,8 +291,7 @@ def plan_mixture(
         F.when(F.col("size") > 0, F.floor(middle * F.col("in_source"))).alias("block"),
     )
     drawn = _drawn_blocks(targets, shard_quotas(targets, shards, seed), seed)
-    # With very many sources the table of blocks is too large for every executor to hold.
-    if (targets.agg(F.sum("quota")).first()[0] or 0) <= MOST_BROADCAST:
+    if (blocks or 0) <= MOST_BROADCAST:
         drawn = F.broadcast(drawn)
     return blocked.join(drawn, ["source_number", "block"], "left").select(
         F.col("id").alias(id_column),
@@ -308,34 +330,45 @@ def _drawn_blocks(targets: DataFrame, dealt: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, id_column: str = "doc_id", seed: int = 0, **options) -> DataFrame:
-    """The mixture itself: the drawn documents with ``shard``, each as often as it is taken.
+def mix(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    seed: int = 0,
+    shard_column: str = "shard",
+    **options,
+) -> DataFrame:
+    """The mixture itself: the drawn documents with their shard, each as often as it is taken.
 
     Rows are shuffled within their shard.  Rows with a null or repeated id are drawn one by
-    one, like any other.  Takes the options of :func:`plan_mixture`.
+    one, like any other.  A column of ``docs`` named like ``shard_column`` is replaced.  Takes
+    the options of :func:`plan_mixture`.
     """
-    keyed = docs.withColumn("_row", row_key(docs, id_column))
-    plan = plan_mixture(keyed, id_column="_row", seed=seed, **options)
+    # Numbered names, so that no column clashes with those added on the way.
+    numbers = {name: f"column{i}" for i, name in enumerate(docs.columns)}
+    own = [F.col(f"`{name}`").alias(number) for name, number in numbers.items()]
+    keyed = docs.select(row_key(docs, id_column).alias("key"), *own)
+    plan = plan_mixture(keyed, "key", numbers[text_column], numbers[source_column], seed=seed, **options)
     # Rows with equal contents share a key.  They are numbered, and each range of numbers
     # has its own draws.
-    ranges = Window.partitionBy("_row").orderBy("draws")
+    ranges = Window.partitionBy("key").orderBy("draws")
     drawn = (
-        plan.groupBy("_row", "draws")
+        plan.groupBy("key", "draws")
         .agg(F.count("*").alias("rows"))
         .withColumn("last", F.sum("rows").over(ranges))
-        .groupBy("_row")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("last", "draws"))).alias("ranges"))
         .where(F.exists("ranges", lambda r: F.size(r["draws"]) > 0))
     )
-    number = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    numbered = keyed.join(drawn, "_row").withColumn("_number", number)
-    own = F.filter("ranges", lambda r: r["last"] >= F.col("_number"))[0]["draws"]
-    copies = numbered.select(
-        "_row", "_number", *(F.col(f"`{name}`") for name in docs.columns), F.posexplode(own).alias("copy", "shard")
-    )
-    order = F.xxhash64(F.lit(seed + 2), "_row", "_number", "copy")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    numbered = keyed.join(drawn, "key").withColumn("number", number)
+    draws = F.filter("ranges", lambda r: r["last"] >= F.col("number"))[0]["draws"]
+    copies = numbered.select("key", "number", *numbers.values(), F.posexplode(draws).alias("copy", "shard"))
+    order = F.xxhash64(F.lit(seed + 2), "key", "number", "copy")
+    named = [F.col(number).alias(name) for name, number in numbers.items() if name.lower() != shard_column.lower()]
     return (
         copies.repartition("shard", F.pmod(order, F.lit(64)))
         .sortWithinPartitions("shard", order)
-        .drop("_row", "_number", "copy")
+        .select(*named, F.col("shard").alias(shard_column))
     )

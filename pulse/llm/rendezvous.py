@@ -41,8 +41,15 @@ def assign_shards(
 
     Slots number a shard's records from 0 without gaps, in an order that looks random but
     is the same each time.  Repeated keys go to the same shard, each in a slot of its own.
+    Columns of ``docs`` that are named ``shard`` or ``slot`` are replaced.
     """
-    key = F.col(id_column)
-    placed = docs.withColumn("shard", rendezvous_shard(key, weights))
-    numbered = running_total(placed, ["shard"], F.xxhash64(key), F.lit(1).cast("long"), ties=[id_column])
-    return numbered.withColumnRenamed("before", "slot")
+    # Numbered names, so that no column clashes with those added on the way.
+    own = {name: f"column{i}" for i, name in enumerate(docs.columns) if name.lower() not in ("shard", "slot")}
+    placed = docs.select(
+        F.col(id_column).alias("key"),
+        rendezvous_shard(F.col(id_column), weights).alias("shard"),
+        *(F.col(f"`{name}`").alias(number) for name, number in own.items()),
+    )
+    numbered = running_total(placed, ["shard"], F.xxhash64("key"), F.lit(1).cast("long"), ties=["key"])
+    columns = (F.col(number).alias(name) for name, number in own.items())
+    return numbered.select(*columns, "shard", F.col("before").alias("slot"))

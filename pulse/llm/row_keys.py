@@ -1,4 +1,4 @@
-"""Keys that tell rows apart where ids are missing or repeated."""
+"""Keys that tell rows apart where ids are missing or repeated, and names for added columns."""
 
 from __future__ import annotations
 
@@ -24,3 +24,11 @@ def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
         F.xxhash64(*parts).alias("hash"),
         F.xxhash64(F.lit(1), *parts).alias("other_hash"),
     )
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to clash with no column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -160,6 +160,40 @@ def test_mixture_meets_targets_and_agrees_when_run_again(spark, odd, empty):
     assert mixture.mix(odd).columns == [*odd.columns, "shard"]
 
 
+def test_sources_are_drawn_in_ranges_of_ranges(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "FAN_OUT", 4)
+    quotas = spark.range(1, 71).selectExpr("CAST(id AS INT) AS source_number", "id % 13 * 10 AS quota")
+    dealt = mixture.shard_quotas(quotas, 5).toPandas()
+    given = dealt.groupby("source_number")["blocks"].sum().to_dict()
+    assert given == {r.source_number: r.quota for r in quotas.collect()}
+    shards = dealt.groupby("shard")["blocks"].sum()
+    assert len(shards) == 5 and shards.max() - shards.min() <= 1
+    assert (dealt["blocks"] >= 0).all()
+    # Each shard's part of a large quota is near a fifth.
+    large = dealt[dealt["source_number"].map(given) == 120]["blocks"]
+    assert 4 < large.min() and large.max() < 48
+
+
+def test_columns_that_are_named_like_added_ones_do_no_harm(spark):
+    # Made-up rows; the names are those that the operators use or add.
+    names = ("shard", "slot", "before", "key", "record", "hits", "row", "size", "number", "Draws", "_row", "_order")
+    docs = spark.range(40).selectExpr(
+        "id AS doc_id", "concat('text ', id, ' a b c') AS text", "'s' AS source", *(f"'own' AS {n}" for n in names)
+    )
+    own = sorted(tuple(r) for r in docs.collect())
+
+    def kept(frame, *replaced):
+        assert len(set(frame.columns)) == len(frame.columns)
+        rest = [F.lit("own").alias(n) if n in replaced else F.col(n) for n in docs.columns]
+        return sorted({tuple(r) for r in frame.select(*rest).collect()})
+
+    sharded = rendezvous.assign_shards(docs)
+    assert kept(sharded, "shard", "slot") == own
+    assert sharded.agg(F.sum("slot")).first()[0] is not None
+    assert kept(mixture.mix(docs, total=2.0), "shard") == own
+    assert kept(mixture.mix(docs, total=2.0, shard_column="to")) == own
+
+
 def test_rows_without_an_id_of_their_own_stay_in_the_corpus(spark):
     # Made-up texts: ids are null, shared by different texts, or of exact copies.
     rng = random.Random(5)
