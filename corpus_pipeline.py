@@ -15,28 +15,40 @@ from pyspark.sql import functions as F
 
 from pulse.functions.storage import fresh_path
 from pulse.llm import decontamination, jobs, mixture, simhash, token_files, toxicity
-from pulse.llm.row_keys import row_key
+from pulse.llm.row_keys import free_name, row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose probability to be toxic is below one half."""
+    """Keep documents whose probability to be toxic is below one half.
+
+    Null and empty texts have a score like any other; equal texts stay or go together.
+    """
     labels = jobs.table(spark, folder, "labels").where(~jobs.held_out())
     model = toxicity.train(docs, labels)
     return docs.where(toxicity.toxicity(model, F.col("text")) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group: the one with the smallest id, or any if none has an id."""
-    keyed = docs.withColumn("_row", row_key(docs))
-    groups = simhash.near_duplicates(keyed, "_row")
-    kept = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    """Keep one row of each group: the one with the smallest id, or any if none has an id.
+
+    Null, empty and blank texts are near duplicates of each other.
+    """
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, row_key(docs))
+    groups = simhash.near_duplicates(keyed.select(F.col(row).alias("key"), "text"), "key")
+    kept = groups.where(F.col("key") == F.col("component_id")).select(F.col("key").alias(row)).distinct()
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut benchmark passages out of the texts; documents with nothing left go."""
-    found = decontamination.find_benchmark_passages(docs, jobs.table(spark, folder, "benchmark"))
-    hits = F.col("hits")
+    """Cut benchmark passages out of the texts; documents with nothing left go.
+
+    Documents without words, null texts included, hold no passage and stay as they are.
+    """
+    column = free_name(docs, "hits")
+    benchmark = jobs.table(spark, folder, "benchmark")
+    found = decontamination.find_benchmark_passages(docs, benchmark, hits_column=column)
+    hits = F.col(column)
     rest = found.where(
         (F.size(hits["spans"]) == 0) | (decontamination.hit_words(hits) < hits["n_words"])
     )
@@ -48,8 +60,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that each source reaches its share, some of them twice."""
-    return mixture.mix(docs).select(*docs.columns)
+    """Draw documents so that each source reaches its share, some of them twice.
+
+    Documents without words are never drawn.
+    """
+    return mixture.mix(docs, shard_column=free_name(docs, "shard")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
