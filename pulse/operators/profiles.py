@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulse.functions.dates import event_date, time_between
+from pulse.functions.storage import store
 from pulse.operators.segments import TEXT_SEGMENTS, plain_text
 
 ATTRIBUTES = ("source", "exp_group", "gender", "age", "country", "city", "os")
+#: Events that a task sorts at a time, on average; more events make more tasks, not larger ones.
+TASK_EVENTS = 250_000
+#: Spellings that are sent to all tasks; more of them are joined by a shuffle.
+MOST_BROADCAST = 100_000
 
 
 def user_profile_history(feed: DataFrame, messages: DataFrame, as_of: dt.date) -> DataFrame:
@@ -21,11 +26,18 @@ def user_profile_history(feed: DataFrame, messages: DataFrame, as_of: dt.date) -
     counts.  Spellings that differ in case, outer blanks or Unicode composition are one value.
     The last period of a user has no ``valid_to``.
     """
-    known = _one_row_per_moment(_in_one_spelling(_events(feed, messages, as_of)))
+    events = _events(feed, messages, as_of)
+    spellings = store(_spellings(events))
+    found = spellings.agg(F.count("*").alias("spellings"), F.sum("events").alias("events")).first()
+    parts = (found.events or 0) // TASK_EVENTS + 1
+    plain = F.broadcast(spellings) if found.spellings <= MOST_BROADCAST else spellings
+    known = _one_row_per_moment(_in_one_spelling(events, plain), parts)
     # A user's days are worked on side by side: what held at their start comes from the days'
     # last values, so that even the busiest user is never a single task's work.
-    ends = known.groupBy("user_id", "date").agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name) for name in ATTRIBUTES)
+    ends = (
+        known.groupBy("user_id", "date")
+        .agg(*(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name) for name in ATTRIBUTES))
+        .repartition(parts, "user_id")
     )
     earlier_days = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     starts = ends.select(
@@ -53,7 +65,7 @@ def user_profile_history(feed: DataFrame, messages: DataFrame, as_of: dt.date) -
     before = F.coalesce(F.lag("now").over(in_day), F.when(F.col("seen_before"), F.col("at_start")))
     changes = states.withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
     by_user = Window.partitionBy("user_id").orderBy("time")
-    return changes.select(
+    return changes.repartition(parts, "user_id").select(
         "user_id",
         F.col("time").alias("valid_from"),
         F.lead("time").over(by_user).alias("valid_to"),
@@ -67,26 +79,31 @@ def _events(feed: DataFrame, messages: DataFrame, as_of: dt.date) -> DataFrame:
     return events.where(time_between(F.col("time"), None, as_of) & F.col("user_id").isNotNull())
 
 
-def _in_one_spelling(events: DataFrame) -> DataFrame:
-    """Put the text attributes in plain form, working out each combination of them once."""
-    raw = [F.col(name).alias(f"raw_{name}") for name in TEXT_SEGMENTS]
-    spellings = events.select(*raw).distinct()
-    plain = spellings.select("*", *(plain_text(f"raw_{name}").alias(f"plain_{name}") for name in TEXT_SEGMENTS))
+def _spellings(events: DataFrame) -> DataFrame:
+    """Each combination of the text attributes, its plain form and its number of events."""
+    found = events.groupBy(*(F.col(name).alias(f"raw_{name}") for name in TEXT_SEGMENTS)).agg(
+        F.count("*").alias("events")
+    )
+    return found.select("*", *(plain_text(f"raw_{name}").alias(f"plain_{name}") for name in TEXT_SEGMENTS))
+
+
+def _in_one_spelling(events: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Put the text attributes in plain form, worked out once for each combination of them."""
     same = F.lit(True)
     for name in TEXT_SEGMENTS:
         same = same & F.col(name).eqNullSafe(F.col(f"raw_{name}"))
-    return events.join(plain, same).select(
+    return events.join(spellings, same).select(
         "user_id",
         "time",
         *(F.col(f"plain_{name}" if name in TEXT_SEGMENTS else name).alias(name) for name in ATTRIBUTES),
     )
 
 
-def _one_row_per_moment(events: DataFrame) -> DataFrame:
+def _one_row_per_moment(events: DataFrame, parts: int) -> DataFrame:
     """The greatest value of each attribute per user and time, dealt out by user and day."""
     return (
         events.withColumn("date", event_date("time"))
-        .repartition("user_id", "date")
+        .repartition(parts, "user_id", "date")
         .groupBy("user_id", "date", "time")
         .agg(*(F.max(name).alias(name) for name in ATTRIBUTES))
     )

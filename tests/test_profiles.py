@@ -41,3 +41,18 @@ def test_periods_follow_changes_across_days_and_apps(spark):
         (1, starts[3], None, 31, "peru", "ads"),
         (2, ts("2024-05-08 23:59:59"), None, None, None, None),
     ]
+
+
+def test_more_events_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    sent = [(user, 9, f"2024-05-0{day} 10:00:00", f"s{day // 3}") for user in range(4) for day in range(1, 6)]
+    feed = spark.createDataFrame([], FEED_SCHEMA)
+
+    def periods():
+        return profiles.user_profile_history(feed, message_frame(spark, sent), AS_OF)
+
+    whole = sorted(map(str, periods().collect()))
+    monkeypatch.setattr(profiles, "TASK_EVENTS", 1, raising=False)
+    monkeypatch.setattr(profiles, "MOST_BROADCAST", 0, raising=False)
+    split = periods()
+    assert split.rdd.getNumPartitions() > len(sent)
+    assert sorted(map(str, split.collect())) == whole and len(whole) == 8
