@@ -43,7 +43,8 @@ NO_ID = -(1 << 63)
 BATCH_CHARACTERS = 1 << 20
 #: Words whose ids a worker process keeps at most.
 WORDS_KEPT = 1 << 20
-_WORDS_AT_ONCE = 1 << 14
+#: New words encoded as one line: a long line takes more time for each of its words.
+_WORDS_AT_ONCE = 1 << 9
 #: Encoders of this process with the words they know, by tokenizer.
 _ENCODERS: dict[tuple[str, int], _WordEncoder] = {}
 _MANIFEST = "file string, documents long, tokens long, width int"
@@ -179,8 +180,8 @@ class _WordEncoder:
             map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64
         )
         new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
-        for at in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[at : at + _WORDS_AT_ONCE])
+        if new:
+            self._learn(new)
         begin = self.starts[numbers]
         sizes = self.starts[numbers + 1] - begin
         ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -190,17 +191,20 @@ class _WordEncoder:
         return (ids[a:b].tobytes() for a, b in pairwise(cuts))
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one line, as a call for each would cost more than its encoding.
+        """Encode new words in lines, as a call for each would cost more than its encoding.
 
         A token belongs to the word that holds its first character.
         """
-        line = [word.decode("utf-8") for word in words]
-        encoded = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
-        first = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
-        word_ends = np.cumsum([len(word) + 1 for word in line])
-        starts = len(self.ids) + np.searchsorted(first, word_ends)
-        self.starts = np.concatenate([self.starts, starts])
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, self.kind)])
+        ids, starts, known = [self.ids], [self.starts], len(self.ids)
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            line = [word.decode("utf-8") for word in words[at : at + _WORDS_AT_ONCE]]
+            encoded = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
+            first = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded))
+            word_ends = np.cumsum([len(word) + 1 for word in line])
+            starts.append(known + np.searchsorted(first, word_ends))
+            ids.append(np.array(encoded.ids, self.kind))
+            known += len(encoded)
+        self.starts, self.ids = np.concatenate(starts), np.concatenate(ids)
 
 
 def _slices(texts: list[bytes | None]) -> Iterator[list[bytes]]:

@@ -243,6 +243,18 @@ def test_token_files_round_trip(spark, odd, empty, words_apart):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
+def test_new_words_keep_their_ids_over_many_lines():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
+    # Made-up words, more than are encoded in one line, and some of them again.
+    words = [f"É{i}-wört{i % 7}" for i in range(3 * token_files._WORDS_AT_ONCE + 1)]
+    texts = [" ".join(words[:700]).encode(), " ".join(words[::-1]).encode()]
+    encode = token_files._WordEncoder(tokenizer, 2)
+    assert list(encode(texts)) == token_files._encode_texts(tokenizer, 2, texts)
+    assert list(encode(texts[:1])) == token_files._encode_texts(tokenizer, 2, texts[:1])
+
+
 def test_toxicity_on_held_out_rows_and_misspellings(odd, spark):
     # The insults and all other words are made up for the test.
     rng = random.Random(3)
