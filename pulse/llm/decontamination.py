@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulse.llm.words import utf8
+from pulse.llm.words import each_utf8
 
 WINDOW_WORDS = 10
 #: Benchmark words whose windows are broadcast at once: some hundred bytes each.
@@ -31,7 +31,10 @@ _NORMAL = bytes(
     c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32
     for c in range(256)
 )
-HITS = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+HITS = (
+    "n_words long, spans array<struct<start:long,end:long>>, items array<string>, "
+    "rest array<struct<start:long,length:long>>"
+)
 
 
 def normal_text(text: bytes | None) -> bytes:
@@ -108,7 +111,8 @@ def find_benchmark_passages(
 
     ``hits.n_words`` is the document's number of words, ``hits.spans`` the word ranges
     (end exclusive) inside any occurrence of a benchmark window, and ``hits.items`` the
-    benchmark items whose windows occur, as sorted strings.  An item of fewer words
+    benchmark items whose windows occur, as sorted strings.  For a document with hits,
+    ``hits.rest`` has the byte ranges of its text outside them.  An item of fewer words
     than a window is one window itself.  A null text has no words; benchmark items
     without words or without an id match nothing.  ``hits_column`` gives the struct another
     name; a column of that name in ``docs`` is replaced.
@@ -130,14 +134,22 @@ def find_benchmark_passages(
 
 
 def _struct(fields: str) -> str:
-    return fields.replace("n_words ", "n_words:").replace("spans ", "spans:").replace("items ", "items:")
+    for name in ("n_words", "spans", "items", "rest"):
+        fields = fields.replace(f"{name} ", f"{name}:")
+    return fields
 
 
 def _scan(windows):
+    """Function that looks up a document's windows.
+
+    It counts as not deterministic, or Spark would read the texts once more for each filter
+    on the hits, each time in another Python process.
+    """
+
     @F.arrow_udf(HITS)
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
         out = []
-        for text, old in zip(utf8(texts), before.to_pylist(), strict=True):
+        for text, old in zip(each_utf8(texts), before.to_pylist(), strict=True):
             words = words_of(text)
             spans, items = windows.value.hits(words)
             if old:
@@ -148,13 +160,20 @@ def _scan(windows):
                     "n_words": len(words),
                     "spans": [{"start": s, "end": e} for s, e in spans],
                     "items": sorted(items),
+                    "rest": [{"start": s, "length": n} for s, n in _outside(text, spans)],
                 }
             )
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        kind = [("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))]
+        rest = pa.struct([("start", pa.int64()), ("length", pa.int64())])
+        kind = [
+            ("n_words", pa.int64()),
+            ("spans", pa.list_(span)),
+            ("items", pa.list_(pa.string())),
+            ("rest", pa.list_(rest)),
+        ]
         return pa.array(out, pa.struct(kind))
 
-    return scan
+    return scan.asNondeterministic()
 
 
 def hit_words(hits: Column) -> Column:
@@ -169,28 +188,22 @@ def remove_passages(text: Column, hits: Column) -> Column:
 
     A passage goes from the start of its first word to the end of its last.
     """
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array(
-            [
-                None if t is None else _without(t, h["spans"] if h else []).decode("utf-8")
-                for t, h in zip(utf8(texts), found.to_pylist(), strict=True)
-            ],
-            pa.string(),
-        )
-
-    return F.when(F.size(hits["spans"]) > 0, cut(text, hits)).otherwise(text)
+    whole = text.cast("binary")
+    parts = F.transform(
+        hits["rest"],
+        lambda part: F.substring(whole, part["start"].cast("int") + 1, part["length"].cast("int")).cast("string"),
+    )
+    return F.when(F.size(hits["spans"]) > 0, F.array_join(parts, "")).otherwise(text)
 
 
-def _without(text: bytes, spans: list[dict]) -> bytes:
-    plain, starts, ends, at = text.translate(_NORMAL), [], [], 0
+def _outside(text: bytes | None, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and length, in bytes, of the parts of a text outside ranges of its words."""
+    if not spans:
+        return []
+    plain, starts, ends, at = normal_text(text), [], [], 0
     for word in plain.split():
         at = plain.index(word, at)
         starts.append(at)
         ends.append(at := at + len(word))
-    kept, done = [], 0
-    for span in spans:
-        kept.append(text[done : starts[span["start"]]])
-        done = ends[span["end"] - 1]
-    return b"".join([*kept, text[done:]])
+    edges = [0, *(edge for start, end in spans for edge in (starts[start], ends[end - 1])), len(plain)]
+    return [(a, b - a) for a, b in zip(edges[::2], edges[1::2], strict=True) if b > a]

@@ -60,6 +60,20 @@ def test_benchmark_passages_are_cut_and_texts_without_words_stay(spark, folder):
     assert got == {1: (["Before", "it.", "After", "it."], "h1"), 3: (None, "h3"), 4: ("", "h4")}
 
 
+def test_texts_are_searched_for_passages_once(spark, folder, capsys):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.cut_benchmark_passages(spark, docs, folder).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_what_is_left_of_a_text_keeps_every_character(spark, folder):
+    text = f"«Größe», 名前!\n{PASSAGE}; then… {PASSAGE}\t— Ende é"
+    cut = corpus_pipeline.cut_benchmark_passages(
+        spark, spark.createDataFrame([(1, text, "a", "h", "r", "s")], DOCS), folder
+    )
+    assert [r.text for r in cut.collect()] == ["«Größe», 名前!\n; then… \t— Ende é"]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
 def test_all_stages_together(spark, folder):
     index = corpus_pipeline.run(spark, folder).orderBy("start").collect()
